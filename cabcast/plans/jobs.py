@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcast.operators import cleaning, demand, forecasts, geo, profiling, reports
-from cabcast.plans import tables
+from cabcast.plans import models, tables, training
 from cabcast.session import ensure_utc
 from cabcast.sources.messages import decode_messages
 
@@ -248,3 +248,76 @@ def top_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.ranked_forecasts(_latest(spark, data_dir))
+
+
+# ---- models -----------------------------------------------------------------
+
+def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model table from raw trips, written once and read back."""
+    return training.training_table_job(spark, data_dir)
+
+
+def resolve_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hyperparameters per family: latest valid tuned entry, else the defaults."""
+    ensure_utc(spark)
+    tuned = tables.tuned_params(spark, data_dir)
+    return models.resolve_model_params(spark, tuned)
+
+
+def fit_linear_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.fit_and_predict_validation(spark, data_dir, "linear")
+
+
+def fit_poisson_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.fit_and_predict_validation(spark, data_dir, "poisson")
+
+
+def fit_tree_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.fit_and_predict_validation(spark, data_dir, "decision_tree")
+
+
+def fit_forest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.fit_and_predict_validation(spark, data_dir, "random_forest")
+
+
+def fit_gbt_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.fit_and_predict_validation(spark, data_dir, "gbt")
+
+
+def compare_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.compare_demand_models(spark, data_dir)
+
+
+def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.refit_best_model(spark, data_dir)
+
+
+def train_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.train_demand_models(spark, data_dir)
+
+
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.permutation_importance_job(spark, data_dir)
+
+
+def validation_error_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.validation_error_by_quantile(spark, data_dir)
+
+
+def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.score_demand(spark, data_dir)
+
+
+def backfill_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.backfill_zone_forecast(spark, data_dir)
+
+
+def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.tune_demand_model(spark, data_dir)
+
+
+def permute_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows with lag_1 replaced by a seeded permutation of itself."""
+    from cabcast.operators.permutation import permute_column
+
+    return permute_column(model_frame(spark, data_dir), "lag_1", 42)
