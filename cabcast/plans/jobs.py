@@ -8,6 +8,8 @@ wire sources to operators; all logic lives in ``cabcast.operators``,
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcast.operators import cleaning, demand, forecasts, geo, profiling, reports
@@ -15,6 +17,8 @@ from cabcast.plans import models, tables, training
 from cabcast.session import ensure_utc
 from cabcast.sources.messages import decode_messages
 
+replay_log = logging.getLogger("cabcast.replay")
+
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
@@ -321,3 +325,92 @@ def permute_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabcast.operators.permutation import permute_column
 
     return permute_column(model_frame(spark, data_dir), "lag_1", 42)
+
+
+# ---- streaming ----------------------------------------------------------------
+
+def _replay_stream(spark: SparkSession, data_dir: str, with_model: bool):
+    """Replay the landed messages through the streaming forecaster to completion."""
+    from cabcast.session import new_work_path
+    from cabcast.sources.messages import message_stream
+    from cabcast.streaming.forecaster import ZoneForecastStream
+
+    ensure_utc(spark)
+    model = training.saved_model(spark, data_dir) if with_model else None
+    forecaster = ZoneForecastStream(new_work_path(spark, "zone_forecast_stream"), model)
+    forecaster.run_available(message_stream(spark, tables.table_path(data_dir, tables.TRIP_MESSAGES)))
+    forecaster.finish(spark)
+    return forecaster
+
+
+def stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final per-zone, per-window counts of the streamed pickups."""
+    return _replay_stream(spark, data_dir, False).final_counts(spark)
+
+
+def stream_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provisional running totals, one version per micro-batch that changed them."""
+    return _replay_stream(spark, data_dir, False).updates(spark)
+
+
+def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed counts with exact lags, from the stream alone."""
+    return _replay_stream(spark, data_dir, False).lag_features(spark)
+
+
+def warmup_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each streamed zone-window classified before start, missing a lag, or ready."""
+    return _replay_stream(spark, data_dir, False).status(spark)
+
+
+def stream_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored final rows of the streaming forecaster."""
+    return _replay_stream(spark, data_dir, True).predictions(spark)
+
+
+def micro_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows scored, MAE and skip counts per micro-batch of the forecaster."""
+    return _replay_stream(spark, data_dir, True).metrics(spark)
+
+
+# ---- replay, report and export ------------------------------------------------
+
+def prepare_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the replay week's clean events in time order and return the table."""
+    from cabcast.plans import replay
+    from cabcast.session import new_work_path
+
+    table, count = replay.prepare_stream_events(spark, _trips(spark, data_dir), new_work_path(spark, "clean_events"))
+    replay_log.info("wrote %d clean replay events", count)
+    return table
+
+
+def first_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50,000 replay events in time order, numbered."""
+    from cabcast.plans import replay
+
+    return replay.first_events(replay.replay_events(_trips(spark, data_dir)))
+
+
+def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed JSON messages of the first replay events, as they would be published."""
+    from cabcast.plans import replay
+
+    return replay.event_messages(replay.first_events(replay.replay_events(_trips(spark, data_dir))))
+
+
+def explore_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exploration table of the raw trips, written under one folder; returns the index."""
+    from cabcast.plans import report
+    from cabcast.session import new_work_path
+
+    return report.explore_trips_report(spark, _raw(spark, data_dir), new_work_path(spark, "trip_report"))
+
+
+def export_forecast_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-window playback frames with MAE, written as JSON lines and read back."""
+    from cabcast.plans import report
+    from cabcast.session import new_work_path
+
+    ensure_utc(spark)
+    return report.export_forecast_frames(spark, tables.forecast_log(spark, data_dir), new_work_path(spark, "frames"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,10 +32,17 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read landed record files as a stream (file source, publish order by file)."""
+    """Read landed record files as a stream (file source, publish order by file).
+
+    ``path`` is a folder of Parquet files, or a single file, which is then
+    streamed from its folder with a file-name filter.
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if os.path.isfile(path):
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     return reader.parquet(path)
 
 
