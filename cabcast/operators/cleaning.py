@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cabcast.functions.geo import CLEANING_BOX, EXPLORATION_BOX, in_box
 from cabcast.functions.time import duration_seconds
 from cabcast.functions.util import is_number
+from cabcast.sources.trips import WITH_TRIPS
 
 # The replay week streamed to the forecaster: [start, end).
 REPLAY_START = dt.datetime(2009, 1, 27)
@@ -112,3 +113,28 @@ def map_points_sample(trips: DataFrame, points: str = "pickup", fraction: float
             F.lit(None).cast("double").alias("end_lon"), F.lit(None).cast("double").alias("end_lat"),
         )
     return out.limit(cap)
+
+
+# DuckDB SQL over ``trip_records`` for the filters above.
+CLEAN_EVENTS_SQL = """
+SELECT pickup_datetime, start_lon, start_lat FROM trips
+WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+  AND trip_distance > 0.1::DOUBLE
+  AND dropoff_datetime > pickup_datetime
+  AND epoch(dropoff_datetime) - epoch(pickup_datetime) <= 10800
+  AND start_lon BETWEEN -74.3::DOUBLE AND -73.7::DOUBLE
+  AND start_lat BETWEEN 40.5::DOUBLE AND 40.9::DOUBLE
+"""
+
+CLEAN_TRIPS_SQL = f"{WITH_TRIPS}\n{CLEAN_EVENTS_SQL}"
+
+TRIPS_IN_PERIOD_SQL = f"""{WITH_TRIPS}
+SELECT * FROM trips
+WHERE pickup_datetime >= TIMESTAMP '2009-01-27 00:00:00' AND pickup_datetime < TIMESTAMP '2009-02-01 00:00:00'
+"""
+
+TRIPS_IN_BOX_SQL = f"""{WITH_TRIPS}
+SELECT * FROM trips
+WHERE start_lon BETWEEN -74.3::DOUBLE AND -73.7::DOUBLE AND start_lat BETWEEN 40.5::DOUBLE AND 40.9::DOUBLE
+  AND NOT isnan(start_lon) AND NOT isnan(start_lat)
+"""

@@ -216,3 +216,80 @@ def feature_vectors(frame: DataFrame, feature_cols=FEATURE_COLS) -> DataFrame:
         "window_start", "zone_lon", "zone_lat", LABEL_COL,
         F.array(*[F.col(c).cast("double") for c in feature_cols]).alias("features"),
     )
+
+
+# DuckDB SQL over ``trip_records``: clean events, then zone-window demand.
+def demand_ctes(events_sql: str | None = None, prefix: str | None = None) -> str:
+    """CTEs ``ev``, ``lean``, ``demand``, ``lagged``, ``frame`` and ``split`` over pickup events.
+
+    By default the events are the clean trips of ``trip_records``.
+    """
+    from cabcast.operators.cleaning import CLEAN_EVENTS_SQL
+    from cabcast.sources.trips import WITH_TRIPS
+
+    events_sql = CLEAN_EVENTS_SQL if events_sql is None else events_sql
+    prefix = WITH_TRIPS if prefix is None else prefix
+    return f"""{prefix},
+ev AS ({events_sql}),
+lean AS (
+  SELECT floor(start_lon / 0.01::DOUBLE)::BIGINT AS cx, floor(start_lat / 0.01::DOUBLE)::BIGINT AS cy,
+         (floor(epoch(pickup_datetime) / 900)::BIGINT * 900) AS wsec, count(*)::BIGINT AS trip_count
+  FROM ev GROUP BY ALL
+),
+demand AS (
+  SELECT make_timestamp(wsec * 1000000) AS window_start, make_timestamp((wsec + 900) * 1000000) AS window_end,
+         round(cx * 0.01::DOUBLE, 4) AS zone_lon, round(cy * 0.01::DOUBLE, 4) AS zone_lat, trip_count,
+         hour(make_timestamp(wsec * 1000000))::INTEGER AS hour,
+         (dayofweek(make_timestamp(wsec * 1000000)) + 1)::INTEGER AS dayofweek,
+         CASE WHEN dayofweek(make_timestamp(wsec * 1000000)) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+         CASE WHEN hour(make_timestamp(wsec * 1000000)) IN (7, 8, 9, 17, 18, 19) THEN 1 ELSE 0 END AS is_rush_hour,
+         CASE WHEN hour(make_timestamp(wsec * 1000000)) IN (22, 23, 0, 1, 2, 3) THEN 1 ELSE 0 END AS is_late_night,
+         cx, cy, wsec
+  FROM lean
+),
+lagged AS (
+  SELECT d.*, l1.trip_count::DOUBLE AS lag_1, l2.trip_count::DOUBLE AS lag_2
+  FROM demand d
+  LEFT JOIN lean l1 ON l1.cx = d.cx AND l1.cy = d.cy AND l1.wsec = d.wsec - 900
+  LEFT JOIN lean l2 ON l2.cx = d.cx AND l2.cy = d.cy AND l2.wsec = d.wsec - 1800
+),
+frame AS (
+  SELECT zone_lon, zone_lat, hour, dayofweek, is_weekend, is_rush_hour, is_late_night, lag_1, lag_2,
+         trip_count, window_start, trip_count::DOUBLE AS label
+  FROM lagged WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL
+),
+split AS (
+  SELECT *, CASE WHEN window_start < TIMESTAMP '2009-01-22 00:00:00' THEN 'train'
+                 WHEN window_start < TIMESTAMP '2009-01-27 00:00:00' THEN 'validation'
+                 ELSE 'test' END AS split
+  FROM frame
+)"""
+
+
+DEMAND_COLS_SQL = ("window_start, window_end, zone_lon, zone_lat, trip_count, hour, dayofweek, "
+                   "is_weekend, is_rush_hour, is_late_night")
+
+ZONE_DEMAND_SQL = f"{demand_ctes()}\nSELECT {DEMAND_COLS_SQL} FROM demand"
+EXACT_LAGS_SQL = f"{demand_ctes()}\nSELECT {DEMAND_COLS_SQL}, lag_1, lag_2 FROM lagged"
+DEMAND_FEATURES_SQL = (f"{demand_ctes()}\nSELECT {DEMAND_COLS_SQL}, lag_1, lag_2 FROM lagged "
+                       "WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL")
+MODEL_FRAME_SQL = f"{demand_ctes()}\nSELECT * FROM frame"
+TIME_SPLIT_SQL = f"{demand_ctes()}\nSELECT * FROM split"
+SPLIT_COUNTS_SQL = f"""{demand_ctes()}
+SELECT s.split, (SELECT count(*) FROM split x WHERE x.split = s.split)::BIGINT AS row_count
+FROM (VALUES ('train'), ('validation'), ('test')) s(split)
+UNION ALL
+SELECT 'train_validation', (SELECT count(*) FROM split WHERE split IN ('train', 'validation'))::BIGINT
+"""
+FEATURE_VECTORS_SQL = f"""{demand_ctes()}
+SELECT window_start, zone_lon, zone_lat, label,
+       [zone_lon, zone_lat, hour::DOUBLE, dayofweek::DOUBLE, is_weekend::DOUBLE, is_rush_hour::DOUBLE,
+        is_late_night::DOUBLE, lag_1, lag_2] AS features
+FROM frame
+"""
+DEMAND_DISPERSION_SQL = f"""{demand_ctes()}
+SELECT count(*)::BIGINT AS row_count, avg(trip_count::DOUBLE) AS mean_demand,
+       stddev_samp(trip_count::DOUBLE) AS stddev_demand, var_samp(trip_count::DOUBLE) AS variance_demand,
+       var_samp(trip_count::DOUBLE) / avg(trip_count::DOUBLE) AS variance_to_mean
+FROM demand
+"""

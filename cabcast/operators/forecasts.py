@@ -181,3 +181,78 @@ def ranked_forecasts(latest: DataFrame, k: int = 20) -> DataFrame:
     """The earliest windows, each listed by prediction from highest; first ``k`` rows."""
     order = [F.asc("window_start"), F.desc("prediction"), F.asc("zone_lon"), F.asc("zone_lat")]
     return _ranked(latest, order, k)
+
+
+# DuckDB SQL over ``forecast_log`` (times converted to UTC wall clock).
+FORECAST_LOG_SQL = """
+SELECT timezone('UTC', window_start) AS window_start, timezone('UTC', window_end) AS window_end,
+       zone_lon, zone_lat, trip_count, prediction
+FROM forecast_log
+"""
+
+LATEST_FORECASTS_SQL = f"""
+SELECT window_start, window_end, zone_lon, zone_lat, trip_count, prediction, versions FROM (
+  SELECT window_start, window_end, round(zone_lon, 4) AS zone_lon, round(zone_lat, 4) AS zone_lat,
+         trip_count, prediction,
+         row_number() OVER (PARTITION BY window_start, round(zone_lon, 4), round(zone_lat, 4)
+                            ORDER BY trip_count DESC, prediction DESC, window_end DESC) AS rn,
+         count(*) OVER (PARTITION BY window_start, round(zone_lon, 4), round(zone_lat, 4))::BIGINT AS versions
+  FROM ({FORECAST_LOG_SQL}))
+WHERE rn = 1
+"""
+
+FORECAST_RESIDUALS_SQL = f"""
+SELECT *, prediction - trip_count AS error, abs(prediction - trip_count) AS abs_error FROM ({FORECAST_LOG_SQL})
+"""
+
+WINDOW_COVERAGE_SQL = f"""
+SELECT count(*)::BIGINT AS row_count, count(DISTINCT window_start)::BIGINT AS distinct_windows,
+       min(window_start) AS first_window, max(window_start) AS last_window
+FROM ({FORECAST_LOG_SQL})
+"""
+
+HEAT_WEIGHTS_SQL = f"""
+WITH l AS ({LATEST_FORECASTS_SQL}),
+m AS (SELECT greatest(0.0::DOUBLE, coalesce(max(trip_count), 0.0), coalesce(max(prediction), 0.0)) AS m FROM l)
+SELECT window_start, zone_lon + 0.005::DOUBLE AS center_lon, zone_lat + 0.005::DOUBLE AS center_lat,
+       trip_count / nullif(m, 0) AS real_weight, prediction / nullif(m, 0) AS pred_weight
+FROM l, m
+"""
+
+TOP_FORECASTS_SQL = f"""
+SELECT rank, window_start, zone_lon, zone_lat, trip_count, prediction FROM (
+  SELECT row_number() OVER (ORDER BY prediction DESC, window_start, zone_lon, zone_lat)::INTEGER AS rank, *
+  FROM ({LATEST_FORECASTS_SQL}))
+WHERE rank <= 20 ORDER BY rank
+"""
+
+RANKED_FORECASTS_SQL = f"""
+SELECT rank, window_start, zone_lon, zone_lat, trip_count, prediction FROM (
+  SELECT row_number() OVER (ORDER BY window_start, prediction DESC, zone_lon, zone_lat)::INTEGER AS rank, *
+  FROM ({LATEST_FORECASTS_SQL}))
+WHERE rank <= 20 ORDER BY rank
+"""
+
+FORECAST_METRICS_SQL = f"""
+SELECT count(*)::BIGINT AS row_count, sqrt(avg((prediction - trip_count) ^ 2)) AS rmse,
+       avg(abs(prediction - trip_count)) AS mae,
+       1 - avg((prediction - trip_count) ^ 2) / nullif(var_pop(trip_count), 0) AS r2
+FROM ({LATEST_FORECASTS_SQL})
+"""
+
+ERROR_BY_QUANTILE_SQL = f"""
+WITH l AS (SELECT trip_count AS x, prediction FROM ({LATEST_FORECASTS_SQL})),
+cd AS (SELECT x, cume_dist() OVER (ORDER BY x) AS cd FROM l),
+q AS (SELECT (SELECT min(x) FROM cd WHERE cd >= 0.25::DOUBLE) AS c1, (SELECT min(x) FROM cd WHERE cd >= 0.5::DOUBLE) AS c2,
+             (SELECT min(x) FROM cd WHERE cd >= 0.75::DOUBLE) AS c3)
+SELECT ((c1 < x)::INTEGER + (c2 < x)::INTEGER + (c3 < x)::INTEGER)::INTEGER AS bucket,
+       avg(abs(prediction - x)) AS mae, avg(x) AS mean_demand, count(*)::BIGINT AS row_count
+FROM l, q GROUP BY 1 ORDER BY 1
+"""
+
+WINDOW_MAE_SQL = f"""
+SELECT strftime(window_start, '%Y-%m-%d %H:%M:%S') AS window,
+       round_even(avg(abs(round_even(trip_count, 1) - round_even(prediction, 1))), 2) AS mae,
+       count(*)::BIGINT AS active_zones
+FROM ({LATEST_FORECASTS_SQL}) GROUP BY window_start ORDER BY window_start
+"""

@@ -72,3 +72,39 @@ def raster_pixel_colors(pixels: DataFrame) -> DataFrame:
     with_i = pixels.select("x", "y", "trip_count", intensity.alias("intensity"))
     rgba = pixel_rgba("intensity")
     return with_i.select("x", "y", "trip_count", "intensity", *[c.alias(k) for k, c in rgba.items()])
+
+
+# DuckDB SQL over ``trip_records``.
+def _pickups_sql() -> str:
+    from cabcast.sources.trips import WITH_TRIPS
+
+    return f"""{WITH_TRIPS},
+c AS (SELECT start_lon AS lon, start_lat AS lat FROM trips
+      WHERE start_lon IS NOT NULL AND start_lat IS NOT NULL AND NOT isnan(start_lon) AND NOT isnan(start_lat)
+        AND start_lon BETWEEN -74.30::DOUBLE AND -73.65::DOUBLE AND start_lat BETWEEN 40.45::DOUBLE AND 40.95::DOUBLE)"""
+
+
+POINT_DENSITY_SQL = f"""{_pickups_sql()},
+e AS (SELECT min(lon) AS a, max(lon) AS b, min(lat) AS c0, max(lat) AS d FROM c),
+binned AS (
+  SELECT (CASE WHEN b - a > 0 THEN least(floor((lon - a) / (b - a) * 80), 79) ELSE 0 END)::INTEGER AS x_bin,
+         (CASE WHEN d - c0 > 0 THEN least(floor((lat - c0) / (d - c0) * 80), 79) ELSE 0 END)::INTEGER AS y_bin,
+         a, b, c0, d
+  FROM c, e)
+SELECT x_bin, y_bin, any_value(a) + x_bin * (any_value(b) - any_value(a)) / 80 AS lon_from,
+       any_value(c0) + y_bin * (any_value(d) - any_value(c0)) / 80 AS lat_from, count(*)::BIGINT AS trip_count
+FROM binned GROUP BY x_bin, y_bin
+"""
+
+RASTER_COUNTS_SQL = f"""{_pickups_sql()}
+SELECT floor((lon - -74.30::DOUBLE) / (-73.65::DOUBLE - -74.30::DOUBLE) * 2199)::INTEGER AS x,
+       floor((40.95::DOUBLE - lat) / (40.95::DOUBLE - 40.45::DOUBLE) * 1599)::INTEGER AS y,
+       count(*)::BIGINT AS trip_count
+FROM c GROUP BY 1, 2
+"""
+
+RASTER_SUMMARY_SQL = f"""
+SELECT coalesce(sum(trip_count), 0)::BIGINT AS total_points, coalesce(max(trip_count), 1)::BIGINT AS max_pixel_count,
+       count(*)::BIGINT AS occupied_pixels
+FROM ({RASTER_COUNTS_SQL})
+"""

@@ -178,3 +178,29 @@ def trip_quantiles(trips: DataFrame, probs=QUANTILE_PROBS, accuracy: int = 10000
                 F.col(f"q{i}")[j].alias("value"), F.col(f"n{i}").alias("n"),
             ))
     return wide.select(F.inline(F.array(*rows)))
+
+
+# DuckDB SQL over ``trip_records``.
+def _null_profile_sql() -> str:
+    from cabcast.sources.trips import RAW_TRIP_COLUMNS
+
+    parts = [
+        f"SELECT '{raw}' AS column_name, (count(*) FILTER (WHERE \"{raw}\" IS NULL))::BIGINT AS null_count, "
+        f"count(*) AS n FROM trip_records"
+        for raw, _, _ in RAW_TRIP_COLUMNS
+    ]
+    return (
+        "SELECT column_name, null_count, CASE WHEN n > 0 THEN round(100.0::DOUBLE * null_count / n, 2) "
+        f"ELSE 0.0::DOUBLE END AS null_pct FROM ({' UNION ALL '.join(parts)}) ORDER BY null_count DESC, column_name"
+    )
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+DUPLICATE_STATS_SQL = """
+SELECT total_rows, distinct_rows, total_rows - distinct_rows AS duplicate_rows,
+       CASE WHEN total_rows > 0 THEN round(100.0::DOUBLE * (total_rows - distinct_rows) / total_rows, 2)
+            ELSE 0.0::DOUBLE END AS duplicate_pct
+FROM (SELECT (SELECT count(*) FROM trip_records)::BIGINT AS total_rows,
+             (SELECT count(*) FROM (SELECT DISTINCT * FROM trip_records))::BIGINT AS distinct_rows)
+"""

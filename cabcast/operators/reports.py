@@ -180,3 +180,98 @@ def speed_histogram(trips: DataFrame, bins: int = 50, upper: float = 100) -> Dat
         speed_mph("trip_distance", "pickup_datetime", "dropoff_datetime").alias("x")
     ).filter(F.col("x").isNotNull())
     return fixed_histogram(values, upper / bins, bins, upper)
+
+
+# DuckDB SQL over ``trip_records``.
+def _trips() -> str:
+    from cabcast.sources.trips import WITH_TRIPS
+
+    return WITH_TRIPS
+
+
+def exact_quantile_sql(source: str, p: float) -> str:
+    """SQL scalar: smallest ``x`` of ``source`` with at least ``p`` of rows <= it."""
+    return (f"(SELECT min(x) FROM (SELECT x, cume_dist() OVER (ORDER BY x) AS cd FROM {source}) "
+            f"WHERE cd >= {float(p)!r}::DOUBLE)")
+
+
+TRIPS_BY_HOUR_SQL = f"""{_trips()}
+SELECT h.range::INTEGER AS hour, count(t.pickup_datetime)::BIGINT AS trip_count
+FROM range(24) h LEFT JOIN trips t ON hour(t.pickup_datetime) = h.range
+GROUP BY h.range
+"""
+
+TRIPS_BY_WEEKDAY_SQL = f"""{_trips()}
+SELECT d.dow::INTEGER AS dayofweek, d.day_name, d.display_order::INTEGER AS display_order,
+       count(t.pickup_datetime)::BIGINT AS trip_count
+FROM (VALUES (2, 'Monday', 1), (3, 'Tuesday', 2), (4, 'Wednesday', 3), (5, 'Thursday', 4),
+             (6, 'Friday', 5), (7, 'Saturday', 6), (1, 'Sunday', 7)) d(dow, day_name, display_order)
+LEFT JOIN trips t ON dayofweek(t.pickup_datetime) + 1 = d.dow
+GROUP BY ALL
+"""
+
+TRIPS_BY_MONTH_SQL = f"""{_trips()}
+SELECT strftime(pickup_datetime, '%Y-%m') AS month, count(*)::BIGINT AS trip_count
+FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+TRIPS_BY_YEAR_SQL = f"""{_trips()}
+SELECT year(pickup_datetime)::INTEGER AS year, count(*)::BIGINT AS trip_count
+FROM trips WHERE pickup_datetime IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+PASSENGER_COUNTS_SQL = f"""{_trips()}
+SELECT passenger_count, count(*)::BIGINT AS trip_count
+FROM trips WHERE passenger_count BETWEEN 1 AND 6 GROUP BY 1 ORDER BY 1
+"""
+
+PAYMENT_COUNTS_SQL = f"""{_trips()}
+SELECT payment_type, count(*)::BIGINT AS trip_count
+FROM trips WHERE payment_type IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+TIP_PCT_BY_HOUR_SQL = f"""{_trips()}
+SELECT hour(pickup_datetime)::INTEGER AS hour, avg(100.0::DOUBLE * tip_amt / fare_amt) AS mean_tip_pct,
+       count(*)::BIGINT AS trip_count
+FROM trips
+WHERE pickup_datetime IS NOT NULL AND fare_amt > 0 AND NOT isnan(fare_amt)
+  AND tip_amt IS NOT NULL AND NOT isnan(tip_amt)
+GROUP BY 1 ORDER BY 1
+"""
+
+
+def _quantile_histogram_sql(value: str, bins: int = 50) -> str:
+    return f"""{_trips()},
+c AS (SELECT {value} AS x FROM trips WHERE {value} >= 0 AND NOT isnan({value})),
+q AS (SELECT {exact_quantile_sql('c', 0.99)} AS upper, {exact_quantile_sql('c', 0.5)} AS median),
+b AS (SELECT floor(x / (q.upper / {bins}.0::DOUBLE))::BIGINT AS bin, q.upper / {bins}.0::DOUBLE AS w, q.median
+      FROM c, q WHERE x <= q.upper AND q.upper > 0)
+SELECT bin, bin * w AS bin_start, bin * w + w / 2.0::DOUBLE AS bin_center, count(*)::BIGINT AS trip_count,
+       any_value(median) AS median
+FROM b WHERE bin BETWEEN 0 AND {bins - 1} GROUP BY bin, w ORDER BY bin
+"""
+
+
+def _fixed_histogram_sql(value_sql: str, where: str, width: float, bins: int, upper: float) -> str:
+    return f"""{_trips()},
+c AS (SELECT x FROM (SELECT {value_sql} AS x FROM trips WHERE {where}) WHERE x > 0 AND x <= {float(upper)!r}::DOUBLE),
+q AS (SELECT {exact_quantile_sql('c', 0.5)} AS median),
+b AS (SELECT floor(x / {float(width)!r}::DOUBLE)::BIGINT AS bin, q.median FROM c, q)
+SELECT bin, bin * {float(width)!r}::DOUBLE AS bin_start,
+       bin * {float(width)!r}::DOUBLE + {float(width) / 2!r}::DOUBLE AS bin_center,
+       count(*)::BIGINT AS trip_count, any_value(median) AS median
+FROM b WHERE bin BETWEEN 0 AND {bins - 1} GROUP BY bin ORDER BY bin
+"""
+
+
+DISTANCE_HISTOGRAM_SQL = _quantile_histogram_sql("trip_distance")
+FARE_HISTOGRAM_SQL = _quantile_histogram_sql("fare_amt")
+DURATION_HISTOGRAM_SQL = _fixed_histogram_sql(
+    "(epoch(dropoff_datetime) - epoch(pickup_datetime)) / 60.0::DOUBLE",
+    "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL", 3.0, 60, 180.0,
+)
+SPEED_HISTOGRAM_SQL = _fixed_histogram_sql(
+    "trip_distance / ((epoch(dropoff_datetime) - epoch(pickup_datetime)) / 3600.0::DOUBLE)",
+    "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND trip_distance IS NOT NULL "
+    "AND NOT isnan(trip_distance) AND epoch(dropoff_datetime) - epoch(pickup_datetime) > 0", 2.0, 50, 100.0,
+)

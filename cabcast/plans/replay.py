@@ -131,3 +131,26 @@ def publish_events(messages: DataFrame, servers: str, topic: str, **kafka_option
     for k, v in kafka_options.items():
         writer = writer.option(k, v)
     writer.save()
+
+
+# DuckDB SQL over ``trip_records``: the replay week's clean events, and the
+# first 50,000 of them in order.
+def _replay_sql() -> str:
+    from cabcast.operators.cleaning import CLEAN_EVENTS_SQL
+    from cabcast.sources.trips import WITH_TRIPS
+
+    return f"""{WITH_TRIPS},
+ev AS ({CLEAN_EVENTS_SQL})
+SELECT * FROM ev
+WHERE pickup_datetime >= TIMESTAMP '2009-01-27 00:00:00' AND pickup_datetime < TIMESTAMP '2009-02-01 00:00:00'
+"""
+
+
+PREPARE_STREAM_EVENTS_SQL = _replay_sql()
+
+FIRST_EVENTS_SQL = f"""
+SELECT seq, pickup_datetime, start_lon, start_lat FROM (
+  SELECT row_number() OVER (ORDER BY pickup_datetime, start_lon, start_lat)::BIGINT AS seq, *
+  FROM ({PREPARE_STREAM_EVENTS_SQL}))
+WHERE seq <= 50000 ORDER BY seq
+"""

@@ -73,3 +73,31 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     """
     decoded = records.select(*[F.col(k) for k in keep], *decoded_columns("value"))
     return decoded.dropna(subset=list(EVENT_COLUMNS))
+
+
+# DuckDB SQL decoding ``trip_messages`` payloads: a JSON object with a
+# parseable pickup time text and numeric coordinates, or no row.
+DECODED_MESSAGES_SQL = r"""
+SELECT topic, "partition", "offset", "timestamp", pickup_datetime, start_lon, start_lat
+FROM (
+  SELECT topic, "partition", "offset", "timestamp",
+    CASE WHEN json_type(o, '$.pickup_datetime') = 'VARCHAR'
+          AND regexp_full_match(json_extract_string(o, '$.pickup_datetime'), '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(json_extract_string(o, '$.pickup_datetime'), '%Y-%m-%d %H:%M:%S') END AS pickup_datetime,
+    CASE WHEN json_type(o, '$.start_lon') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN json_extract(o, '$.start_lon')::DOUBLE END AS start_lon,
+    CASE WHEN json_type(o, '$.start_lat') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+         THEN json_extract(o, '$.start_lat')::DOUBLE END AS start_lat
+  FROM (
+    SELECT topic, "partition", "offset", "timestamp",
+      CASE WHEN s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT' THEN s END AS o
+    FROM (SELECT topic, "partition", "offset", "timestamp", decode(value) AS s FROM trip_messages)
+  )
+)
+WHERE pickup_datetime IS NOT NULL AND start_lon IS NOT NULL AND start_lat IS NOT NULL
+"""
+
+# Decoded pickup events keyed by record.
+DECODE_TRIP_MESSAGES_SQL = f"""
+SELECT "partition", "offset", pickup_datetime, start_lon, start_lat FROM ({DECODED_MESSAGES_SQL})
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from cabcast.functions.time import parse_ts
 
-# Raw export column -> (normalised name, type).  The distance column is
-# spelled Trip_Distance or Trip_distance depending on the export.
+# Raw export column -> (normalised name, type), in normalised column order.
+# The distance column is spelled Trip_Distance or Trip_distance depending
+# on the export.
 RAW_TRIP_COLUMNS: list[tuple[str, str, T.DataType]] = [
     ("vendor_name", "vendor_name", T.StringType()),
     ("Trip_Pickup_DateTime", "pickup_datetime", T.StringType()),
@@ -18,10 +19,10 @@ RAW_TRIP_COLUMNS: list[tuple[str, str, T.DataType]] = [
     ("Trip_Distance", "trip_distance", T.DoubleType()),
     ("Start_Lon", "start_lon", T.DoubleType()),
     ("Start_Lat", "start_lat", T.DoubleType()),
-    ("Rate_Code", "rate_code", T.DoubleType()),
-    ("store_and_forward", "store_and_forward", T.DoubleType()),
     ("End_Lon", "end_lon", T.DoubleType()),
     ("End_Lat", "end_lat", T.DoubleType()),
+    ("Rate_Code", "rate_code", T.DoubleType()),
+    ("store_and_forward", "store_and_forward", T.DoubleType()),
     ("Payment_Type", "payment_type", T.StringType()),
     ("Fare_Amt", "fare_amt", T.DoubleType()),
     ("surcharge", "surcharge", T.DoubleType()),
@@ -97,3 +98,34 @@ def require_columns(df: DataFrame, columns, what: str = "table") -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise MissingColumnError(f"{what} lacks required columns: {', '.join(missing)}")
+
+
+# DuckDB SQL over the raw table ``trip_records`` giving the normalised
+# trips; the other trip SQL builds on it as a CTE named ``trips``.
+LOADED_TRIPS_SQL = r"""
+SELECT
+  vendor_name,
+  CASE WHEN regexp_full_match(Trip_Pickup_DateTime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+       THEN try_strptime(Trip_Pickup_DateTime, '%Y-%m-%d %H:%M:%S') END AS pickup_datetime,
+  CASE WHEN regexp_full_match(Trip_Dropoff_DateTime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+       THEN try_strptime(Trip_Dropoff_DateTime, '%Y-%m-%d %H:%M:%S') END AS dropoff_datetime,
+  Passenger_Count::BIGINT AS passenger_count,
+  Trip_Distance::DOUBLE AS trip_distance,
+  Start_Lon::DOUBLE AS start_lon, Start_Lat::DOUBLE AS start_lat,
+  End_Lon::DOUBLE AS end_lon, End_Lat::DOUBLE AS end_lat,
+  Rate_Code::DOUBLE AS rate_code, store_and_forward::DOUBLE AS store_and_forward,
+  Payment_Type AS payment_type,
+  Fare_Amt::DOUBLE AS fare_amt, surcharge::DOUBLE AS surcharge, mta_tax::DOUBLE AS mta_tax,
+  Tip_Amt::DOUBLE AS tip_amt, Tolls_Amt::DOUBLE AS tolls_amt, Total_Amt::DOUBLE AS total_amt
+FROM trip_records
+"""
+
+WITH_TRIPS = f"WITH trips AS ({LOADED_TRIPS_SQL})"
+
+# Normalised raw trips, in the output column order.
+LOAD_TRIP_RECORDS_SQL = f"""{WITH_TRIPS}
+SELECT vendor_name, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+       start_lon, start_lat, end_lon, end_lat, rate_code, store_and_forward, payment_type,
+       fare_amt, surcharge, mta_tax, tip_amt, tolls_amt, total_amt
+FROM trips
+"""

@@ -66,3 +66,34 @@ def mark_late(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
         limit = F.lit(int(prior_max) - int(lateness_seconds))
         late = late | (F.col("__wend") <= limit)
     return joined.withColumn("late", late).drop("__pos", "__wend", "__thr", "first_pos")
+
+
+# DuckDB SQL over ``trip_messages``: decoded events in publish order, an
+# event dropped when its window ended at least two hours before the
+# largest earlier pickup, then zone-window counts and exact lags.
+def _stream_ctes() -> str:
+    from cabcast.operators.demand import demand_ctes
+    from cabcast.sources.messages import DECODED_MESSAGES_SQL
+
+    kept = f"""
+SELECT pickup_datetime, start_lon, start_lat FROM (
+  SELECT *, max(epoch(pickup_datetime)) OVER (ORDER BY "timestamp", "partition", "offset", topic
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wprev
+  FROM ({DECODED_MESSAGES_SQL}))
+WHERE wprev IS NULL OR floor(epoch(pickup_datetime) / 900) * 900 + 900 > wprev - 7200
+"""
+    return demand_ctes(kept, prefix="WITH unused AS (SELECT 1)")
+
+
+_DEMAND_COLS = ("window_start, window_end, zone_lon, zone_lat, trip_count, hour, dayofweek, "
+                "is_weekend, is_rush_hour, is_late_night")
+
+STREAM_ZONE_COUNTS_SQL = f"{_stream_ctes()}\nSELECT {_DEMAND_COLS} FROM demand"
+STREAM_LAG_FEATURES_SQL = (f"{_stream_ctes()}\nSELECT {_DEMAND_COLS}, lag_1, lag_2 FROM lagged "
+                           "WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL")
+WARMUP_STATUS_SQL = f"""{_stream_ctes()}
+SELECT window_start, zone_lon, zone_lat, trip_count, lag_1, lag_2,
+       CASE WHEN window_start < TIMESTAMP '2009-01-27 00:45:00' THEN 'before_start'
+            WHEN lag_1 IS NULL OR lag_2 IS NULL THEN 'missing_lag' ELSE 'ready' END AS status
+FROM lagged
+"""
