@@ -79,8 +79,10 @@ def error_by_quantile(scored: DataFrame, actual: str = "trip_count", prediction:
     subqueries); a value equal to a cut stays in that cut's bucket.
     """
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cut_row = scored.agg(*[exact_quantile(actual, p).alias(f"c{i}") for i, p in enumerate(probs)])
-    cuts = [cut_row.select(F.col(f"c{i}").cast("double")).scalar() for i in range(len(probs))]
+    cut_struct = scored.agg(
+        F.struct(*[exact_quantile(actual, p).cast("double").alias(f"c{i}") for i, p in enumerate(probs)]).alias("c")
+    ).scalar()
+    cuts = [cut_struct[f"c{i}"] for i in range(len(probs))]
     bucketed = scored.select(
         quantile_bucket(F.col(actual).cast("double"), cuts).alias("bucket"),
         F.col(actual).cast("double").alias("a"), F.col(prediction).alias("p"),

@@ -25,9 +25,9 @@ def point_density(trips: DataFrame, points: str = "pickup", bins: int = 80, box=
     bin 0.  The extent is a scalar subquery, so the plan stays one job.
     """
     pts = _points(trips, points, box)
-    ext = pts.agg(F.min("lon").alias("a"), F.max("lon").alias("b"), F.min("lat").alias("c"), F.max("lat").alias("d"))
-    lon_min, lon_max = ext.select("a").scalar(), ext.select("b").scalar()
-    lat_min, lat_max = ext.select("c").scalar(), ext.select("d").scalar()
+    ext = pts.agg(F.struct(F.min("lon").alias("a"), F.max("lon").alias("b"),
+                           F.min("lat").alias("c"), F.max("lat").alias("d")).alias("e")).scalar()
+    lon_min, lon_max, lat_min, lat_max = ext["a"], ext["b"], ext["c"], ext["d"]
     lon_span, lat_span = lon_max - lon_min, lat_max - lat_min
     n = F.lit(bins)
 

@@ -90,12 +90,13 @@ def approx_distinct(c: Column, lg_config_k: int = 14) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_config_k)), F.lit(0)).cast("long")
 
 
-def column_profile(df: DataFrame, lg_config_k: int = 14, accuracy: int = 10000) -> DataFrame:
+def column_profile(df: DataFrame, lg_config_k: int = 14, accuracy: int = 1000) -> DataFrame:
     """Profile every column in one aggregation.
 
     Counts and null shares are exact, distinct counts come from an HLL
     sketch (see ``approx_distinct``), quartiles from the
-    ``percentile_approx`` sketch, and min, max, mean and sample stddev of
+    ``percentile_approx`` sketch (rank error about ``1 / accuracy`` of the
+    rows, 0.1% by default), and min, max, mean and sample stddev of
     numeric columns are exact with NaN left out.  Text columns get their
     ordinal minimum and maximum instead.
     """

@@ -140,12 +140,14 @@ def quantile_histogram(values: DataFrame, bins: int = 50, upper_quantile: float
     gives no rows.
     """
     considered = values.filter((F.col("x") >= 0) & ~F.isnan("x"))
+    # One scalar subquery holding both bounds: a single extra scan.
     bounds = considered.agg(
-        exact_quantile("x", upper_quantile).alias("upper"),
-        exact_quantile("x", 0.5).alias("median"),
-    )
-    upper = bounds.select("upper").scalar()
-    median = bounds.select("median").scalar()
+        F.struct(
+            exact_quantile("x", upper_quantile).alias("upper"),
+            exact_quantile("x", 0.5).alias("median"),
+        ).alias("b")
+    ).scalar()
+    upper, median = bounds["upper"], bounds["median"]
     width = upper / F.lit(float(bins))
     return _histogram(considered, width, bins, upper, median)
 

@@ -44,13 +44,17 @@ DEFAULT_PARAMS: dict[str, dict[str, float]] = {
     "gbt": {"maxIter": 120, "maxDepth": 6, "stepSize": 0.1},
 }
 
-# Settings that are part of a family's definition rather than tuned.
+# Settings that are part of a family's definition rather than tuned.  Tree
+# learners also cache each row's node id between levels (``cacheNodeIds``),
+# which saves shipping the growing trees to every task and leaves the fitted
+# model unchanged; with a checkpoint folder set they cut lineage every
+# ``checkpointInterval`` iterations.
 FIXED_SETTINGS: dict[str, dict] = {
     "linear": {"maxIter": 50},
     "poisson": {"family": "poisson", "link": "log", "maxIter": 50},
-    "decision_tree": {"seed": 42},
-    "random_forest": {"seed": 42},
-    "gbt": {"seed": 42},
+    "decision_tree": {"seed": 42, "cacheNodeIds": True},
+    "random_forest": {"seed": 42, "cacheNodeIds": True},
+    "gbt": {"seed": 42, "cacheNodeIds": True},
 }
 
 INTEGER_PARAMS = {"maxDepth", "minInstancesPerNode", "numTrees", "maxIter", "maxBins", "checkpointInterval"}
