@@ -242,7 +242,8 @@ def compare_models(spark: SparkSession, split_df: DataFrame, params: dict[str, d
     for family in families:
         for split in ("train", "validation"):
             m = metrics.get((family, split), {})
-            out.append((family, split, float(fits[family].seconds), fits[family].params,
+            out.append((family, split, float(fits[family].seconds),
+                        {k: float(v) for k, v in fits[family].params.items()},
                         m.get("rmse"), m.get("mae"), m.get("r2"), family == best))
     return spark.createDataFrame(out, COMPARISON_SCHEMA), fits
 

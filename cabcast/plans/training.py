@@ -180,6 +180,19 @@ def saved_model(spark: SparkSession, data_dir: str, train_if_missing: bool = Tru
 
 # ---- diagnostics --------------------------------------------------------------------
 
+def order_free_rmse(scored: DataFrame, by=()) -> DataFrame:
+    """RMSE whose sum of squares is exact (decimal), so row order cannot change it.
+
+    Permuting a constant feature leaves every prediction unchanged; with an
+    exact sum its RMSE equals the baseline bit for bit, so its importance
+    is exactly 0.
+    """
+    e = F.col("prediction") - F.col(LABEL_COL)
+    sq = (e * e).cast("decimal(38,12)")
+    grouped = scored.groupBy(*by) if by else scored
+    return grouped.agg(F.sqrt((F.sum(sq) / F.count(F.lit(1))).cast("double")).alias("rmse"))
+
+
 def permutation_importance(model, validation: DataFrame, feature_cols=FEATURE_COLS, n_repeats: int = 3,
                            seed: int = 42) -> DataFrame:
     """Increase of validation RMSE when each feature alone is permuted.
@@ -189,12 +202,12 @@ def permutation_importance(model, validation: DataFrame, feature_cols=FEATURE_CO
     """
     shared_dir(validation.sparkSession)
     validation = validation.checkpoint(eager=True)
-    baseline = regression_metrics(model.transform(validation), LABEL_COL, "prediction").first()["rmse"]
+    baseline = order_free_rmse(model.transform(validation)).first()["rmse"]
     rows = validation.count()
     copies = permuted_copies(validation, list(feature_cols), n_repeats, seed, rows)
-    per_repeat = regression_metrics(model.transform(copies), LABEL_COL, "prediction", by=["__feature", "__repeat"])
+    per_repeat = order_free_rmse(model.transform(copies), by=["__feature", "__repeat"])
     names = F.array(*[F.lit(c) for c in feature_cols])
-    result = (
+    return (
         per_repeat.groupBy("__feature")
         .agg(F.avg("rmse").alias("permuted_rmse_mean"))
         .select(
@@ -205,7 +218,6 @@ def permutation_importance(model, validation: DataFrame, feature_cols=FEATURE_CO
         )
         .orderBy(F.desc("importance"), F.asc("feature"))
     )
-    return result
 
 
 def permutation_importance_job(spark: SparkSession, data_dir: str, family: str = "gbt",
