@@ -414,3 +414,21 @@ def export_forecast_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ensure_utc(spark)
     return report.export_forecast_frames(spark, tables.forecast_log(spark, data_dir), new_work_path(spark, "frames"))
+
+
+def rejected_tuned_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuning entries that cannot be used, with the reason (unknown family, unreadable params)."""
+    ensure_utc(spark)
+    return models.rejected_params(tables.tuned_params(spark, data_dir))
+
+
+def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch of the replayed stream: decoded events, late events, running maximum pickup."""
+    from pyspark.sql import functions as F
+
+    fc = _replay_stream(spark, data_dir, False)
+    progress = fc.read(spark, "progress")
+    return progress.select(
+        F.col("epoch").alias("epoch_id"), "events", "late_events",
+        F.timestamp_seconds("max_pickup_s").alias("max_pickup_datetime"),
+    ).orderBy("epoch_id")
