@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -46,3 +47,54 @@ def quantile_bucket(x, cuts) -> Column:
     for b in below[1:]:
         total = total + b
     return total.cast("int")
+
+
+def exact_quantiles(values, column: str, probs, accuracy: int = 10000, max_bracket: int = 2_000_000) -> dict:
+    """Exact discrete quantiles of ``column`` with bounded memory per task.
+
+    For each probability ``p`` the answer is the ``r = ceil(p * n)``-th
+    smallest value.  A ``percentile_approx`` sketch (rank error at most
+    ``n / accuracy``) gives a bracket ``[lo, hi]`` certain to hold it; rows
+    below ``lo`` are counted exactly, and while the bracket holds more than
+    ``max_bracket`` rows it is narrowed again with a sketch of the bracket
+    alone.  ``percentile_disc`` then runs over the bracket only, so no task
+    keeps a value -> count map larger than ``max_bracket`` entries, however
+    many rows and distinct values there are.  A few small scalar jobs per
+    probability; returns ``{p: value}`` (None when there are no values).
+    """
+    x = F.col(column)
+    data = values.select(x.alias("__x")).filter(F.col("__x").isNotNull())
+    n = data.count()
+    out = {}
+    for p in probs:
+        if n == 0:
+            out[p] = None
+            continue
+        rank = max(1, math.ceil(float(p) * n))
+        below = 0
+        subset = data
+        size = n
+        local_rank = rank
+        while True:
+            if size <= max_bracket:
+                frac = (local_rank - 0.5) / size
+                out[p] = subset.agg(exact_quantile("__x", frac)).first()[0]
+                break
+            q = local_rank / size
+            margin = 2.0 / accuracy
+            lo, hi = subset.agg(
+                F.percentile_approx("__x", [max(0.0, q - margin), min(1.0, q + margin)], accuracy)
+            ).first()[0]
+            stats = subset.agg(
+                F.count_if(F.col("__x") < F.lit(lo)).alias("below"),
+                F.count_if((F.col("__x") >= F.lit(lo)) & (F.col("__x") <= F.lit(hi))).alias("inside"),
+            ).first()
+            local_rank -= stats["below"]
+            below += stats["below"]
+            if stats["inside"] >= size:
+                # The sketch could not narrow a run of equal values: the bracket is one value.
+                out[p] = subset.agg(exact_quantile("__x", (local_rank - 0.5) / size)).first()[0]
+                break
+            subset = subset.filter((F.col("__x") >= F.lit(lo)) & (F.col("__x") <= F.lit(hi)))
+            size = stats["inside"]
+    return out

@@ -1,9 +1,10 @@
 """Time patterns, frequencies and histograms of trips.
 
-Histogram bounds (an exact 0.99 quantile, a median) are scalar
-subqueries inside the same plan: Spark runs them once as small
-aggregations and plugs the values in, so nothing is collected to the
-driver and no cross join is needed.
+Histogram bounds (an exact 0.99 quantile, a median) come from
+``exact_quantiles``, which brackets the answer with a sketch and resolves
+it exactly inside the bracket, so no task holds more than a bounded map of
+values; the bounds then enter the histogram plan as literals, with no
+cross join.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.functions.stats import exact_quantile
+from cabcast.functions.stats import exact_quantiles
 from cabcast.functions.time import duration_seconds, speed_mph
 from cabcast.functions.util import is_number
 
@@ -132,22 +133,21 @@ def _histogram(values: DataFrame, width: Column, bins: int, upper: Column | None
     ).orderBy("bin")
 
 
+def _lit(v) -> Column:
+    return F.lit(None).cast("double") if v is None else F.lit(float(v))
+
+
 def quantile_histogram(values: DataFrame, bins: int = 50, upper_quantile: float = 0.99) -> DataFrame:
     """Histogram of ``x`` >= 0 in ``bins`` equal bins up to an exact quantile.
 
     The median is taken over all considered values before clipping.  A
     value whose bin index reaches ``bins`` is dropped; an upper bound of 0
-    gives no rows.
+    gives no rows.  Bounds come from ``exact_quantiles`` (bounded memory
+    per task) and enter the histogram plan as literals.
     """
     considered = values.filter((F.col("x") >= 0) & ~F.isnan("x"))
-    # One scalar subquery holding both bounds: a single extra scan.
-    bounds = considered.agg(
-        F.struct(
-            exact_quantile("x", upper_quantile).alias("upper"),
-            exact_quantile("x", 0.5).alias("median"),
-        ).alias("b")
-    ).scalar()
-    upper, median = bounds["upper"], bounds["median"]
+    q = exact_quantiles(considered, "x", [upper_quantile, 0.5])
+    upper, median = _lit(q[upper_quantile]), _lit(q[0.5])
     width = upper / F.lit(float(bins))
     return _histogram(considered, width, bins, upper, median)
 
@@ -155,7 +155,7 @@ def quantile_histogram(values: DataFrame, bins: int = 50, upper_quantile: float
 def fixed_histogram(values: DataFrame, width: float, bins: int, upper: float) -> DataFrame:
     """Histogram of ``x`` in ``(0, upper]`` with fixed-width bins; median of that range."""
     considered = values.filter((F.col("x") > 0) & (F.col("x") <= F.lit(float(upper))))
-    median = considered.agg(exact_quantile("x", 0.5).alias("median")).scalar()
+    median = _lit(exact_quantiles(considered, "x", [0.5])[0.5])
     return _histogram(considered, F.lit(float(width)), bins, None, median)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import math
+import os
 import time
 from dataclasses import dataclass
 
@@ -283,6 +284,9 @@ def load_model(path: str) -> tuple[PipelineModel, dict]:
 
 
 def model_exists(path: str) -> bool:
+    """True when a model with metadata was saved at ``path``."""
+    if "://" not in path:
+        return os.path.isdir(f"{path}/metadata") and os.path.isdir(f"{path}/model")
     spark = SparkSession.getActiveSession()
     try:
         return spark.read.text(f"{path}/metadata").first() is not None

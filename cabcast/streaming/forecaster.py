@@ -27,7 +27,7 @@ import datetime as dt
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.geo import GRID_SIZE
@@ -118,14 +118,18 @@ class ZoneForecastStream:
         try:
             prior = self._prior(spark, epoch)
             marked = mark_late(decoded, self.lateness, self.window_minutes, prior)
+            # Batch statistics are observed while the counts are written: no extra pass.
+            observed = Observation(f"batch_{epoch}")
+            marked = marked.observe(
+                observed,
+                F.max(F.unix_timestamp("pickup_datetime")).alias("m"), F.count(F.lit(1)).alias("n"),
+                F.count_if("late").alias("late"),
+            )
             kept = marked.filter(~F.col("late"))
             counts = zone_window_counts(kept, self.grid, self.window_minutes)
             self._write(counts, "counts", epoch)
 
-            stats = marked.agg(
-                F.max(F.unix_timestamp("pickup_datetime")).alias("m"), F.count(F.lit(1)).alias("n"),
-                F.count_if("late").alias("late"),
-            ).first()
+            stats = observed.get
             current = max([t for t in (prior, stats["m"]) if t is not None], default=None)
             progress = spark.createDataFrame(
                 [(current, int(stats["n"]), int(stats["late"]))],
@@ -173,22 +177,26 @@ class ZoneForecastStream:
         final = final.persist()
         try:
             self._write(final, "final_counts", epoch)
+            status_obs = Observation(f"status_{epoch}")
             status = warmup_status(final, self.predict_from)
-            self._write(status.select(*STATUS_COLS), "status", epoch)
-            stat = status.agg(
-                F.count_if(F.col("status") == "ready").alias("ready"),
-                F.count_if(F.col("status") == "before_start").alias("before_start"),
-                F.count_if(F.col("status") == "missing_lag").alias("missing_lag"),
-            ).first()
+            self._write(
+                status.select(*STATUS_COLS).observe(
+                    status_obs,
+                    F.count_if(F.col("status") == "before_start").alias("before_start"),
+                    F.count_if(F.col("status") == "missing_lag").alias("missing_lag"),
+                ),
+                "status", epoch,
+            )
+            stat = status_obs.get
             mae = None
             scored_rows = 0
             if self.model is not None:
-                scored = score_ready(status, self.model)
+                scored_obs = Observation(f"scored_{epoch}")
+                scored = score_ready(status, self.model).observe(
+                    scored_obs, F.count(F.lit(1)).alias("n"), F.avg("abs_error").alias("mae")
+                )
                 self._write(scored, "predictions", epoch)
-                agg = spark.read.parquet(self.path("predictions", epoch)).agg(
-                    F.count(F.lit(1)).alias("n"), F.avg("abs_error").alias("mae")
-                ).first()
-                scored_rows, mae = int(agg["n"]), agg["mae"]
+                scored_rows, mae = int(scored_obs.get["n"]), scored_obs.get["mae"]
             metrics = spark.createDataFrame(
                 [(epoch, scored_rows, mae, int(stat["before_start"]), int(stat["missing_lag"]))],
                 "epoch_id long, rows_scored long, mae double, skipped_before_start long, skipped_missing_lag long",
@@ -218,12 +226,14 @@ class ZoneForecastStream:
 
     def finish(self, spark: SparkSession) -> None:
         """Close every window still open: the input is complete."""
-        last = self._last_epoch(spark)
-        if last < 0:
+        progress = self.read(spark, "progress")
+        if progress is None:
+            return
+        row = progress.agg(F.max("epoch").alias("e"), F.max("max_pickup_s").alias("m")).first()
+        if row["e"] is None:
             return
-        current = self._prior(spark, last + 1)
-        lo = None if current is None else current - self.lateness
-        self._finalize(spark, last + 1, lo, None)
+        lo = None if row["m"] is None else int(row["m"]) - self.lateness
+        self._finalize(spark, int(row["e"]) + 1, lo, None)
 
     # ---- results ---------------------------------------------------------------------
     def final_counts(self, spark: SparkSession) -> DataFrame:
