@@ -277,12 +277,12 @@ TUNING_GRIDS: dict[str, dict[str, list[float]]] = {
     "poisson": {"regParam": [0.01, 0.1, 1.0]},
     "decision_tree": {"maxDepth": [6, 12], "minInstancesPerNode": [1, 5]},
     "random_forest": {"numTrees": [20, 60], "maxDepth": [8, 12]},
-    "gbt": {"maxIter": [20, 60], "maxDepth": [4, 6]},
+    "gbt": {"maxIter": [20, 50], "maxDepth": [4, 6]},
 }
 
 
 def tune_family(train: DataFrame, family: str, grid: dict[str, list[float]], folds: int = 3,
-                parallelism: int = 2) -> tuple[dict[str, float], float]:
+                parallelism: int = 4) -> tuple[dict[str, float], float]:
     """Cross-validate a grid inside the training period with time-block folds.
 
     Rows are assigned to ``folds`` consecutive blocks of window start (by
