@@ -66,6 +66,11 @@ def exact_quantiles(values, column: str, probs, accuracy: int = 10000, max_brack
     data = values.select(x.alias("__x")).filter(F.col("__x").isNotNull())
     n = data.count()
     out = {}
+    if 0 < n <= max_bracket:
+        # Small enough for one exact aggregation answering every probability.
+        fracs = [(max(1, math.ceil(float(p) * n)) - 0.5) / n for p in probs]
+        row = data.agg(*[exact_quantile("__x", f).alias(f"q{i}") for i, f in enumerate(fracs)]).first()
+        return {p: row[f"q{i}"] for i, p in enumerate(probs)}
     for p in probs:
         if n == 0:
             out[p] = None

@@ -78,6 +78,11 @@ def duplicate_stats(df: DataFrame) -> DataFrame:
     )
 
 
+def distinct_rows(df: DataFrame, cols=None) -> DataFrame:
+    """Distinct whole rows, or distinct values of ``cols``."""
+    return df.dropDuplicates() if not cols else df.select(*cols).distinct()
+
+
 def approx_distinct(c: Column, lg_config_k: int = 14) -> Column:
     """Approximate distinct count of non-null values (DataSketches HLL).
 

@@ -95,6 +95,11 @@ def build_estimator(family: str, params: dict[str, float] | None = None,
     return Pipeline(stages=[assembler, reg])
 
 
+def assemble_features(df: DataFrame, feature_cols=FEATURE_COLS, output: str = "features") -> DataFrame:
+    """The nine features, unscaled and in model order, as one ML vector column."""
+    return VectorAssembler(inputCols=list(feature_cols), outputCol=output, handleInvalid="error").transform(df)
+
+
 # ---- tuned parameters -----------------------------------------------------------
 
 def _parsed(tuned: DataFrame) -> DataFrame:

@@ -250,3 +250,33 @@ def test_export_frames_written_in_window_order(spark, smallest, tmp_path):
     for x in lines:
         pts = [(p["lon"], p["lat"]) for p in x["points"]]
         assert pts == sorted(pts)
+
+
+@pytest.mark.parametrize("max_bracket", [100, 1000, 10**7])
+def test_exact_quantiles_match_brute_force(spark, max_bracket):
+    from cabcast.functions.stats import exact_quantiles
+
+    vals = [((i * 7919) % 10007) / 100.0 for i in range(20000)] + [5.0] * 3000 + [float(i % 7) for i in range(2000)]
+    df = spark.createDataFrame([(v,) for v in vals], "x double").repartition(6)
+    srt = sorted(vals)
+    probs = [0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = exact_quantiles(df, "x", probs, accuracy=100, max_bracket=max_bracket)
+    for p in probs:
+        assert got[p] == srt[max(1, math.ceil(p * len(srt))) - 1], p
+
+
+def test_distinct_rows(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (2, None), (3, "b")], "k int, v string")
+    assert profiling.distinct_rows(df).count() == 3
+    assert profiling.distinct_rows(df, ["k"]).count() == 3
+
+
+def test_assembled_vector_equals_feature_array(spark, smallest):
+    from pyspark.ml.functions import vector_to_array
+
+    from cabcast.plans import jobs, models
+
+    frame = jobs.model_frame(spark, smallest)
+    a = models.assemble_features(frame).select("window_start", "zone_lon", "zone_lat", vector_to_array("features").alias("f"))
+    b = demand.feature_vectors(frame).select("window_start", "zone_lon", "zone_lat", F.col("features").alias("f"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
