@@ -120,10 +120,12 @@ class ZoneForecastStream:
             marked = mark_late(decoded, self.lateness, self.window_minutes, prior)
             # Batch statistics are observed while the counts are written: no extra pass.
             observed = Observation(f"batch_{epoch}")
+            kept_secs = F.when(~F.col("late"), F.unix_timestamp("pickup_datetime"))
             marked = marked.observe(
                 observed,
                 F.max(F.unix_timestamp("pickup_datetime")).alias("m"), F.count(F.lit(1)).alias("n"),
                 F.count_if("late").alias("late"),
+                F.min(kept_secs).alias("kept_lo"), F.max(kept_secs).alias("kept_hi"),
             )
             kept = marked.filter(~F.col("late"))
             counts = zone_window_counts(kept, self.grid, self.window_minutes)
@@ -136,7 +138,8 @@ class ZoneForecastStream:
                 "max_pickup_s long, events long, late_events long",
             )
             self._write(progress, "progress", epoch)
-            self._write_updates(spark, epoch)
+            if stats["kept_lo"] is not None:
+                self._write_updates(spark, epoch, int(stats["kept_lo"]), int(stats["kept_hi"]))
             lo = None if prior is None else prior - self.lateness
             hi = None if current is None else current - self.lateness
             if hi is not None:
@@ -144,30 +147,36 @@ class ZoneForecastStream:
         finally:
             decoded.unpersist()
 
-    def _totals(self, spark: SparkSession, epoch: int) -> DataFrame:
-        counts = spark.read.parquet(self.path("counts"))
-        return (
-            counts.filter(F.col("epoch") <= epoch)
-            .groupBy("cell_x", "cell_y", "wsec")
-            .agg(F.sum("trip_count").alias("trip_count"))
-        )
+    def _totals(self, spark: SparkSession, epoch: int, lo: int | None = None, hi: int | None = None) -> DataFrame:
+        """Counts summed over batches up to ``epoch`` for windows starting in ``[lo, hi]``.
+
+        The window range is applied before the aggregation, so Parquet
+        statistics skip the files of windows long closed.
+        """
+        counts = spark.read.parquet(self.path("counts")).filter(F.col("epoch") <= epoch)
+        if lo is not None:
+            counts = counts.filter(F.col("wsec") >= F.lit(lo))
+        if hi is not None:
+            counts = counts.filter(F.col("wsec") <= F.lit(hi))
+        return counts.groupBy("cell_x", "cell_y", "wsec").agg(F.sum("trip_count").alias("trip_count"))
 
-    def _write_updates(self, spark: SparkSession, epoch: int) -> None:
+    def _write_updates(self, spark: SparkSession, epoch: int, first_s: int, last_s: int) -> None:
         """Running totals of the zone-windows this batch touched (provisional rows)."""
         touched = spark.read.parquet(self.path("counts", epoch)).select("cell_x", "cell_y", "wsec")
-        totals = self._totals(spark, epoch)
+        lo = first_s // self.width * self.width
+        totals = self._totals(spark, epoch, lo, last_s)
         updates = totals.join(touched, ["cell_x", "cell_y", "wsec"], "left_semi")
         out = decorate_demand(updates, self.grid, self.window_minutes).withColumn("epoch_id", F.lit(epoch))
         self._write(out, "updates", epoch)
 
     def _finalize(self, spark: SparkSession, epoch: int, lo: int | None, hi: int | None) -> None:
         """Emit windows whose end lies in ``(lo, hi]`` (None = unbounded)."""
-        totals = self._totals(spark, epoch)
         reach = self.width * (1 + max(self.steps))
-        if lo is not None:
-            totals = totals.filter(F.col("wsec") + F.lit(self.width) > F.lit(lo - reach))
-        if hi is not None:
-            totals = totals.filter(F.col("wsec") + F.lit(self.width) <= F.lit(hi))
+        totals = self._totals(
+            spark, epoch,
+            None if lo is None else lo - reach - self.width + 1,
+            None if hi is None else hi - self.width,
+        )
         lagged = lean_lags(totals, self.steps, self.window_minutes)
         end = F.col("wsec") + F.lit(self.width)
         closing = lagged

@@ -29,6 +29,9 @@ ORDER_COLS = ("timestamp", "partition", "offset", "topic")
 
 LATENESS_SECONDS = 2 * 3600
 
+# Largest threshold table joined by broadcast (rows of a timestamp and a struct).
+BROADCAST_ROWS = 2_000_000
+
 
 def mark_late(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
               window_minutes: int = WINDOW_MINUTES, prior_max=None, order_cols=ORDER_COLS) -> DataFrame:
@@ -60,7 +63,12 @@ def mark_late(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
         .filter(F.col("k") == 1)
         .select(F.col("t").alias("__thr"), "first_pos")
     )
-    joined = staged.join(firsts, "__thr", "left")
+    # One row per distinct threshold: bounded by the time span covered.
+    # Broadcast it only behind a row-count check; otherwise adaptive
+    # execution chooses the join from runtime sizes.
+    n_thresholds = firsts.count()
+    right = F.broadcast(firsts) if n_thresholds <= BROADCAST_ROWS else firsts
+    joined = staged.join(right, "__thr", "left")
     late = F.coalesce(F.col("first_pos") < F.col("__pos"), F.lit(False))
     if prior_max is not None:
         limit = F.lit(int(prior_max) - int(lateness_seconds))
