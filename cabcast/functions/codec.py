@@ -54,6 +54,12 @@ def decode_event(value) -> Column:
     return F.from_json(col(value).cast("string"), EVENT_PAYLOAD_SCHEMA, _JSON_OPTIONS)
 
 
+def finite(c) -> Column:
+    """The value when it is a finite number, else null."""
+    c = col(c)
+    return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+
+
 def decoded_columns(value) -> list[Column]:
     """Decode a payload into ``pickup_datetime``, ``start_lon``, ``start_lat``.
 
@@ -62,10 +68,6 @@ def decoded_columns(value) -> list[Column]:
     non-finite coordinate is turned into null.
     """
     s = decode_event(value)
-
-    def finite(c: Column) -> Column:
-        return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-
     return [
         parse_ts(s["pickup_datetime"]).alias("pickup_datetime"),
         finite(s["start_lon"]).alias("start_lon"),

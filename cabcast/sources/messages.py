@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabcast.functions.codec import decoded_columns
+from cabcast.functions.codec import decode_event, finite
+from cabcast.functions.time import parse_ts
 
 # Layout of records landed from a message topic (the Kafka source layout).
 MESSAGE_SCHEMA = T.StructType(
@@ -71,7 +72,16 @@ def decode_messages(records: DataFrame, keep: tuple[str, ...] = ("partition", "o
     No coordinate filter is applied; re-published copies all stay.
     Works on batch and streaming frames alike.
     """
-    decoded = records.select(*[F.col(k) for k in keep], *decoded_columns("value"))
+    # The payload is parsed once, inside a generator: a plain projection of
+    # the parsed fields would let the optimizer copy the parse into the
+    # null filter below, parsing each record several times.
+    parsed = records.select(*[F.col(k) for k in keep], F.inline(F.array(decode_event("value"))))
+    decoded = parsed.select(
+        *[F.col(k) for k in keep],
+        parse_ts("pickup_datetime").alias("pickup_datetime"),
+        finite("start_lon").alias("start_lon"),
+        finite("start_lat").alias("start_lat"),
+    )
     return decoded.dropna(subset=list(EVENT_COLUMNS))
 
 

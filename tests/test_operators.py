@@ -280,3 +280,25 @@ def test_assembled_vector_equals_feature_array(spark, smallest):
     a = models.assemble_features(frame).select("window_start", "zone_lon", "zone_lat", vector_to_array("features").alias("f"))
     b = demand.feature_vectors(frame).select("window_start", "zone_lon", "zone_lat", F.col("features").alias("f"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_written_events_read_back_in_order(spark, smallest, tmp_path):
+    from cabcast.plans import tables
+    from cabcast.sources.events import read_events
+
+    out = str(tmp_path / "events")
+    table, count = replay.prepare_stream_events(spark, tables.trips(spark, smallest), out)
+    back = read_events(spark, out)
+    assert back.count() == count == table.count()
+    import glob
+
+    import pyarrow.parquet as pq
+
+    times = []
+    for f in sorted(glob.glob(f"{out}/part-*.parquet")):
+        times += pq.read_table(f).column("pickup_datetime").to_pylist()
+    assert times == sorted(times)
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        read_events(spark, str(tmp_path / "missing")).count()
