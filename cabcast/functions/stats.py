@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,7 +64,15 @@ def exact_quantiles(values, column: str, probs, accuracy: int = 10000, max_brack
     probability; returns ``{p: value}`` (None when there are no values).
     """
     x = F.col(column)
-    data = values.select(x.alias("__x")).filter(F.col("__x").isNotNull())
+    # The value column is kept for the few passes below, then released.
+    data = values.select(x.alias("__x")).filter(F.col("__x").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_quantiles(data, probs, accuracy, max_bracket)
+    finally:
+        data.unpersist()
+
+
+def _exact_quantiles(data, probs, accuracy: int, max_bracket: int) -> dict:
     n = data.count()
     out = {}
     if 0 < n <= max_bracket:

@@ -23,9 +23,21 @@ WEEKEND_DAYS = (1, 7)
 WINDOW_MINUTES = 15
 
 
+# The exact text layout of TIME_FORMAT, as a regular expression.
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+
 def parse_ts(c) -> Column:
-    """Text to timestamp; any text not in ``yyyy-MM-dd HH:mm:ss`` gives null."""
-    return F.try_to_timestamp(col(c), F.lit(TIME_FORMAT))
+    """Text to timestamp; any text not in ``yyyy-MM-dd HH:mm:ss`` gives null.
+
+    The layout is checked with a regular expression and the text is then
+    cast natively, which rejects impossible dates and times (month 13,
+    February 30, hour 25).  This equals a strict ``try_to_timestamp`` with
+    the pattern but costs far less per row, which matters because the
+    optimizer repeats the parse in every filter that reads the time.
+    """
+    text = col(c)
+    return F.when(text.rlike(TIME_PATTERN), text.try_cast("timestamp"))
 
 
 def format_ts(c) -> Column:

@@ -41,8 +41,15 @@ def permute_column(df: DataFrame, column: str = "lag_1", seed: int = 42, rows: i
                    bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Replace ``column`` by a seeded permutation of its own values, keeping every row.
 
-    ``rows`` (the row count) sizes the buckets; it is counted when omitted.
+    ``rows`` (the row count) sizes the buckets.  When omitted, the input is
+    checkpointed into the shared folder first, so counting it and permuting
+    it read the same stored rows instead of computing them twice.
     """
+    if rows is None:
+        from cabcast.session import shared_dir
+
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     n = df.count() if rows is None else rows
     buckets = bucket_count(n, bucket_rows)
     h = _row_hash(df, F.lit(seed))

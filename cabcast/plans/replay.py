@@ -93,9 +93,13 @@ def first_events(events: DataFrame, limit: int = REPLAY_LIMIT) -> DataFrame:
     complete = events.dropna(subset=ORDER).select(*ORDER)
     order = [F.col(c) for c in ORDER]
     if limit and limit > 0:
-        # The limit is the feature: a replay of the first N events.
+        # The limit is the feature: a replay of the first N events.  The N
+        # rows are checkpointed, so the emptiness check and the caller share
+        # one computation.
+        shared_dir(events.sparkSession)
         top = complete.orderBy(*order).limit(limit)
         out = top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("seq"), *ORDER)
+        out = out.checkpoint(eager=True)
     else:
         out = with_sequence(complete, ORDER).select("seq", *ORDER)
     if out.isEmpty():

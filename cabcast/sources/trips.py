@@ -71,7 +71,8 @@ def normalize_trips(raw: DataFrame) -> DataFrame:
     text gives null.  Text keeps case, spaces and accents; NaN stays NaN.
     Either distance spelling is accepted.  A missing column is an error.
     """
-    selected = []
+    plain = []
+    times = []
     missing = []
     for raw_name, name, typ in RAW_TRIP_COLUMNS:
         actual = _resolve(raw, raw_name)
@@ -80,12 +81,16 @@ def normalize_trips(raw: DataFrame) -> DataFrame:
             continue
         c = F.col(f"`{actual}`")
         if name.endswith("_datetime"):
-            selected.append(parse_ts(c.cast("string")).alias(name))
+            times.append(parse_ts(c.cast("string")).alias(name))
         else:
-            selected.append(c.cast(typ).alias(name))
+            plain.append(c.cast(typ).alias(name))
     if missing:
         raise MissingColumnError(f"trip table lacks required columns: {', '.join(missing)}")
-    return raw.select(*selected)
+    # Times are parsed once per row inside a generator.  As plain projected
+    # columns, the optimizer would copy the parse into every filter that
+    # reads a time; filters on the other columns still reach the scan.
+    parsed = raw.select(*plain, F.inline(F.array(F.struct(*times))))
+    return parsed.select(*[name for _, name, _ in RAW_TRIP_COLUMNS])
 
 
 def load_trip_records(spark: SparkSession, path: str) -> DataFrame:
