@@ -302,3 +302,13 @@ def test_written_events_read_back_in_order(spark, smallest, tmp_path):
 
     with pytest.raises(AnalysisException):
         read_events(spark, str(tmp_path / "missing")).count()
+
+
+def test_event_messages_keys_and_values(spark):
+    rows = [(dt.datetime(2009, 1, 27, 0, 2, 20), -73.865449, 40.834363), (dt.datetime(2009, 1, 27, 0, 3, 0), -74.0, 40.7)]
+    ev = spark.createDataFrame(rows, "pickup_datetime timestamp, start_lon double, start_lat double")
+    msgs = replay.event_messages(replay.first_events(ev)).orderBy("seq").collect()
+    assert [m["key"] for m in msgs] == ["-73.87:40.83", "-74.0:40.7"]
+    first = json.loads(msgs[0]["value"])
+    assert first == {"pickup_datetime": "2009-01-27 00:02:20", "start_lon": -73.865449, "start_lat": 40.834363}
+    assert [m["seq"] for m in msgs] == [1, 2]

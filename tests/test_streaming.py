@@ -155,3 +155,46 @@ def test_landed_table_in_several_batches(spark, smallest, tmp_path):
         sorted(tuple(r) for r in one.final_counts(spark).collect())
     metrics = many.metrics(spark).collect()
     assert len(metrics) >= 2
+
+
+def test_backfill_equals_stream_for_in_order_trips(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cabcast.operators import cleaning
+    from cabcast.plans import models, replay, tables, training
+    from tests.conftest import data_root
+
+    trips = tables.trips(spark, os.path.join(data_root(), "sf0.01"))
+    events = replay.first_events(cleaning.clean_trips(trips), limit=0)
+    records = replay.event_messages(events).select(
+        F.lit(None).cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit("trips").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("seq").alias("offset"),
+        (F.lit(PUBLISHED).cast("timestamp") + F.make_interval(secs=F.col("seq").cast("int"))).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    folder = str(tmp_path / "landed")
+    records.coalesce(1).write.parquet(folder)
+
+    split = training.training_frame(trips)
+    # The law is about equality, so any fitted model will do.
+    model = models.fit_family(split, "linear").model
+
+    fc = ZoneForecastStream(str(tmp_path / "state"), model)
+    fc.run_available(message_stream(spark, folder))
+    fc.finish(spark)
+    streamed = fc.predictions(spark).filter(F.col("window_start") < F.lit(dt.datetime(2009, 2, 1)))
+    batch = training.backfill_forecast(trips, model)
+
+    def rows(df):
+        return sorted(
+            (r["window_start"], r["zone_lon"], r["zone_lat"], r["trip_count"], r["lag_1"], r["lag_2"], round(r["prediction"], 9))
+            for r in df.collect()
+        )
+
+    got, expected = rows(streamed), rows(batch)
+    assert got == expected and len(got) > 0
+    keys = [(r[0], r[1], r[2]) for r in got]
+    assert len(keys) == len(set(keys))
