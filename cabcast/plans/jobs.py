@@ -151,106 +151,131 @@ def trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup hour, all 24 hours present, for the daily demand curve."""
     return reports.trips_by_hour(_trips(spark, data_dir))
 
 
 def trips_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per weekday, Monday to Sunday, all seven present."""
     return reports.trips_by_weekday(_trips(spark, data_dir))
 
 
 def trips_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per calendar month, exposing stragglers outside the export month."""
     return reports.trips_by_month(_trips(spark, data_dir))
 
 
 def trips_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per year, exposing wrong-year records."""
     return reports.trips_by_year(_trips(spark, data_dir))
 
 
 def passenger_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of reported passenger counts from one to six."""
     return reports.passenger_counts(_trips(spark, data_dir))
 
 
 def payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of payment labels exactly as recorded, largest first."""
     return reports.payment_counts(_trips(spark, data_dir))
 
 
 def tip_pct_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per-trip tip percentage by pickup hour, for trips with a positive fare."""
     return reports.tip_pct_by_hour(_trips(spark, data_dir))
 
 
 def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip distances in 50 bins up to the exact 99th percentile, with the median."""
     return reports.distance_histogram(_trips(spark, data_dir))
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip durations in 3-minute bins over (0, 180] minutes, with the median."""
     return reports.duration_histogram(_trips(spark, data_dir))
 
 
 def fare_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares in 50 bins up to the exact 99th percentile, with the median."""
     return reports.fare_histogram(_trips(spark, data_dir))
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average speeds in 2 mph bins over (0, 100] mph, with the median."""
     return reports.speed_histogram(_trips(spark, data_dir))
 
 
 def point_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """80 x 80 pickup density grid over the pickups' own extent."""
     return geo.point_density(_trips(spark, data_dir))
 
 
 def raster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per pixel of a 2200 x 1600 raster over the exploration box."""
     return geo.raster_counts(_trips(spark, data_dir))
 
 
 def raster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total points, busiest pixel and occupied pixels of the pickup raster."""
     return geo.raster_summary(geo.raster_counts(_trips(spark, data_dir)))
 
 
 def raster_pixel_colors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-scaled colour of each occupied raster pixel."""
     return geo.raster_pixel_colors(geo.raster_counts(_trips(spark, data_dir)))
 
 
 # ---- prediction log ---------------------------------------------------------
 
 def latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One final row per zone and window from the appended prediction log."""
     return _latest(spark, data_dir)
 
 
 def forecast_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged prediction with signed and absolute error."""
     ensure_utc(spark)
     return forecasts.forecast_residuals(tables.forecast_log(spark, data_dir))
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE, MAE and R-squared of final predictions."""
     return forecasts.forecast_metrics(_latest(spark, data_dir))
 
 
 def error_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prediction error per quartile bucket of actual demand."""
     return forecasts.error_by_quantile(_latest(spark, data_dir))
 
 
 def window_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, zones with actual and predicted demand, for playback."""
     return forecasts.window_frames(_latest(spark, data_dir))
 
 
 def window_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per window, MAE of the rounded values shown and the active zone count."""
     return forecasts.window_mae(_latest(spark, data_dir))
 
 
 def heat_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell-centre points weighted by one global maximum, for heat maps."""
     return forecasts.heat_weights(_latest(spark, data_dir))
 
 
 def window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct windows, first and last window of the prediction log."""
     ensure_utc(spark)
     return forecasts.window_coverage(tables.forecast_log(spark, data_dir))
 
 
 def top_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest predicted zone-windows."""
     return forecasts.top_forecasts(_latest(spark, data_dir))
 
 
 def ranked_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest windows, each ranked by prediction, first 20 rows."""
     return forecasts.ranked_forecasts(_latest(spark, data_dir))
 
 
@@ -269,54 +294,67 @@ def resolve_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_linear_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge regression fitted on the training weeks; validation predictions."""
     return training.fit_and_predict_validation(spark, data_dir, "linear")
 
 
 def fit_poisson_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisson regression (log link) fitted on the training weeks; validation predictions."""
     return training.fit_and_predict_validation(spark, data_dir, "poisson")
 
 
 def fit_tree_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression tree fitted on the training weeks; validation predictions."""
     return training.fit_and_predict_validation(spark, data_dir, "decision_tree")
 
 
 def fit_forest_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest fitted on the training weeks; validation predictions."""
     return training.fit_and_predict_validation(spark, data_dir, "random_forest")
 
 
 def fit_gbt_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees fitted on the training weeks; validation predictions."""
     return training.fit_and_predict_validation(spark, data_dir, "gbt")
 
 
 def compare_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five families fitted and timed; metrics on train and validation; best marked."""
     return training.compare_demand_models(spark, data_dir)
 
 
 def refit_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best family refit on train plus validation; test predictions."""
     return training.refit_best_model(spark, data_dir)
 
 
 def train_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare, refit, test once and save the forecasting model with its metadata."""
     return training.train_demand_models(spark, data_dir)
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by how much permuting each worsens validation RMSE."""
     return training.permutation_importance_job(spark, data_dir)
 
 
 def validation_error_by_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of the GBT family per quartile bucket of demand."""
     return training.validation_error_by_quantile(spark, data_dir)
 
 
 def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model row scored with the saved forecasting model."""
     return training.score_demand(spark, data_dir)
 
 
 def backfill_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch forecast of the replay week from raw trips, written as a table."""
     return training.backfill_zone_forecast(spark, data_dir)
 
 
 def tune_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated hyperparameters per family, stored as tuning entries."""
     return training.tune_demand_model(spark, data_dir)
 
 
