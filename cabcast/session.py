@@ -45,14 +45,22 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
+        return _plain(configured)
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="cabcast-")
-    sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    if not current:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cabcast-"))
+        current = sc.getCheckpointDir()
+    return _plain(current)
+
+
+def _plain(path: str) -> str:
+    """Drop a ``file:`` scheme so local paths work with both Spark and ``os.path``."""
+    path = path.rstrip("/")
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:
