@@ -67,6 +67,10 @@ class UnknownFamilyError(ValueError):
     """A model family outside ``FAMILIES``."""
 
 
+class EmptyTrainingSetError(ValueError):
+    """There are no rows to fit a model on."""
+
+
 def _regressor(family: str):
     return {
         "linear": LinearRegression,
@@ -174,6 +178,8 @@ ROWS_PER_FIT_PARTITION = 250_000
 def packed(train: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
     """Coalesce (no shuffle) to about ``rows_per_partition`` rows per partition."""
     rows = train.count()
+    if rows == 0:
+        raise EmptyTrainingSetError("no rows to fit: the training period holds no feature rows")
     target = max(1, math.ceil(rows / rows_per_partition))
     current = train.rdd.getNumPartitions()
     return train.coalesce(target) if target < current else train
