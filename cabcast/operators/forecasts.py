@@ -21,20 +21,32 @@ def latest_forecasts(log: DataFrame, digits: int = CORNER_DIGITS) -> DataFrame:
     The kept version has the largest running count, then the largest
     prediction; ``versions`` counts every log row of the key.  Exact copies
     cannot change the choice.
+
+    The log is partitioned once by window start.  Two hash aggregations then
+    run without further shuffles (first the best prediction per key and
+    count, then the row with the largest count per key), and the per-window
+    reports built on the result reuse the same partitioning.  A window holds
+    at most one row per zone and version, so no partition grows with skew.
     """
     keyed = log.select(
-        "window_start",
-        F.round("zone_lon", digits).alias("zone_lon"),
-        F.round("zone_lat", digits).alias("zone_lat"),
-        F.struct("trip_count", "prediction", "window_end").alias("v"),
-    )
-    reduced = keyed.groupBy("window_start", "zone_lon", "zone_lat").agg(
-        F.max("v").alias("v"), F.count(F.lit(1)).alias("versions")
+        "window_start", "window_end",
+        # Adding 0.0 turns a -0.0 corner into 0.0 before it is hashed.
+        (F.round("zone_lon", digits) + F.lit(0.0)).alias("zone_lon"),
+        (F.round("zone_lat", digits) + F.lit(0.0)).alias("zone_lat"),
+        "trip_count", "prediction",
+    ).repartition("window_start")
+    per_count = keyed.groupBy("window_start", "zone_lon", "zone_lat", "trip_count").agg(
+        F.max("prediction").alias("prediction"),
+        F.max("window_end").alias("window_end"),
+        F.count(F.lit(1)).alias("n"),
     )
-    return reduced.select(
-        "window_start", F.col("v.window_end").alias("window_end"), "zone_lon", "zone_lat",
-        F.col("v.trip_count").alias("trip_count"), F.col("v.prediction").alias("prediction"), "versions",
+    reduced = per_count.groupBy("window_start", "zone_lon", "zone_lat").agg(
+        F.max_by("window_end", "trip_count").alias("window_end"),
+        F.max("trip_count").alias("trip_count"),
+        F.max_by("prediction", "trip_count").alias("prediction"),
+        F.sum("n").alias("versions"),
     )
+    return reduced.select("window_start", "window_end", "zone_lon", "zone_lat", "trip_count", "prediction", "versions")
 
 
 def residuals(scored: DataFrame, actual: str = "trip_count", prediction: str = "prediction") -> DataFrame:
