@@ -163,12 +163,12 @@ def trip_measures(trips: DataFrame) -> dict[str, Column]:
     }
 
 
-def trip_quantiles(trips: DataFrame, probs=QUANTILE_PROBS, accuracy: int = 10000) -> DataFrame:
+def trip_quantiles(trips: DataFrame, probs=QUANTILE_PROBS, accuracy: int = 2000) -> DataFrame:
     """Approximate quantiles of distance, duration, fare, speed and tip share.
 
-    One scan: each measure gets a ``percentile_approx`` sketch (rank error
-    about ``1 / accuracy``) and an exact count of the values considered;
-    nulls and NaN are left out per measure.
+    One scan: each measure gets a ``percentile_approx`` sketch (rank error at
+    most ``n / accuracy``, 0.05% of the values by default) and an exact count
+    of the values considered; nulls and NaN are left out per measure.
     """
     measures = trip_measures(trips)
     aggs = []
