@@ -12,6 +12,7 @@ import logging
 import math
 import os
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -274,12 +275,17 @@ def refit_best(split_df: DataFrame, family: str, params: dict[str, float] | None
     return fit, predictions(fit.model, test)
 
 
-def save_model(model: PipelineModel, path: str, metadata: dict) -> None:
-    """Save the pipeline and a JSON metadata sidecar next to it."""
-    model.write().overwrite().save(f"{path}/model")
+def save_model(model: PipelineModel, path: str, metadata: dict, overwrite: bool = False) -> None:
+    """Save the pipeline and a JSON metadata sidecar next to it.
+
+    The metadata is written last, so its presence marks a complete save.  An
+    existing model at ``path`` is replaced only with ``overwrite=True``.
+    """
+    writer = model.write()
+    (writer.overwrite() if overwrite else writer).save(f"{path}/model")
     spark = SparkSession.getActiveSession()
     spark.createDataFrame([(json.dumps(metadata, default=str),)], "metadata string").coalesce(1) \
-        .write.mode("overwrite").text(f"{path}/metadata")
+        .write.mode("overwrite" if overwrite else "errorifexists").text(f"{path}/metadata")
 
 
 def load_model(path: str) -> tuple[PipelineModel, dict]:
@@ -295,9 +301,9 @@ def load_model(path: str) -> tuple[PipelineModel, dict]:
 
 
 def model_exists(path: str) -> bool:
-    """True when a model with metadata was saved at ``path``."""
+    """True when a model with metadata was saved completely at ``path``."""
     if "://" not in path:
-        return os.path.isdir(f"{path}/metadata") and os.path.isdir(f"{path}/model")
+        return os.path.isdir(f"{path}/model") and os.path.exists(f"{path}/metadata/_SUCCESS")
     spark = SparkSession.getActiveSession()
     try:
         return spark.read.text(f"{path}/metadata").first() is not None
@@ -308,6 +314,9 @@ def model_exists(path: str) -> bool:
 def cached_fitter(path_for):
     """A fitter that saves each fit under ``path_for(family, params)`` and reuses it.
 
+    Each save goes to a fresh attempt folder under that path, so a save never
+    replaces anything; any completed attempt is reused.
+
     Fitting is the expensive, eager step; jobs that need the same family
     fitted on the same rows (comparison, diagnostics, refits) share one
     fit.  The recorded fit time travels with the saved model.
@@ -315,13 +324,37 @@ def cached_fitter(path_for):
 
     def fit(train: DataFrame, family: str, params: dict[str, float] | None = None) -> FitResult:
         params = dict(DEFAULT_PARAMS[family] if params is None else params)
-        path = path_for(family, params)
-        if model_exists(path):
-            model, meta = load_model(path)
+        base = path_for(family, params)
+        found = find_saved(base)
+        if found is not None:
+            model, meta = load_model(found)
             return FitResult(family, params, model, float(meta.get("training_time_seconds", 0.0)))
         result = fit_family(train, family, params)
-        save_model(result.model, path, {"family": family, "params": params,
-                                         "training_time_seconds": result.seconds})
+        save_model(result.model, new_attempt(base), {"family": family, "params": params,
+                                                     "training_time_seconds": result.seconds})
         return result
 
     return fit
+
+
+def new_attempt(base: str) -> str:
+    """A fresh folder under ``base`` for one save; nothing is ever overwritten."""
+    return f"{base.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+
+
+def find_saved(base: str) -> str | None:
+    """A completely saved model in one of the attempt folders under ``base``, if any."""
+    if "://" not in base:
+        if not os.path.isdir(base):
+            return None
+        for name in sorted(os.listdir(base)):
+            candidate = os.path.join(base, name)
+            if model_exists(candidate):
+                return candidate
+        return None
+    spark = SparkSession.getActiveSession()
+    try:
+        row = spark.read.text(f"{base.rstrip('/')}/*/metadata").select(F.input_file_name().alias("f")).first()
+    except Exception:
+        return None
+    return None if row is None else row["f"].rsplit("/metadata/", 1)[0]

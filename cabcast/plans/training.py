@@ -41,13 +41,15 @@ def training_frame(trips: DataFrame, validation_from=VALIDATION_FROM, test_from=
     return demand.time_split(frame, validation_from, test_from).select(*TRAINING_COLS)
 
 
-def build_training_table(spark: SparkSession, trips: DataFrame, out_path: str) -> DataFrame:
-    """Write the model table (Parquet, overwrite) and return it read back.
+def build_training_table(spark: SparkSession, trips: DataFrame, out_path: str, overwrite: bool = False) -> DataFrame:
+    """Write the model table (Parquet) and return it read back.
+
+    An existing table at ``out_path`` is replaced only with ``overwrite=True``.
 
     Writing cuts the lineage, so every later fit starts from the stored
     table rather than recomputing cleaning and lags.
     """
-    training_frame(trips).write.mode("overwrite").parquet(out_path)
+    training_frame(trips).write.mode("overwrite" if overwrite else "errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -131,12 +133,13 @@ def _dataset_fingerprint(data_dir: str) -> list[str]:
 def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Fit, compare, refit the best family, test once, save model and metadata.
 
-    Returns one row of metadata.  ``model_path`` defaults to a folder in
-    the shared work folder keyed by the input tables, where
-    ``saved_model`` finds it again.
+    Returns one row of metadata.  ``model_path`` defaults to a fresh folder
+    under a place in the shared work folder keyed by the input tables, where
+    ``saved_model`` finds it again; a given ``model_path`` must not exist yet.
     """
     ensure_utc(spark)
-    model_path = model_path or stable_work_path(spark, "models", *_dataset_fingerprint(data_dir))
+    if model_path is None:
+        model_path = models.new_attempt(stable_work_path(spark, "models", *_dataset_fingerprint(data_dir)))
     table = build_training_table(spark, tables.trips(spark, data_dir), f"{model_path}/training_table")
     table = models.persisted(table)
     params = resolved_params(spark, data_dir)
@@ -169,12 +172,14 @@ def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | No
 
 def saved_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True):
     """The model trained on a data folder's tables: loaded, or trained once and saved."""
-    path = stable_work_path(spark, "models", *_dataset_fingerprint(data_dir))
-    if not models.model_exists(path):
+    base = stable_work_path(spark, "models", *_dataset_fingerprint(data_dir))
+    found = models.find_saved(base)
+    if found is None:
         if not train_if_missing:
-            raise FileNotFoundError(f"no saved model at {path}")
-        train_demand_models(spark, data_dir, path)
-    model, _ = models.load_model(path)
+            raise FileNotFoundError(f"no saved model under {base}")
+        train_demand_models(spark, data_dir)
+        found = models.find_saved(base)
+    model, _ = models.load_model(found)
     return model
 
 
@@ -265,7 +270,7 @@ def backfill_zone_forecast(spark: SparkSession, data_dir: str, out_path: str | N
     """Run the backfill, write the scored rows as a table and return it."""
     model = saved_model(spark, data_dir)
     out_path = out_path or new_work_path(spark, "backfill_predictions")
-    backfill_forecast(tables.trips(spark, data_dir), model).write.mode("overwrite").parquet(out_path)
+    backfill_forecast(tables.trips(spark, data_dir), model).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
