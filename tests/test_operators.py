@@ -6,7 +6,6 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cabcast.functions.codec import decoded_columns, message_key
 from cabcast.functions.geo import grid_cell, pixel_xy
