@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cabcast.functions.geo import CLEANING_BOX, EXPLORATION_BOX, in_box
 from cabcast.functions.time import duration_seconds
 from cabcast.functions.util import is_number
-from cabcast.sources.trips import WITH_TRIPS
+from cabcast.sources.trips import WITH_TRIPS, sql_not_nan
 
 # The replay week streamed to the forecaster: [start, end).
 REPLAY_START = dt.datetime(2009, 1, 27)
@@ -136,5 +136,5 @@ WHERE pickup_datetime >= TIMESTAMP '2009-01-27 00:00:00' AND pickup_datetime < T
 TRIPS_IN_BOX_SQL = f"""{WITH_TRIPS}
 SELECT * FROM trips
 WHERE start_lon BETWEEN -74.3::DOUBLE AND -73.7::DOUBLE AND start_lat BETWEEN 40.5::DOUBLE AND 40.9::DOUBLE
-  AND NOT isnan(start_lon) AND NOT isnan(start_lat)
+  AND {sql_not_nan('start_lon')} AND {sql_not_nan('start_lat')}
 """

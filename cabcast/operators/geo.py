@@ -76,11 +76,11 @@ def raster_pixel_colors(pixels: DataFrame) -> DataFrame:
 
 # DuckDB SQL over ``trip_records``.
 def _pickups_sql() -> str:
-    from cabcast.sources.trips import WITH_TRIPS
+    from cabcast.sources.trips import WITH_TRIPS, sql_not_nan
 
     return f"""{WITH_TRIPS},
 c AS (SELECT start_lon AS lon, start_lat AS lat FROM trips
-      WHERE start_lon IS NOT NULL AND start_lat IS NOT NULL AND NOT isnan(start_lon) AND NOT isnan(start_lat)
+      WHERE start_lon IS NOT NULL AND start_lat IS NOT NULL AND {sql_not_nan('start_lon')} AND {sql_not_nan('start_lat')}
         AND start_lon BETWEEN -74.30::DOUBLE AND -73.65::DOUBLE AND start_lat BETWEEN 40.45::DOUBLE AND 40.95::DOUBLE)"""
 
 

@@ -185,6 +185,9 @@ def speed_histogram(trips: DataFrame, bins: int = 50, upper: float = 100) -> Dat
 
 
 # DuckDB SQL over ``trip_records``.
+from cabcast.sources.trips import sql_not_nan
+
+
 def _trips() -> str:
     from cabcast.sources.trips import WITH_TRIPS
 
@@ -236,15 +239,15 @@ TIP_PCT_BY_HOUR_SQL = f"""{_trips()}
 SELECT hour(pickup_datetime)::INTEGER AS hour, avg(100.0::DOUBLE * tip_amt / fare_amt) AS mean_tip_pct,
        count(*)::BIGINT AS trip_count
 FROM trips
-WHERE pickup_datetime IS NOT NULL AND fare_amt > 0 AND NOT isnan(fare_amt)
-  AND tip_amt IS NOT NULL AND NOT isnan(tip_amt)
+WHERE pickup_datetime IS NOT NULL AND fare_amt > 0 AND {sql_not_nan('fare_amt')}
+  AND tip_amt IS NOT NULL AND {sql_not_nan('tip_amt')}
 GROUP BY 1 ORDER BY 1
 """
 
 
 def _quantile_histogram_sql(value: str, bins: int = 50) -> str:
     return f"""{_trips()},
-c AS (SELECT {value} AS x FROM trips WHERE {value} >= 0 AND NOT isnan({value})),
+c AS (SELECT {value} AS x FROM trips WHERE {value} >= 0 AND {sql_not_nan(value)}),
 q AS (SELECT {exact_quantile_sql('c', 0.99)} AS upper, {exact_quantile_sql('c', 0.5)} AS median),
 b AS (SELECT floor(x / (q.upper / {bins}.0::DOUBLE))::BIGINT AS bin, q.upper / {bins}.0::DOUBLE AS w, q.median
       FROM c, q WHERE x <= q.upper AND q.upper > 0)
@@ -275,5 +278,5 @@ DURATION_HISTOGRAM_SQL = _fixed_histogram_sql(
 SPEED_HISTOGRAM_SQL = _fixed_histogram_sql(
     "trip_distance / ((epoch(dropoff_datetime) - epoch(pickup_datetime)) / 3600.0::DOUBLE)",
     "pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND trip_distance IS NOT NULL "
-    "AND NOT isnan(trip_distance) AND epoch(dropoff_datetime) - epoch(pickup_datetime) > 0", 2.0, 50, 100.0,
+    f"AND {sql_not_nan('trip_distance')} AND epoch(dropoff_datetime) - epoch(pickup_datetime) > 0", 2.0, 50, 100.0,
 )

@@ -105,6 +105,15 @@ def require_columns(df: DataFrame, columns, what: str = "table") -> None:
         raise MissingColumnError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
+def sql_not_nan(expr: str) -> str:
+    """SQL test that a double is not NaN, written on its text form.
+
+    DuckDB folds ``isnan`` to false from Parquet column statistics, which
+    leave NaN out, so NaN rows would slip through an ``isnan`` filter.
+    """
+    return f"NOT ({expr}::VARCHAR ILIKE '%nan%')"
+
+
 # DuckDB SQL over the raw table ``trip_records`` giving the normalised
 # trips; the other trip SQL builds on it as a CTE named ``trips``.
 LOADED_TRIPS_SQL = r"""
