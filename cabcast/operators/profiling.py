@@ -59,12 +59,16 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_stats(df: DataFrame) -> DataFrame:
+def duplicate_stats(df: DataFrame, fraction: float | None = None, seed: int = 42) -> DataFrame:
     """Exact repeated rows over all columns (nulls equal nulls, NaN equals NaN).
 
     Copies are combined map-side, so a heavily repeated row costs one
-    shuffled record per map task.
+    shuffled record per map task.  With ``fraction`` the counts are those of
+    a Bernoulli sample of the rows (not scaled up), a cheap first look at a
+    very large table.
     """
+    if fraction is not None:
+        df = df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
     groups = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("n"))
     totals = groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),

@@ -41,6 +41,19 @@ def _counts_over_domain(df: DataFrame, key: Column, domain: list[int], key_name:
     return wide.select(F.inline(F.array(*rows)))
 
 
+def fill_domain(counts: DataFrame, key: str, values, count_col: str = "trip_count") -> DataFrame:
+    """Complete ``counts`` over a fixed domain of ``key`` values, missing ones as 0.
+
+    Keys outside the domain, null included, are left out.  The domain is a
+    literal table of ``len(values)`` rows, so broadcasting it is safe.
+    """
+    spark = counts.sparkSession
+    key_type = counts.schema[key].dataType
+    domain = spark.createDataFrame([(v,) for v in values], f"{key} {key_type.simpleString()}")
+    joined = F.broadcast(domain).join(counts, key, "left")
+    return joined.select(key, F.coalesce(F.col(count_col), F.lit(0)).cast("long").alias(count_col))
+
+
 def trips_by_hour(trips: DataFrame) -> DataFrame:
     """Trips per pickup hour, all 24 hours present (0 when none)."""
     return _counts_over_domain(trips, F.hour("pickup_datetime"), list(range(24)), "hour")

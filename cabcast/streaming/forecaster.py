@@ -276,6 +276,15 @@ class ZoneForecastStream:
         return df.drop("epoch").orderBy("epoch_id") if df is not None else None
 
 
+def write_predictions(scored: DataFrame, path: str) -> None:
+    """Append scored rows to a Parquet predictions table (batch backfills).
+
+    The streaming forecaster keeps its own per-epoch folders instead, so a
+    retried micro-batch replaces its rows rather than appending them twice.
+    """
+    scored.select(*PREDICTION_COLS).write.mode("append").parquet(path)
+
+
 def _empty_demand(spark: SparkSession, lags: bool = False) -> DataFrame:
     schema = ("window_start timestamp, window_end timestamp, zone_lon double, zone_lat double, trip_count bigint, "
               "hour int, dayofweek int, is_weekend int, is_rush_hour int, is_late_night int")

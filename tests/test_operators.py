@@ -311,3 +311,33 @@ def test_event_messages_keys_and_values(spark):
     first = json.loads(msgs[0]["value"])
     assert first == {"pickup_datetime": "2009-01-27 00:02:20", "start_lon": -73.865449, "start_lat": 40.834363}
     assert [m["seq"] for m in msgs] == [1, 2]
+
+
+def test_fill_domain_zero_fills_and_drops_outside(spark):
+    from cabcast.operators.reports import fill_domain
+
+    counts = spark.createDataFrame([(1, 5), (3, 2), (30, 9), (None, 4)], "hour int, trip_count long")
+    got = sorted(tuple(r) for r in fill_domain(counts, "hour", range(5)).collect())
+    assert got == [(0, 0), (1, 5), (2, 0), (3, 2), (4, 0)]
+
+
+def test_duplicate_stats_sample(spark):
+    df = spark.range(4000).select((F.col("id") % 1000).alias("k"))
+    full = profiling.duplicate_stats(df).first()
+    assert (full["total_rows"], full["distinct_rows"], full["duplicate_rows"], full["duplicate_pct"]) == (4000, 1000, 3000, 75.0)
+    part = profiling.duplicate_stats(df, fraction=0.5).first()
+    assert part["total_rows"] < 4000 and part["distinct_rows"] <= part["total_rows"]
+
+
+def test_write_predictions_appends(spark, tmp_path):
+    from cabcast.streaming.forecaster import PREDICTION_COLS, write_predictions
+
+    t = dt.datetime(2009, 1, 27, 1, 0)
+    row = (t, t + dt.timedelta(minutes=15), -73.99, 40.75, 3.0, 1.0, 2.0, 2.5, -0.5, 0.5)
+    df = spark.createDataFrame([row], "window_start timestamp, window_end timestamp, zone_lon double, zone_lat double, "
+                               "trip_count double, lag_1 double, lag_2 double, prediction double, error double, abs_error double")
+    out = str(tmp_path / "preds")
+    write_predictions(df, out)
+    write_predictions(df, out)
+    back = spark.read.parquet(out)
+    assert back.count() == 2 and back.columns == PREDICTION_COLS
