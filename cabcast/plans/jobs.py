@@ -466,6 +466,10 @@ def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fc = _replay_stream(spark, data_dir, False)
     progress = fc.read(spark, "progress")
+    if progress is None:
+        return spark.createDataFrame(
+            [], "epoch_id int, events long, late_events long, max_pickup_datetime timestamp"
+        )
     return progress.select(
         F.col("epoch").alias("epoch_id"), "events", "late_events",
         F.timestamp_seconds("max_pickup_s").alias("max_pickup_datetime"),

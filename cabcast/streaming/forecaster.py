@@ -117,6 +117,14 @@ class ZoneForecastStream:
         decoded = decode_messages(batch, keep=ORDER_COLS).persist()
         try:
             prior = self._prior(spark, epoch)
+            if decoded.isEmpty():
+                # Nothing decodable: the running maximum carries over and no
+                # window can close, so only the progress row is written.
+                self._write(
+                    spark.createDataFrame([(prior, 0, 0)], "max_pickup_s long, events long, late_events long"),
+                    "progress", epoch,
+                )
+                return
             marked = mark_late(decoded, self.lateness, self.window_minutes, prior)
             # Batch statistics are observed while the counts are written: no extra pass.
             observed = Observation(f"batch_{epoch}")
@@ -147,13 +155,17 @@ class ZoneForecastStream:
         finally:
             decoded.unpersist()
 
-    def _totals(self, spark: SparkSession, epoch: int, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    def _totals(self, spark: SparkSession, epoch: int, lo: int | None = None,
+                hi: int | None = None) -> DataFrame | None:
         """Counts summed over batches up to ``epoch`` for windows starting in ``[lo, hi]``.
 
         The window range is applied before the aggregation, so Parquet
         statistics skip the files of windows long closed.
         """
-        counts = spark.read.parquet(self.path("counts")).filter(F.col("epoch") <= epoch)
+        counts = self.read(spark, "counts")
+        if counts is None:
+            return None
+        counts = counts.filter(F.col("epoch") <= epoch)
         if lo is not None:
             counts = counts.filter(F.col("wsec") >= F.lit(lo))
         if hi is not None:
@@ -165,6 +177,8 @@ class ZoneForecastStream:
         touched = spark.read.parquet(self.path("counts", epoch)).select("cell_x", "cell_y", "wsec")
         lo = first_s // self.width * self.width
         totals = self._totals(spark, epoch, lo, last_s)
+        if totals is None:
+            return
         updates = totals.join(touched, ["cell_x", "cell_y", "wsec"], "left_semi")
         out = decorate_demand(updates, self.grid, self.window_minutes).withColumn("epoch_id", F.lit(epoch))
         self._write(out, "updates", epoch)
@@ -177,6 +191,8 @@ class ZoneForecastStream:
             None if lo is None else lo - reach - self.width + 1,
             None if hi is None else hi - self.width,
         )
+        if totals is None:
+            return
         lagged = lean_lags(totals, self.steps, self.window_minutes)
         end = F.col("wsec") + F.lit(self.width)
         closing = lagged
@@ -258,22 +274,34 @@ class ZoneForecastStream:
         return df.select(*DEMAND_COLS, *lags).dropna(subset=lags)
 
     def status(self, spark: SparkSession) -> DataFrame:
+        """Every final zone-window with its lags and warm-up status."""
         df = self.read(spark, "status")
-        return df.select(*STATUS_COLS) if df is not None else None
+        return df.select(*STATUS_COLS) if df is not None else spark.createDataFrame([], STATUS_SCHEMA)
 
     def predictions(self, spark: SparkSession) -> DataFrame:
+        """Scored final rows, one per zone and window."""
         df = self.read(spark, "predictions")
-        return df.select(*PREDICTION_COLS) if df is not None else None
+        return df.select(*PREDICTION_COLS) if df is not None else spark.createDataFrame([], PREDICTION_SCHEMA)
 
     def updates(self, spark: SparkSession) -> DataFrame:
         """Provisional rows: a zone-window's running total after each batch that changed it."""
         df = self.read(spark, "updates")
-        return df.drop("epoch") if df is not None else None
+        if df is None:
+            return _empty_demand(spark).withColumn("epoch_id", F.lit(None).cast("int"))
+        return df.drop("epoch")
 
     def metrics(self, spark: SparkSession) -> DataFrame:
         """One row per batch that closed windows: rows scored, MAE and skip counts."""
         df = self.read(spark, "metrics")
-        return df.drop("epoch").orderBy("epoch_id") if df is not None else None
+        return df.drop("epoch").orderBy("epoch_id") if df is not None else spark.createDataFrame([], METRICS_SCHEMA)
+
+
+STATUS_SCHEMA = ("window_start timestamp, zone_lon double, zone_lat double, trip_count bigint, "
+                 "lag_1 double, lag_2 double, status string")
+PREDICTION_SCHEMA = ("window_start timestamp, window_end timestamp, zone_lon double, zone_lat double, "
+                     "trip_count double, lag_1 double, lag_2 double, prediction double, error double, abs_error double")
+METRICS_SCHEMA = ("epoch_id long, rows_scored long, mae double, skipped_before_start long, "
+                  "skipped_missing_lag long")
 
 
 def write_predictions(scored: DataFrame, path: str) -> None:

@@ -198,3 +198,25 @@ def test_backfill_equals_stream_for_in_order_trips(spark, tmp_path):
     assert got == expected and len(got) > 0
     keys = [(r[0], r[1], r[2]) for r in got]
     assert len(keys) == len(set(keys))
+
+
+def test_batch_without_decodable_events(spark, tmp_path):
+    """A micro-batch holding only broken payloads (made up here) changes nothing."""
+    folder = str(tmp_path / "in")
+    batches = scenario_batches()
+    offset = write_batches(folder, batches[:2])
+    junk = pa.Table.from_pylist(
+        [{"key": None, "value": b"not json", "topic": "trips", "partition": 0, "offset": offset,
+          "timestamp": PUBLISHED + dt.timedelta(seconds=offset), "timestampType": 0}],
+        schema=pa.schema([
+            ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+            ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
+        ]),
+    )
+    path = os.path.join(folder, "batch-00002a.parquet")
+    pq.write_table(junk, path)
+    os.utime(path, (PUBLISHED.timestamp() + 1.5, PUBLISHED.timestamp() + 1.5))
+    write_batches(folder, batches[2:], start_offset=offset + 1)
+    fc = run(spark, folder, str(tmp_path / "state"))
+    fc.finish(spark)
+    assert lag_rows(spark, fc) == [("00:30", 1, 2.0, 1.0), ("00:45", 3, 1.0, 2.0), ("01:00", 1, 3.0, 1.0)]
