@@ -27,6 +27,8 @@ from cabcast.session import new_work_path
 BLOCK = 512
 #: Splitting stops after so many levels; what is left is compared in blocks.
 LEVELS = 4
+#: How alike a large bucket is follows from about so many of its members.
+SAMPLE = 256
 #: Large buckets with at least this mean similarity are compared, not split.
 ALIKE = 0.4
 
@@ -193,7 +195,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     for depth in range(1, LEVELS + 1):
         large = level.where(F.col("n") > BLOCK)
         # The buckets of a set are a random sample of its shingles: how often members share one tells how alike they are.
-        sample = large.select("k", "a", "bucket", "n").join(classes.select("k", "a", "buckets"), ["k", "a"])
+        # So many members of a bucket tell enough; the decision changes how pairs are found, not which.
+        some = large.where(F.pmod(F.xxhash64("k"), F.col("n")) < SAMPLE).withColumn("n", F.least("n", F.lit(SAMPLE)))
+        sample = some.select("k", "a", "bucket", "n").join(classes.select("k", "a", "buckets"), ["k", "a"])
         shares = sample.select("bucket", "n", F.size("buckets").alias("s"), F.explode("buckets").alias("other")).groupBy("bucket", "n", "other").agg(F.count("*").cast("double").alias("c"))
         mixed = shares.groupBy("bucket", "n").agg((F.sum(F.col("c") * F.col("c")) / F.sum("c") / F.first("n")).alias("alike")).where(F.col("alike") < ALIKE)
         mixed = stored(mixed.select("bucket"), f"mixed{depth}")
