@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabcast.functions.time import format_ts, parse_ts
+from cabcast.functions.time import format_ts
 from cabcast.functions.util import col
 
 EVENT_PAYLOAD_SCHEMA = T.StructType(
@@ -17,8 +17,20 @@ EVENT_PAYLOAD_SCHEMA = T.StructType(
     ]
 )
 
-# Strict JSON: bare NaN or Infinity tokens are not numbers.
-_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# Strict JSON: bare NaN or Infinity tokens are not numbers, and quotes are double.
+_JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
+
+def strict_object(text, schema: T.DataType) -> Column:
+    """Text that is exactly one JSON object, parsed; null for anything else.
+
+    The reader ignores what follows an object.  As the only element of a
+    list, an object with text or another object after it does not parse.
+    """
+    text = col(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), _JSON_OPTIONS)
+    one = F.transform(F.array(parsed), lambda x: F.when(F.size(x) == 1, x[0]))[0]
+    return F.when(text.rlike(r"(?s)\A\s*\{.*\}\s*\z"), one)
 
 
 def message_key(lon, lat) -> Column:
@@ -48,10 +60,10 @@ def encode_event(ts, lon, lat) -> Column:
 def decode_event(value) -> Column:
     """Bytes or text of a JSON object to a struct of the three event fields.
 
-    A payload that is not an object, a field of the wrong JSON type, or a
+    A payload that is not UTF-8 text of one JSON object, a field of the wrong JSON type, or a
     quoted coordinate leaves the corresponding field null.
     """
-    return F.from_json(col(value).cast("string"), EVENT_PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return strict_object(F.try_validate_utf8(col(value).cast("string")), EVENT_PAYLOAD_SCHEMA)
 
 
 def finite(c) -> Column:
@@ -59,17 +71,3 @@ def finite(c) -> Column:
     c = col(c)
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
-
-def decoded_columns(value) -> list[Column]:
-    """Decode a payload into ``pickup_datetime``, ``start_lon``, ``start_lat``.
-
-    Quoted ``"NaN"`` or ``"Infinity"`` strings are accepted by the JSON
-    reader for double fields, but they are not JSON numbers, so any
-    non-finite coordinate is turned into null.
-    """
-    s = decode_event(value)
-    return [
-        parse_ts(s["pickup_datetime"]).alias("pickup_datetime"),
-        finite(s["start_lon"]).alias("start_lon"),
-        finite(s["start_lat"]).alias("start_lat"),
-    ]

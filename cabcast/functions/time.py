@@ -24,7 +24,7 @@ WINDOW_MINUTES = 15
 
 
 # The exact text layout of TIME_FORMAT, as a regular expression.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_ts(c) -> Column:

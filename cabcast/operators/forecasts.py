@@ -22,11 +22,9 @@ def latest_forecasts(log: DataFrame, digits: int = CORNER_DIGITS) -> DataFrame:
     prediction; ``versions`` counts every log row of the key.  Exact copies
     cannot change the choice.
 
-    The log is partitioned once by window start.  Two hash aggregations then
-    run without further shuffles (first the best prediction per key and
-    count, then the row with the largest count per key), and the per-window
-    reports built on the result reuse the same partitioning.  A window holds
-    at most one row per zone and version, so no partition grows with skew.
+    Repeated and replayed rows are merged before anything is shuffled: first
+    the best prediction per key and count, then the row with the largest
+    count per key.
     """
     keyed = log.select(
         "window_start", "window_end",
@@ -34,7 +32,7 @@ def latest_forecasts(log: DataFrame, digits: int = CORNER_DIGITS) -> DataFrame:
         (F.round("zone_lon", digits) + F.lit(0.0)).alias("zone_lon"),
         (F.round("zone_lat", digits) + F.lit(0.0)).alias("zone_lat"),
         "trip_count", "prediction",
-    ).repartition("window_start")
+    )
     per_count = keyed.groupBy("window_start", "zone_lon", "zone_lat", "trip_count").agg(
         F.max("prediction").alias("prediction"),
         F.max("window_end").alias("window_end"),

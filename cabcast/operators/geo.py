@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.functions.geo import EXPLORATION_BOX, in_box, pixel_intensity, pixel_rgba, pixel_xy, resolve_box
+from cabcast.functions.geo import EXPLORATION_BOX, grid_cell, in_box, pixel_intensity, pixel_rgba, pixel_xy, resolve_box, zone_corner
 from cabcast.functions.util import is_number
 from cabcast.operators.cleaning import POINT_COLUMNS
 
@@ -74,6 +74,22 @@ def raster_pixel_colors(pixels: DataFrame) -> DataFrame:
     return with_i.select("x", "y", "trip_count", "intensity", *[c.alias(k) for k, c in rgba.items()])
 
 
+def pair_density(trips: DataFrame, box=EXPLORATION_BOX) -> DataFrame:
+    """Trips per hour of day, pickup zone and dropoff zone; both points inside the box, edges included.
+
+    Repeated rows count each time.  Trips within one zone count too.
+    """
+    points = ("start_lon", "start_lat", "end_lon", "end_lat")
+    inside = in_box("start_lon", "start_lat", box) & in_box("end_lon", "end_lat", box)
+    for c in points:
+        inside = inside & is_number(c)
+    cells = trips.filter(inside & F.col("pickup_datetime").isNotNull()).groupBy(
+        F.hour("pickup_datetime").alias("hour"), *[grid_cell(c).alias(c) for c in points]
+    ).agg(F.count(F.lit(1)).alias("trip_count"))
+    names = zip(points, ("from_lon", "from_lat", "to_lon", "to_lat"), strict=True)
+    return cells.select("hour", *[zone_corner(c).alias(name) for c, name in names], "trip_count")
+
+
 # DuckDB SQL over ``trip_records``.
 def _pickups_sql() -> str:
     from cabcast.sources.trips import WITH_TRIPS, sql_not_nan

@@ -375,8 +375,10 @@ def _replay_stream(spark: SparkSession, data_dir: str, with_model: bool):
 
     ensure_utc(spark)
     model = training.saved_model(spark, data_dir) if with_model else None
-    forecaster = ZoneForecastStream(new_work_path(spark, "zone_forecast_stream"), model)
-    forecaster.run_available(message_stream(spark, tables.table_path(data_dir, tables.TRIP_MESSAGES)))
+    landed = tables.table_path(data_dir, tables.TRIP_MESSAGES)
+    partitions = spark.read.parquet(landed).select("topic", "partition").distinct().count()
+    forecaster = ZoneForecastStream(new_work_path(spark, "zone_forecast_stream"), model, partitions=partitions)
+    forecaster.run_available(message_stream(spark, landed))
     forecaster.finish(spark)
     return forecaster
 
@@ -413,6 +415,17 @@ def micro_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- replay, report and export ------------------------------------------------
 
+def live_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last forecast of each zone and window made while it was still filling."""
+    return _replay_stream(spark, data_dir, True).live(spark)
+
+
+def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per hour of day between pickup and dropoff zones, for a flow map."""
+    ensure_utc(spark)
+    return geo.pair_density(_trips(spark, data_dir))
+
+
 def prepare_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the replay week's clean events in time order and return the table."""
     from cabcast.plans import replay

@@ -10,12 +10,12 @@ from __future__ import annotations
 import json
 import logging
 import math
-import os
 import time
 import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabcast.functions.codec import finite, strict_object
 from cabcast.operators.demand import FEATURE_COLS, LABEL_COL
 from cabcast.operators.forecasts import regression_metrics
 
@@ -108,10 +109,8 @@ def assemble_features(df: DataFrame, feature_cols=FEATURE_COLS, output: str = "f
 # ---- tuned parameters -----------------------------------------------------------
 
 def _parsed(tuned: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("params"), PARAMS_MAP, {"mode": "PERMISSIVE"})
-    usable_map = F.when(
-        F.col("params").rlike(r"^\s*\{") & F.forall(F.map_values(parsed), lambda v: v.isNotNull()), parsed
-    )
+    parsed = strict_object("params", PARAMS_MAP)
+    usable_map = F.when(F.forall(F.map_values(parsed), lambda v: finite(v).isNotNull()), parsed)
     return tuned.select(
         "family", "params", "saved_at", usable_map.alias("m"),
         F.col("family").isin(*FAMILIES).alias("known"),
@@ -170,20 +169,16 @@ class FitResult:
     seconds: float
 
 
-# Tree learners run a few jobs per tree level; very small partitions only
-# add scheduling cost, so training input is packed to about this many rows
-# per partition (never more partitions than it already has).
-ROWS_PER_FIT_PARTITION = 250_000
+# Training rows per partition.  Learners draw samples by partition, so how rows are dealt must not vary.
+ROWS_PER_PARTITION = 250_000
 
 
-def packed(train: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
-    """Coalesce (no shuffle) to about ``rows_per_partition`` rows per partition."""
+def arranged(train: DataFrame) -> DataFrame:
+    """Deal and sort rows by their values alone, so that equal rows give equal models on any cluster."""
     rows = train.count()
     if rows == 0:
         raise EmptyTrainingSetError("no rows to fit: the training period holds no feature rows")
-    target = max(1, math.ceil(rows / rows_per_partition))
-    current = train.rdd.getNumPartitions()
-    return train.coalesce(target) if target < current else train
+    return train.repartition(math.ceil(rows / ROWS_PER_PARTITION), *train.columns).sortWithinPartitions(*train.columns)
 
 
 def fit_family(train: DataFrame, family: str, params: dict[str, float] | None = None,
@@ -191,7 +186,8 @@ def fit_family(train: DataFrame, family: str, params: dict[str, float] | None =
     """Fit one family and time the fit (wall clock)."""
     params = DEFAULT_PARAMS[family] if params is None else params
     estimator = build_estimator(family, params, feature_cols, label_col)
-    data = persisted(packed(train))
+    source = persisted(train)
+    data = persisted(arranged(source))
     try:
         data.count()
         started = time.perf_counter()
@@ -199,6 +195,7 @@ def fit_family(train: DataFrame, family: str, params: dict[str, float] | None =
         seconds = time.perf_counter() - started
     finally:
         data.unpersist()
+        source.unpersist()
     return FitResult(family, dict(params), model, seconds)
 
 
@@ -291,50 +288,22 @@ def save_model(model: PipelineModel, path: str, metadata: dict, overwrite: bool
 def load_model(path: str) -> tuple[PipelineModel, dict]:
     """Load a saved pipeline and its metadata; a missing model is an error."""
     spark = SparkSession.getActiveSession()
-    try:
-        text = spark.read.text(f"{path}/metadata").first()
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved model at {path}") from exc
+    text = _first_text(spark, f"{path}/metadata", "value")
     if text is None:
         raise FileNotFoundError(f"no saved model at {path}")
-    return PipelineModel.load(f"{path}/model"), json.loads(text["value"])
+    return PipelineModel.load(f"{path}/model"), json.loads(text)
 
 
-def model_exists(path: str) -> bool:
-    """True when a model with metadata was saved completely at ``path``."""
-    if "://" not in path:
-        return os.path.isdir(f"{path}/model") and os.path.exists(f"{path}/metadata/_SUCCESS")
-    spark = SparkSession.getActiveSession()
+def _first_text(spark: SparkSession, path: str, wanted: str) -> str | None:
+    """From the newest text file at ``path`` the wanted column, or None where nothing is.  Other read errors are not hidden."""
     try:
-        return spark.read.text(f"{path}/metadata").first() is not None
-    except Exception:
-        return False
-
-
-def cached_fitter(path_for):
-    """A fitter that saves each fit under ``path_for(family, params)`` and reuses it.
-
-    Each save goes to a fresh attempt folder under that path, so a save never
-    replaces anything; any completed attempt is reused.
-
-    Fitting is the expensive, eager step; jobs that need the same family
-    fitted on the same rows (comparison, diagnostics, refits) share one
-    fit.  The recorded fit time travels with the saved model.
-    """
-
-    def fit(train: DataFrame, family: str, params: dict[str, float] | None = None) -> FitResult:
-        params = dict(DEFAULT_PARAMS[family] if params is None else params)
-        base = path_for(family, params)
-        found = find_saved(base)
-        if found is not None:
-            model, meta = load_model(found)
-            return FitResult(family, params, model, float(meta.get("training_time_seconds", 0.0)))
-        result = fit_family(train, family, params)
-        save_model(result.model, new_attempt(base), {"family": family, "params": params,
-                                                     "training_time_seconds": result.seconds})
-        return result
-
-    return fit
+        rows = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("at"))
+        row = rows.orderBy(F.desc("at"), "file").first()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return None if row is None else row[wanted]
 
 
 def new_attempt(base: str) -> str:
@@ -343,18 +312,6 @@ def new_attempt(base: str) -> str:
 
 
 def find_saved(base: str) -> str | None:
-    """A completely saved model in one of the attempt folders under ``base``, if any."""
-    if "://" not in base:
-        if not os.path.isdir(base):
-            return None
-        for name in sorted(os.listdir(base)):
-            candidate = os.path.join(base, name)
-            if model_exists(candidate):
-                return candidate
-        return None
-    spark = SparkSession.getActiveSession()
-    try:
-        row = spark.read.text(f"{base.rstrip('/')}/*/metadata").select(F.input_file_name().alias("f")).first()
-    except Exception:
-        return None
-    return None if row is None else row["f"].rsplit("/metadata/", 1)[0]
+    """The latest completely saved model in one of the attempt folders under ``base``, if any."""
+    found = _first_text(SparkSession.getActiveSession(), f"{base.rstrip('/')}/*/metadata", "file")
+    return None if found is None else found.rsplit("/metadata/", 1)[0]

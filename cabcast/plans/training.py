@@ -14,6 +14,7 @@ import os
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,21 +74,11 @@ def resolved_params(spark: SparkSession, data_dir: str) -> dict[str, dict[str, f
 
 # ---- single-family fits ---------------------------------------------------------
 
-def dataset_fitter(spark: SparkSession, data_dir: str, stage: str):
-    """Fits keyed by the data folder's tables, the stage (train or refit), family and parameters."""
-    base = _dataset_fingerprint(data_dir)
-
-    def path_for(family, params):
-        return stable_work_path(spark, "fits", *base, stage, family, json.dumps(params, sort_keys=True))
-
-    return models.cached_fitter(path_for)
-
-
 def fit_on_train(spark: SparkSession, data_dir: str, family: str, split_df: DataFrame | None = None):
     """``family`` fitted on the training weeks with its resolved parameters."""
     split_df = split_df if split_df is not None else split_rows(spark, data_dir)
     params = resolved_params(spark, data_dir)[family]
-    return dataset_fitter(spark, data_dir, "train")(split_df.filter(F.col("split") == "train"), family, params)
+    return models.fit_family(split_df.filter(F.col("split") == "train"), family, params)
 
 
 def fit_and_predict_validation(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
@@ -102,7 +93,7 @@ def fit_and_predict_validation(spark: SparkSession, data_dir: str, family: str)
 def compare_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     split_df = split_rows(spark, data_dir)
     comparison, _ = models.compare_models(
-        spark, split_df, resolved_params(spark, data_dir), fitter=dataset_fitter(spark, data_dir, "train")
+        spark, split_df, resolved_params(spark, data_dir)
     )
     return comparison
 
@@ -112,21 +103,26 @@ def refit_best_model(spark: SparkSession, data_dir: str, family: str | None = No
     split_df = split_rows(spark, data_dir)
     params = resolved_params(spark, data_dir)
     if family is None:
-        comparison, _ = models.compare_models(spark, split_df, params, fitter=dataset_fitter(spark, data_dir, "train"))
+        comparison, _ = models.compare_models(spark, split_df, params)
         family = models.selected_family(comparison)
-    fit, test_pred = models.refit_best(split_df, family, params[family], fitter=dataset_fitter(spark, data_dir, "refit"))
+    fit, test_pred = models.refit_best(split_df, family, params[family])
     return test_pred
 
 
-def _dataset_fingerprint(data_dir: str) -> list[str]:
-    parts = [os.path.abspath(data_dir)]
+def _dataset_fingerprint(spark: SparkSession, data_dir: str) -> list[str]:
+    """The folder, and the name, size and time of each file of the tables that models are trained on."""
+    parts = [data_dir]
     for name in (tables.TRIP_RECORDS, tables.TUNED_PARAMS):
-        p = tables.table_path(data_dir, name)
         try:
-            st = os.stat(p)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
+            files = spark.read.parquet(tables.table_path(data_dir, name)).select(
+                "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time"
+            ).distinct()
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             parts.append(f"{name}:absent")
+            continue
+        parts.append(f"{name}:{files.agg(F.sum(F.xxhash64(*files.columns).cast('decimal(38,0)'))).first()[0]}")
     return parts
 
 
@@ -139,13 +135,13 @@ def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | No
     """
     ensure_utc(spark)
     if model_path is None:
-        model_path = models.new_attempt(stable_work_path(spark, "models", *_dataset_fingerprint(data_dir)))
+        model_path = models.new_attempt(stable_work_path(spark, "models", *_dataset_fingerprint(spark, data_dir)))
     table = build_training_table(spark, tables.trips(spark, data_dir), f"{model_path}/training_table")
     table = models.persisted(table)
     params = resolved_params(spark, data_dir)
-    comparison, _ = models.compare_models(spark, table, params, fitter=dataset_fitter(spark, data_dir, "train"))
+    comparison, _ = models.compare_models(spark, table, params)
     best = models.selected_family(comparison)
-    fit, test_pred = models.refit_best(table, best, params[best], fitter=dataset_fitter(spark, data_dir, "refit"))
+    fit, test_pred = models.refit_best(table, best, params[best])
     test = regression_metrics(test_pred, LABEL_COL, "prediction").first()
     metadata = {
         "best_model_name": best,
@@ -172,7 +168,7 @@ def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | No
 
 def saved_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True):
     """The model trained on a data folder's tables: loaded, or trained once and saved."""
-    base = stable_work_path(spark, "models", *_dataset_fingerprint(data_dir))
+    base = stable_work_path(spark, "models", *_dataset_fingerprint(spark, data_dir))
     found = models.find_saved(base)
     if found is None:
         if not train_if_missing:

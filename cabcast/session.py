@@ -48,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         return _plain(configured)
     current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cabcast-"))
         current = sc.getCheckpointDir()
     return _plain(current)

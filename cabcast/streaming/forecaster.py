@@ -1,41 +1,42 @@
 """Structured Streaming zone-demand forecaster.
 
-Landed trip records (Kafka or files) are decoded, late events are
-dropped by the exact per-record rule (``streaming.lateness``), and each
-micro-batch is handled in ``foreachBatch``:
-
-1. the batch's counts per zone and window go to ``counts/epoch=E``;
-2. the running maximum pickup time goes to ``progress/epoch=E``;
-3. the running totals of the zones and windows the batch touched go to
-   ``updates/epoch=E`` (provisional rows, one version per batch);
-4. windows that closed in this batch (their end is now at least the
-   lateness bound behind the running maximum) are final: their totals,
-   exact lags from earlier final windows, warm-up status and, with a
-   model, scores go to ``final_counts``, ``status``, ``predictions`` and
-   ``metrics`` under ``epoch=E``.
-
-Every write overwrites the folder of its own epoch, so a retried batch
-replaces its output instead of appending it twice, and all state lives in
-these tables and the query checkpoint, so a stopped stream resumes with
-its counts and lags intact.  ``finish`` closes the remaining windows of a
-bounded replay.
+Landed trip records (Kafka or files) are decoded and counted per zone and
+window.  An event is late, by the rule of ``streaming.lateness``, when an
+event published before it was picked up two hours or more after its window
+ended.  Topic partitions arrive interleaved, so that judgement is final only
+once every partition has passed the publish position in question; until then
+an event keeps its position in the state.  Results therefore depend on
+neither batch sizes nor trigger timing.
+
+Each micro-batch reads the snapshot that the one before it wrote and writes
+its own: counts of open windows (``open``), the earliest publish position per
+time slot (``slots``), the last position of each partition (``heads``) and
+``progress``.  Snapshots cover open windows only, so their size does not grow
+with the stream.  The batch also writes, under ``epoch=E``: ``updates``
+(running totals it changed), ``live`` (forecasts from running counts), and for
+windows that closed ``final_counts``, ``status``, ``predictions`` and
+``metrics``.
+
+All of an epoch's tables are replaced together, so a retried batch, or one
+that follows ``finish``, leaves one row per zone and window.  ``finish``
+closes the remaining windows of a bounded replay.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.functions.geo import GRID_SIZE
-from cabcast.functions.time import WINDOW_MINUTES
-from cabcast.operators.demand import DEMAND_COLS, decorate_demand, lean_lags, zone_window_counts
+from cabcast.functions.geo import GRID_SIZE, grid_cell
+from cabcast.functions.time import WINDOW_MINUTES, window_seconds
+from cabcast.operators.demand import DEMAND_COLS, decorate_demand, lean_lags
 from cabcast.operators.forecasts import residuals
 from cabcast.sources.messages import decode_messages
-from cabcast.streaming.lateness import LATENESS_SECONDS, ORDER_COLS, mark_late
+from cabcast.streaming.lateness import LATENESS_SECONDS, ORDER_COLS, first_positions, slot_seconds
 
 log = logging.getLogger(__name__)
 
@@ -65,11 +66,16 @@ def score_ready(status_rows: DataFrame, model) -> DataFrame:
 
 
 class ZoneForecastStream:
-    """Stateful forecaster driven by ``foreachBatch``; all state lives under ``root``."""
+    """Stateful forecaster driven by ``foreachBatch``; all state lives under ``root``.
+
+    ``partitions`` is how many topic partitions the stream has.  Nothing is
+    final before each of them has delivered a record, since an unseen one may
+    still bring events that were published earlier.
+    """
 
     def __init__(self, root: str, model=None, lateness_seconds: int = LATENESS_SECONDS,
                  window_minutes: int = WINDOW_MINUTES, grid: float = GRID_SIZE,
-                 predict_from=PREDICT_FROM, steps=(1, 2)):
+                 predict_from=PREDICT_FROM, steps=(1, 2), partitions: int = 1):
         self.root = root.rstrip("/")
         self.model = model
         self.lateness = int(lateness_seconds)
@@ -78,6 +84,7 @@ class ZoneForecastStream:
         self.grid = grid
         self.predict_from = predict_from
         self.steps = tuple(steps)
+        self.partitions = partitions
 
     # ---- storage ------------------------------------------------------------
     def path(self, table: str, epoch: int | None = None) -> str:
@@ -85,152 +92,107 @@ class ZoneForecastStream:
         return base if epoch is None else f"{base}/epoch={epoch}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame | None:
-        base = self.path(table)
-        if "://" not in base and not (os.path.isdir(base) and any(n.startswith("epoch=") for n in os.listdir(base))):
-            return None
+        """All epochs of a table, or None before the first batch.  Other read errors are not hidden."""
         try:
-            return spark.read.parquet(base)
-        except Exception:
+            return spark.read.parquet(self.path(table))
+        except AnalysisException as missing:
+            if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
-    def _write(self, df: DataFrame, table: str, epoch: int) -> None:
+    def _write(self, df: DataFrame, table: str, epoch: int) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(table, epoch))
+        return df.sparkSession.read.parquet(self.path(table, epoch))
 
-    def _prior(self, spark: SparkSession, epoch: int):
-        """Largest pickup time over batches before ``epoch`` (None when none)."""
-        progress = self.read(spark, "progress")
-        if progress is None:
-            return None
-        row = progress.filter(F.col("epoch") < epoch).agg(F.max("max_pickup_s").alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
-
-    def _last_epoch(self, spark: SparkSession) -> int:
-        progress = self.read(spark, "progress")
-        if progress is None:
-            return -1
-        row = progress.agg(F.max("epoch").alias("e")).first()
-        return -1 if row["e"] is None else int(row["e"])
+    def _snapshot(self, spark: SparkSession, epoch: int, table: str, schema: str) -> DataFrame:
+        """What the batch before ``epoch`` left; nothing before the first."""
+        return spark.createDataFrame([], schema) if epoch == 0 else spark.read.schema(schema).parquet(self.path(table, epoch - 1))
 
     # ---- the micro-batch --------------------------------------------------------
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        decoded = decode_messages(batch, keep=ORDER_COLS).persist()
+        spark, keys = batch.sparkSession, ["cell_x", "cell_y", "wsec"]
+        position = F.struct(F.unix_micros("timestamp").alias("at"), F.col("partition").cast("int").alias("partition"),
+                            F.col("offset").cast("long").alias("offset"), F.col("topic").alias("topic"))
+        before = self._snapshot(spark, epoch, "progress", PROGRESS_SCHEMA).first()
+        closed = None if before is None else before["closed_s"]
+
+        # Every record moves its partition on, decodable or not.
+        heads = batch.select("topic", "partition", position.alias("pos")).unionByName(self._snapshot(spark, epoch, "heads", HEADS_SCHEMA))
+        heads = self._write(heads.groupBy("topic", "partition").agg(F.max("pos").alias("pos")), "heads", epoch)
+        seen = heads.agg(F.min("pos").alias("pos"), F.count(F.lit(1)).alias("n")).first()
+        passed = seen["pos"] if seen["n"] >= self.partitions else None
+        settled = F.lit(None).cast(POSITION) if passed is None else F.struct(*[F.lit(v).alias(n) for n, v in passed.asDict().items()]).cast(POSITION)
+
+        events = decode_messages(batch, keep=ORDER_COLS).select(
+            grid_cell("start_lon", self.grid).alias("cell_x"), grid_cell("start_lat", self.grid).alias("cell_y"),
+            window_seconds("pickup_datetime", self.window_minutes).alias("wsec"),
+            F.unix_timestamp("pickup_datetime").alias("secs"), position.alias("pos"),
+        ).persist()
         try:
-            prior = self._prior(spark, epoch)
-            if decoded.isEmpty():
-                # Nothing decodable: the running maximum carries over and no
-                # window can close, so only the progress row is written.
-                self._write(
-                    spark.createDataFrame([(prior, 0, 0)], "max_pickup_s long, events long, late_events long"),
-                    "progress", epoch,
-                )
-                return
-            marked = mark_late(decoded, self.lateness, self.window_minutes, prior)
-            # Batch statistics are observed while the counts are written: no extra pass.
-            observed = Observation(f"batch_{epoch}")
-            kept_secs = F.when(~F.col("late"), F.unix_timestamp("pickup_datetime"))
-            marked = marked.observe(
-                observed,
-                F.max(F.unix_timestamp("pickup_datetime")).alias("m"), F.count(F.lit(1)).alias("n"),
-                F.count_if("late").alias("late"),
-                F.min(kept_secs).alias("kept_lo"), F.max(kept_secs).alias("kept_hi"),
-            )
-            kept = marked.filter(~F.col("late"))
-            counts = zone_window_counts(kept, self.grid, self.window_minutes)
-            self._write(counts, "counts", epoch)
-
-            stats = observed.get
-            current = max([t for t in (prior, stats["m"]) if t is not None], default=None)
-            progress = spark.createDataFrame(
-                [(current, int(stats["n"]), int(stats["late"]))],
-                "max_pickup_s long, events long, late_events long",
-            )
-            self._write(progress, "progress", epoch)
-            if stats["kept_lo"] is not None:
-                self._write_updates(spark, epoch, int(stats["kept_lo"]), int(stats["kept_hi"]))
-            lo = None if prior is None else prior - self.lateness
-            hi = None if current is None else current - self.lateness
-            if hi is not None:
-                self._finalize(spark, epoch, lo, hi)
+            stats = events.agg(F.count(F.lit(1)).alias("n"), F.max("secs").alias("m")).first()
+            slots = events.select(slot_seconds(F.col("secs"), self.lateness, self.width).cast("long").alias("t"), F.col("pos").alias("p"))
+            slots = slots.unionByName(self._snapshot(spark, epoch, "slots", SLOTS_SCHEMA)).groupBy("t").agg(F.min("p").alias("p"))
+            if closed is not None:
+                slots = slots.filter(F.col("t") >= closed)
+            slots = self._write(slots, "slots", epoch)
+            # Whatever comes next was published after `settled`: windows that a pickup before it closed stay closed.
+            until = slots.filter(F.col("p") <= settled).agg(F.max("t").alias("t")).first()["t"]
+
+            counted = events.select(*keys, "pos", F.lit(1).cast("long").alias("trip_count"))
+            counted = counted.unionByName(self._snapshot(spark, epoch, "open", OPEN_SCHEMA))
+            counted = counted.withColumn("t", F.col("wsec") + F.lit(self.width + self.lateness))
+            judged = counted.join(first_positions(slots, counted.select("t")), "t", "left")
+            late = F.coalesce(F.col("pos") > F.col("first_pos"), F.lit(False))
+            pending = F.when(settled.isNull() | (F.col("pos") > settled), F.col("pos"))
+            judged = judged.groupBy(*keys, "t", late.alias("late"), pending.alias("pos")).agg(F.sum("trip_count").alias("trip_count")).persist()
+            late_events = judged.filter("late").agg(F.sum("trip_count")).first()[0] or 0
+            kept = judged.filter("NOT late")
+            if closed is not None:  # windows closed before are needed only as lags of those that close now
+                kept = kept.filter(F.col("t") > F.lit(closed - self.width * max(self.steps)))
+            kept = self._write(kept.select(*keys, "pos", "trip_count"), "open", epoch)
+            judged.unpersist()
+
+            lagged = lean_lags(kept.groupBy(*keys).agg(F.sum("trip_count").alias("trip_count")), self.steps, self.window_minutes)
+            end = F.col("wsec") + F.lit(self.width + self.lateness)
+            still = F.lit(True) if closed is None else end > F.lit(closed)
+            self._write_running(lagged.filter(still), events.select(*keys).distinct(), epoch)
+            closing = lagged.filter(still & (end <= F.lit(until))) if until is not None else lagged.limit(0)
+            self._finalize(closing, epoch, stats["n"] > 0)
+            largest = max((t for t in (before and before["max_pickup_s"], stats["m"]) if t is not None), default=None)
+            self._write(spark.createDataFrame([(largest, stats["n"], int(late_events), closed if until is None else until)], PROGRESS_SCHEMA), "progress", epoch)
         finally:
-            decoded.unpersist()
+            events.unpersist()
 
-    def _totals(self, spark: SparkSession, epoch: int, lo: int | None = None,
-                hi: int | None = None) -> DataFrame | None:
-        """Counts summed over batches up to ``epoch`` for windows starting in ``[lo, hi]``.
+    def _lag_cols(self) -> list[str]:
+        return [f"lag_{k}" for k in self.steps]
 
-        The window range is applied before the aggregation, so Parquet
-        statistics skip the files of windows long closed.
-        """
-        counts = self.read(spark, "counts")
-        if counts is None:
-            return None
-        counts = counts.filter(F.col("epoch") <= epoch)
-        if lo is not None:
-            counts = counts.filter(F.col("wsec") >= F.lit(lo))
-        if hi is not None:
-            counts = counts.filter(F.col("wsec") <= F.lit(hi))
-        return counts.groupBy("cell_x", "cell_y", "wsec").agg(F.sum("trip_count").alias("trip_count"))
-
-    def _write_updates(self, spark: SparkSession, epoch: int, first_s: int, last_s: int) -> None:
-        """Running totals of the zone-windows this batch touched (provisional rows)."""
-        touched = spark.read.parquet(self.path("counts", epoch)).select("cell_x", "cell_y", "wsec")
-        lo = first_s // self.width * self.width
-        totals = self._totals(spark, epoch, lo, last_s)
-        if totals is None:
-            return
-        updates = totals.join(touched, ["cell_x", "cell_y", "wsec"], "left_semi")
-        out = decorate_demand(updates, self.grid, self.window_minutes).withColumn("epoch_id", F.lit(epoch))
-        self._write(out, "updates", epoch)
-
-    def _finalize(self, spark: SparkSession, epoch: int, lo: int | None, hi: int | None) -> None:
-        """Emit windows whose end lies in ``(lo, hi]`` (None = unbounded)."""
-        reach = self.width * (1 + max(self.steps))
-        totals = self._totals(
-            spark, epoch,
-            None if lo is None else lo - reach - self.width + 1,
-            None if hi is None else hi - self.width,
-        )
-        if totals is None:
+    def _write_running(self, lagged: DataFrame, touched: DataFrame, epoch: int) -> None:
+        """Running totals that this batch changed, and forecasts wherever a total or a lag changed."""
+        keys = ["cell_x", "cell_y", "wsec"]
+        totals = decorate_demand(lagged.join(touched, keys, "left_semi"), self.grid, self.window_minutes)
+        self._write(totals.withColumn("epoch_id", F.lit(epoch)), "updates", epoch)
+        if self.model is None:
             return
-        lagged = lean_lags(totals, self.steps, self.window_minutes)
-        end = F.col("wsec") + F.lit(self.width)
-        closing = lagged
-        if lo is not None:
-            closing = closing.filter(end > F.lit(lo))
-        final = decorate_demand(closing, self.grid, self.window_minutes, extra=[f"lag_{k}" for k in self.steps])
-        final = final.persist()
-        try:
-            self._write(final, "final_counts", epoch)
-            status_obs = Observation(f"status_{epoch}")
-            status = warmup_status(final, self.predict_from)
-            self._write(
-                status.select(*STATUS_COLS).observe(
-                    status_obs,
-                    F.count_if(F.col("status") == "before_start").alias("before_start"),
-                    F.count_if(F.col("status") == "missing_lag").alias("missing_lag"),
-                ),
-                "status", epoch,
-            )
-            stat = status_obs.get
-            mae = None
-            scored_rows = 0
-            if self.model is not None:
-                scored_obs = Observation(f"scored_{epoch}")
-                scored = score_ready(status, self.model).observe(
-                    scored_obs, F.count(F.lit(1)).alias("n"), F.avg("abs_error").alias("mae")
-                )
-                self._write(scored, "predictions", epoch)
-                scored_rows, mae = int(scored_obs.get["n"]), scored_obs.get["mae"]
-            metrics = spark.createDataFrame(
-                [(epoch, scored_rows, mae, int(stat["before_start"]), int(stat["missing_lag"]))],
-                "epoch_id long, rows_scored long, mae double, skipped_before_start long, skipped_missing_lag long",
-            )
-            self._write(metrics, "metrics", epoch)
-            log.info("batch %s: scored %s rows, MAE %s, skipped %s before start and %s missing a lag",
-                     epoch, scored_rows, mae, stat["before_start"], stat["missing_lag"])
-        finally:
-            final.unpersist()
+        later = F.array(*[F.lit(k * self.width) for k in (0, *self.steps)])
+        moved = touched.select("cell_x", "cell_y", "wsec", F.explode(later).alias("by")).select("cell_x", "cell_y", (F.col("wsec") + F.col("by")).alias("wsec"))
+        rows = decorate_demand(lagged.join(moved, keys, "left_semi"), self.grid, self.window_minutes, extra=self._lag_cols())
+        live = self._write(score_ready(warmup_status(rows, self.predict_from), self.model).withColumn("epoch_id", F.lit(epoch)), "live", epoch)
+        for row in live.orderBy(F.desc("prediction"), "window_start", "zone_lon", "zone_lat").limit(10).collect():
+            log.info("batch %s: zone %s, %s at %s: %s trips expected", epoch, row["zone_lon"], row["zone_lat"], row["window_start"], row["prediction"])
+
+    def _finalize(self, closing: DataFrame, epoch: int, report: bool) -> None:
+        """Replace the epoch's final tables by the windows that close now, perhaps none."""
+        spark = closing.sparkSession
+        final = self._write(decorate_demand(closing, self.grid, self.window_minutes, extra=self._lag_cols()), "final_counts", epoch)
+        status = self._write(warmup_status(final, self.predict_from).select(*STATUS_COLS), "status", epoch)
+        skipped = {r["status"]: r["count"] for r in status.groupBy("status").count().collect()}
+        scored, mae = 0, None
+        if self.model is not None:
+            predictions = self._write(score_ready(warmup_status(final, self.predict_from), self.model), "predictions", epoch)
+            scored, mae = predictions.agg(F.count(F.lit(1)), F.avg("abs_error")).first()
+        row = (epoch, scored, mae, skipped.get("before_start", 0), skipped.get("missing_lag", 0))
+        self._write(spark.createDataFrame([row] if report else [], METRICS_SCHEMA), "metrics", epoch)
+        log.info("batch %s: scored %s rows, MAE %s, skipped %s before start and %s missing a lag", *row)
 
     # ---- running --------------------------------------------------------------------
     def start(self, stream: DataFrame, checkpoint: str | None = None, trigger: dict | None = None):
@@ -252,13 +214,15 @@ class ZoneForecastStream:
     def finish(self, spark: SparkSession) -> None:
         """Close every window still open: the input is complete."""
         progress = self.read(spark, "progress")
-        if progress is None:
-            return
-        row = progress.agg(F.max("epoch").alias("e"), F.max("max_pickup_s").alias("m")).first()
-        if row["e"] is None:
+        last = None if progress is None else progress.orderBy(F.desc("epoch")).first()
+        if last is None:
             return
-        lo = None if row["m"] is None else int(row["m"]) - self.lateness
-        self._finalize(spark, int(row["e"]) + 1, lo, None)
+        epoch = int(last["epoch"])
+        totals = spark.read.parquet(self.path("open", epoch)).groupBy("cell_x", "cell_y", "wsec").agg(F.sum("trip_count").alias("trip_count"))
+        lagged = lean_lags(totals, self.steps, self.window_minutes)
+        if last["closed_s"] is not None:
+            lagged = lagged.filter(F.col("wsec") + F.lit(self.width + self.lateness) > F.lit(last["closed_s"]))
+        self._finalize(lagged, epoch + 1, True)
 
     # ---- results ---------------------------------------------------------------------
     def final_counts(self, spark: SparkSession) -> DataFrame:
@@ -283,6 +247,14 @@ class ZoneForecastStream:
         df = self.read(spark, "predictions")
         return df.select(*PREDICTION_COLS) if df is not None else spark.createDataFrame([], PREDICTION_SCHEMA)
 
+    def live(self, spark: SparkSession) -> DataFrame:
+        """The last forecast of each zone and window made from running counts."""
+        df = self.read(spark, "live")
+        if df is None:
+            return spark.createDataFrame([], PREDICTION_SCHEMA)
+        last = df.groupBy("window_start", "zone_lon", "zone_lat").agg(F.max_by(F.struct(*PREDICTION_COLS), "epoch_id").alias("last"))
+        return last.select("last.*")
+
     def updates(self, spark: SparkSession) -> DataFrame:
         """Provisional rows: a zone-window's running total after each batch that changed it."""
         df = self.read(spark, "updates")
@@ -296,6 +268,11 @@ class ZoneForecastStream:
         return df.drop("epoch").orderBy("epoch_id") if df is not None else spark.createDataFrame([], METRICS_SCHEMA)
 
 
+POSITION = "struct<at:bigint,partition:int,offset:bigint,topic:string>"
+HEADS_SCHEMA = f"topic string, partition int, pos {POSITION}"
+SLOTS_SCHEMA = f"t bigint, p {POSITION}"
+OPEN_SCHEMA = f"cell_x bigint, cell_y bigint, wsec bigint, pos {POSITION}, trip_count bigint"
+PROGRESS_SCHEMA = "max_pickup_s bigint, events bigint, late_events bigint, closed_s bigint"
 STATUS_SCHEMA = ("window_start timestamp, zone_lon double, zone_lat double, trip_count bigint, "
                  "lag_1 double, lag_2 double, status string")
 PREDICTION_SCHEMA = ("window_start timestamp, window_end timestamp, zone_lon double, zone_lat double, "
@@ -329,8 +306,6 @@ def watermarked_zone_counts(events: DataFrame, delay: str = "2 hours",
     can depend on batch sizes; ``ZoneForecastStream`` applies the rule per
     record instead.
     """
-    from cabcast.functions.geo import grid_cell
-
     ts = F.col("pickup_datetime").cast("timestamp")
     counted = (
         events.withColumn("pickup_datetime", ts)

@@ -29,51 +29,39 @@ ORDER_COLS = ("timestamp", "partition", "offset", "topic")
 
 LATENESS_SECONDS = 2 * 3600
 
-# Largest threshold table joined by broadcast (rows of a timestamp and a struct).
-BROADCAST_ROWS = 2_000_000
+def slot_seconds(secs, lateness_seconds: int, width: int):
+    """Start of the time slot of a pickup; window ends plus the lateness bound fall on slot starts."""
+    grain = math.gcd(width, int(lateness_seconds))
+    return F.floor(secs / F.lit(grain)) * F.lit(grain)
 
 
-def mark_late(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
-              window_minutes: int = WINDOW_MINUTES, prior_max=None, order_cols=ORDER_COLS) -> DataFrame:
-    """Add ``late`` (boolean) to decoded events.
+def first_positions(slots: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """For each threshold ``t``, the earliest position ``first_pos`` of a pickup at or after it.
 
-    ``prior_max`` is the largest pickup time among events of earlier
-    micro-batches, in epoch seconds, or None.
+    ``slots`` has the earliest publish position ``p`` per time slot ``t``.
+    Both tables are bounded by the time span covered, not by the events.
     """
-    width = window_minutes * 60
-    grain = math.gcd(width, int(lateness_seconds))
-    secs = F.unix_timestamp("pickup_datetime")
-    staged = events.withColumn("__pos", F.struct(*[F.col(c) for c in order_cols])).withColumn(
-        "__wend", F.floor(secs / F.lit(width)) * F.lit(width) + F.lit(width)
-    ).withColumn("__thr", F.col("__wend") + F.lit(int(lateness_seconds)))
-    pos_type = staged.schema["__pos"].dataType
-
-    slots = staged.groupBy((F.floor(secs / F.lit(grain)) * F.lit(grain)).alias("t")).agg(
-        F.min("__pos").alias("p")
-    ).withColumn("k", F.lit(0))
-    thresholds = staged.select(F.col("__thr").alias("t")).distinct().select(
-        "t", F.lit(None).cast(pos_type).alias("p"), F.lit(1).alias("k")
+    marks = slots.select("t", "p", F.lit(0).alias("k")).unionByName(
+        thresholds.select("t", F.lit(None).cast(slots.schema["p"].dataType).alias("p"), F.lit(1).alias("k")).distinct()
     )
     # Descending time with slots before thresholds at equal time: the
     # running minimum at a threshold row covers every slot at or after it.
     suffix = Window.orderBy(F.desc("t"), F.asc("k")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    firsts = (
-        slots.unionByName(thresholds)
-        .withColumn("first_pos", F.min("p").over(suffix))
-        .filter(F.col("k") == 1)
-        .select(F.col("t").alias("__thr"), "first_pos")
+    return marks.withColumn("first_pos", F.min("p").over(suffix)).filter(F.col("k") == 1).select("t", "first_pos")
+
+
+def mark_late(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
+              window_minutes: int = WINDOW_MINUTES, order_cols=ORDER_COLS) -> DataFrame:
+    """Add ``late`` (boolean) to decoded events of a complete table."""
+    width = window_minutes * 60
+    secs = F.unix_timestamp("pickup_datetime")
+    staged = events.withColumn("__pos", F.struct(*[F.col(c) for c in order_cols])).withColumn(
+        "__thr", F.floor(secs / F.lit(width)) * F.lit(width) + F.lit(width + int(lateness_seconds))
     )
-    # One row per distinct threshold: bounded by the time span covered.
-    # Broadcast it only behind a row-count check; otherwise adaptive
-    # execution chooses the join from runtime sizes.
-    n_thresholds = firsts.count()
-    right = F.broadcast(firsts) if n_thresholds <= BROADCAST_ROWS else firsts
-    joined = staged.join(right, "__thr", "left")
+    slots = staged.groupBy(slot_seconds(secs, lateness_seconds, width).alias("t")).agg(F.min("__pos").alias("p"))
+    firsts = first_positions(slots, staged.select(F.col("__thr").alias("t"))).withColumnRenamed("t", "__thr")
     late = F.coalesce(F.col("first_pos") < F.col("__pos"), F.lit(False))
-    if prior_max is not None:
-        limit = F.lit(int(prior_max) - int(lateness_seconds))
-        late = late | (F.col("__wend") <= limit)
-    return joined.withColumn("late", late).drop("__pos", "__wend", "__thr", "first_pos")
+    return staged.join(firsts, "__thr", "left").withColumn("late", late).drop("__pos", "__thr", "first_pos")
 
 
 # DuckDB SQL over ``trip_messages``: decoded events in publish order, an

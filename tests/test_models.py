@@ -117,3 +117,18 @@ def test_resolve_params_latest_valid_entry_wins(spark):
     reasons = {(r["family"], r["reason"]) for r in models.rejected_params(tuned).collect()}
     assert ("xgboost", "unknown family") in reasons and ("poisson", "unreadable params") in reasons
     assert ("Random_Forest ", "unknown family") in reasons
+
+
+def test_forest_does_not_depend_on_row_layout(spark):
+    from pyspark.sql import functions as F
+
+    from cabcast.operators.demand import FEATURE_COLS, LABEL_COL
+    from cabcast.plans.models import fit_family
+
+    cells = [F.pmod(F.xxhash64("id", F.lit(c)), F.lit(9)).cast("double").alias(c) for c in FEATURE_COLS]
+    rows = spark.range(600).select("id", *cells).withColumn(LABEL_COL, F.col(FEATURE_COLS[0]) * 2 + F.col(FEATURE_COLS[1]))
+    results = []
+    for parts in (3, 7):
+        model = fit_family(rows.repartition(parts), "random_forest", {"numTrees": 5, "maxDepth": 4}).model
+        results.append([r["prediction"] for r in model.transform(rows).orderBy("id").collect()])
+    assert results[0] == results[1]

@@ -7,7 +7,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from cabcast.functions.codec import decoded_columns, message_key
+from cabcast.functions.codec import message_key
+from cabcast.sources.messages import decode_messages
 from cabcast.functions.geo import grid_cell, pixel_xy
 from cabcast.functions.stats import quantile_bucket
 from cabcast.operators import cleaning, demand, forecasts, permutation, profiling
@@ -133,7 +134,7 @@ def test_decoder_drops_bad_payloads(spark):
         '{"pickup_datetime": "2009-01-27 00:01:00", "start_lon": NaN, "start_lat": 40.7}',
     ]
     df = spark.createDataFrame([(p.encode(),) for p in payloads] + [(None,)], "value binary")
-    out = df.select(*decoded_columns("value")).dropna()
+    out = decode_messages(df, keep=())
     assert out.count() == 3
 
 
@@ -341,3 +342,42 @@ def test_write_predictions_appends(spark, tmp_path):
     write_predictions(df, out)
     back = spark.read.parquet(out)
     assert back.count() == 2 and back.columns == PREDICTION_COLS
+
+
+@pytest.mark.parametrize("value", [
+    b"{'pickup_datetime': '2009-01-27 00:01:00', 'start_lon': 1.0, 'start_lat': 2.0}",
+    b'{"pickup_datetime": "2009-01-27 00:01:00", "start_lon": 1.0, "start_lat": 2.0} tail',
+    b'{"pickup_datetime": "2009-01-27 00:01:00", "start_lon": 1.0, "start_lat": 2.0}{}',
+    b'{"pickup_datetime": "2009-01-27 00:01:00\\n", "start_lon": 1.0, "start_lat": 2.0}',
+    b'{"pickup_datetime": "2009-01-27 00:01:00", "start_lon": 1.0, "start_lat": 2.0, "x": "\xff"}',
+])
+def test_decoder_rejects_what_is_not_strict_json(spark, value):
+    """Deliberately malformed payloads, made up for the test."""
+    from cabcast.sources.messages import decode_messages
+
+    good = b'{"pickup_datetime": "2009-01-27 00:01:00", "start_lon": 1.0, "start_lat": 2.0}'
+    rows = spark.createDataFrame([(0, 1, bytearray(good)), (0, 2, bytearray(value))], "partition int, offset long, value binary")
+    assert [r["offset"] for r in decode_messages(rows).collect()] == [1]
+
+
+def test_unusable_parameters_are_reported(spark):
+    import datetime as dt
+
+    from cabcast.plans.models import rejected_params
+
+    at = dt.datetime(2020, 1, 1)
+    texts = ['{"regParam": "NaN"}', "{'regParam': 1}", '{"regParam": 1} tail', '{"regParam": 1}']
+    rows = spark.createDataFrame([("linear", t, at) for t in texts], "family string, params string, saved_at timestamp")
+    assert sorted(r["params"] for r in rejected_params(rows).collect()) == sorted(texts[:3])
+
+
+def test_pair_density_counts_by_direction(spark):
+    import datetime as dt
+
+    from cabcast.operators.geo import pair_density
+
+    a, b, t = (-73.985, 40.755), (-73.975, 40.765), dt.datetime(2009, 1, 27, 8, 5)
+    rows = [(t, *a, *b), (t, *a, *b), (t, *b, *a), (t, *a, *a), (None, *a, *b), (t, *a, 0.0, 0.0), (t, *a, None, 40.7)]
+    trips = spark.createDataFrame(rows, "pickup_datetime timestamp, start_lon double, start_lat double, end_lon double, end_lat double")
+    got = sorted(tuple(r) for r in pair_density(trips).collect())
+    assert got == [(8, -73.99, 40.75, -73.99, 40.75, 1), (8, -73.99, 40.75, -73.98, 40.76, 2), (8, -73.98, 40.76, -73.99, 40.75, 1)]

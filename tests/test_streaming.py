@@ -59,8 +59,8 @@ def scenario_batches():
     return [[(t, *ZONE) for t in b] for b in SCENARIO]
 
 
-def run(spark, folder, root, per_trigger=1):
-    fc = ZoneForecastStream(root)
+def run(spark, folder, root, per_trigger=1, **settings):
+    fc = ZoneForecastStream(root, **settings)
     fc.run_available(message_stream(spark, folder, max_files_per_trigger=per_trigger))
     return fc
 
@@ -220,3 +220,73 @@ def test_batch_without_decodable_events(spark, tmp_path):
     fc = run(spark, folder, str(tmp_path / "state"))
     fc.finish(spark)
     assert lag_rows(spark, fc) == [("00:30", 1, 2.0, 1.0), ("00:45", 3, 1.0, 2.0), ("01:00", 1, 3.0, 1.0)]
+
+
+def write_records(folder, name, records):
+    """One file of landed records: (seconds after the start of publishing, topic partition, offset, pickup); made-up events."""
+    os.makedirs(folder, exist_ok=True)
+    rows = [
+        {
+            "key": None, "topic": "trips", "partition": part, "offset": offset, "timestampType": 0,
+            "timestamp": PUBLISHED + dt.timedelta(seconds=second),
+            "value": json.dumps({"pickup_datetime": f"{ts:%Y-%m-%d %H:%M:%S}", "start_lon": ZONE[0], "start_lat": ZONE[1]}).encode() if ts else b"not json",
+        }
+        for second, part, offset, ts in records
+    ]
+    schema = pa.schema([
+        ("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+        ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32()),
+    ])
+    path = os.path.join(folder, f"{name}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+    os.utime(path, (PUBLISHED.timestamp() + int(name), PUBLISHED.timestamp() + int(name)))
+
+
+def final(spark, fc):
+    return sorted((f"{r['window_start']:%H:%M}", r["trip_count"]) for r in fc.final_counts(spark).collect())
+
+
+def test_batch_of_late_events_passes(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    for i, ts in enumerate([at(0, 1), at(5, 0), at(0, 2), at(5, 1)]):
+        write_records(folder, str(i), [(i, 0, i, ts)])
+    fc = run(spark, folder, str(tmp_path / "state"))
+    fc.finish(spark)
+    assert final(spark, fc) == [("00:00", 1), ("05:00", 2)]
+
+
+def test_interleaved_partitions_count_alike_in_any_batches(spark, tmp_path):
+    first = [(0, 0, 0, at(0, 1)), (2, 0, 1, at(5, 0)), (6, 0, 2, at(0, 3))]
+    second = [(1, 1, 0, at(0, 2)), (3, 1, 1, at(0, 4)), (5, 1, 2, at(5, 1))]
+    results = []
+    for name, batches in {"one": [first + second], "two": [first, second], "other": [second, first]}.items():
+        for i, records in enumerate(batches):
+            write_records(str(tmp_path / name), str(i), records)
+        fc = run(spark, str(tmp_path / name), str(tmp_path / f"{name}-state"), partitions=2)
+        fc.finish(spark)
+        results.append(final(spark, fc))
+    # The third and fourth events of 00:00 were published after a pickup five hours later.
+    assert results == [[("00:00", 2), ("05:00", 2)]] * 3
+
+
+def test_finish_then_resume_leaves_one_row_a_window(spark, tmp_path):
+    folder, root = str(tmp_path / "in"), str(tmp_path / "state")
+    write_records(folder, "0", [(0, 0, 0, at(1, 1))])
+    run(spark, folder, root).finish(spark)
+    write_records(folder, "1", [(1, 0, 1, None)])
+    run(spark, folder, root)
+    write_records(folder, "2", [(2, 0, 2, at(1, 2))])
+    fc = run(spark, folder, root)
+    fc.finish(spark)
+    assert final(spark, fc) == [("01:00", 2)]
+
+
+def test_state_stays_bounded_and_paths_may_have_a_scheme(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    for i in range(8):
+        write_records(folder, str(i), [(i, 0, i, at(3 * (i % 7), 1) + dt.timedelta(days=i // 7))])
+    fc = run(spark, folder, f"file:{tmp_path}/state")
+    sizes = [spark.read.parquet(fc.path("open", e)).count() + spark.read.parquet(fc.path("slots", e)).count() for e in range(8)]
+    assert max(sizes[4:]) <= max(sizes[:4])
+    fc.finish(spark)
+    assert len(final(spark, fc)) == 8
