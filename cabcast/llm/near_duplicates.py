@@ -33,6 +33,21 @@ SAMPLE = 256
 ALIKE = 0.4
 
 
+def runs_needed(threshold: float, recall: float) -> int:
+    """Runs after which a pair at ``threshold`` has met in a bucket that is compared, with a chance of ``recall``.
+
+    At each step a path chooses 1 / ``threshold`` shingles of a set, so such a
+    pair shares one choice on average.  Where the members of a bucket are too
+    different to be compared, what they all share is at most ``common`` of
+    their shingles; so often a choice leads to another split, which may lose
+    the pair.
+    """
+    common, lost = 2 * ALIKE / (1 + ALIKE), 0.0
+    for _ in range(100):
+        lost = math.exp(common * lost - 1)
+    return math.ceil(-math.log(1 - recall) / (1 - common * lost))
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text: text number and name, sorted.  A shorter text is one shingle."""
     words = split_words(LOWER[data], offsets, ALPHANUMERIC)
@@ -132,7 +147,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     spark, path = docs.sparkSession, new_work_path(docs.sparkSession, "near")
     docs = docs.select(F.col(key).alias("k"), F.col(text).alias("text"))
     kind = docs.schema["k"].dataType.simpleString()
-    runs = math.ceil(-math.log(1 - recall) / (threshold * 1.25))
+    runs, children = runs_needed(threshold, recall), 1 / threshold
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
@@ -149,7 +164,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
                     marks.append(total[np.searchsorted(row, np.arange(1, len(part) + 1))] - total[np.searchsorted(row, np.arange(len(part)))])
                 rows, names = [], []
                 for run in range(runs):
-                    take, bucket = chosen(name, size[row], run, 1.25)
+                    take, bucket = chosen(name, size[row], run, children)
                     rows.append(row[take])
                     names.append(bucket[take])
                 rows, names = np.concatenate(rows), np.concatenate(names)
@@ -187,7 +202,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
             shingles, bucket = batch.column(batch.schema.get_field_index("shingles")), batch.column(batch.schema.get_field_index("bucket"))
             n = shingles.value_lengths().to_numpy(zero_copy_only=False)
             row = np.repeat(np.arange(len(batch)), n)
-            take, names = chosen(shingles.flatten().to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64), n[row], bucket.to_numpy(zero_copy_only=False).view(np.uint64)[row], 4.0)
+            take, names = chosen(shingles.flatten().to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64), n[row], bucket.to_numpy(zero_copy_only=False).view(np.uint64)[row], children)
             row = pa.array(row[take])
             yield pa.record_batch({"k": batch.column(batch.schema.get_field_index("k")).take(row), "a": batch.column(batch.schema.get_field_index("a")).take(row), "bucket": pa.array(names[take].view(np.int64))})
 
