@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.geo import CLEANING_BOX, EXPLORATION_BOX, in_box
@@ -72,11 +74,26 @@ def drop_incomplete(df: DataFrame, columns) -> DataFrame:
     return df.dropna(subset=list(columns))
 
 
+def row_draw(df: DataFrame, seed: int) -> Column:
+    """A random number from 0 to 1 for each row of ``df``, copies included.
+
+    Rows read from files draw by their file's name and their place in it, so
+    the number does not depend on how the scan is split.  Other rows draw by
+    partition.
+    """
+    try:
+        place = df.select("_metadata.file_name", "_metadata.row_index").columns
+    except AnalysisException:
+        return F.rand(seed)
+    drawn = F.xxhash64(F.lit(seed), *[F.col(f"_metadata.{c}") for c in place])
+    return F.shiftrightunsigned(drawn, 11) / F.lit(2.0**53)
+
+
 def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Bernoulli sample without replacement: each row, copies included, kept
     independently with probability ``fraction``; repeatable for a fixed seed
-    and input layout."""
-    return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
+    and the same files."""
+    return df.filter(row_draw(df, seed) < F.lit(float(fraction)))
 
 
 MAP_SAMPLE_CAPS = {"pickup": 50000, "dropoff": 50000, "pair": 10000}
@@ -87,6 +104,8 @@ def map_points_sample(trips: DataFrame, points: str = "pickup", fraction: float
     """Sample complete points inside the exploration box for map layers.
 
     The cap is part of the feature: a map layer shows at most ``cap`` points.
+    Where the sample would exceed it, the fraction is lowered to what the cap
+    allows, so the points still come from the whole table.
     """
     if points == "pair":
         cols = ("start_lon", "start_lat", "end_lon", "end_lat")
@@ -100,19 +119,15 @@ def map_points_sample(trips: DataFrame, points: str = "pickup", fraction: float
         keep = keep & is_number(c)
     cap = MAP_SAMPLE_CAPS[points] if cap is None else cap
     eligible = trips.filter(keep)
-    sampled = sample_rows(eligible, fraction, seed)
-    if points == "pair":
-        out = sampled.select(
-            F.col("start_lon").alias("lon"), F.col("start_lat").alias("lat"),
-            F.col("end_lon"), F.col("end_lat"),
-        )
-    else:
-        lon, lat = cols
-        out = sampled.select(
-            F.col(lon).alias("lon"), F.col(lat).alias("lat"),
-            F.lit(None).cast("double").alias("end_lon"), F.lit(None).cast("double").alias("end_lat"),
-        )
-    return out.limit(cap)
+    # A little above the cap, so that chance does not leave the layer short; the rest is trimmed by draw.
+    enough = cap + 6 * math.sqrt(cap)
+    allowed = eligible.agg((F.lit(enough) / F.greatest(F.count("*"), F.lit(1))).alias("share")).scalar()
+    sampled = eligible.withColumn("draw", row_draw(eligible, seed)).filter(
+        F.col("draw") < F.least(F.lit(float(fraction)), allowed)
+    )
+    ends = [F.col(c) for c in cols[2:]] or [F.lit(None).cast("double")] * 2
+    shown = zip([F.col(c) for c in cols[:2]] + ends, ("lon", "lat", "end_lon", "end_lat"), strict=True)
+    return sampled.orderBy("draw").limit(cap).select(*[c.alias(name) for c, name in shown])
 
 
 # DuckDB SQL over ``trip_records`` for the filters above.

@@ -16,6 +16,7 @@ from cabcast.operators import cleaning, demand, forecasts, geo, profiling, repor
 from cabcast.plans import models, tables, training
 from cabcast.session import ensure_utc
 from cabcast.sources.messages import decode_messages
+from cabcast.sources.trips import normalize_trips, raw_period
 
 replay_log = logging.getLogger("cabcast.replay")
 
@@ -30,6 +31,11 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.raw_trips(spark, data_dir)
 
 
+def _replay_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of the files' parts that can hold the replay week."""
+    return normalize_trips(raw_period(_raw(spark, data_dir), cleaning.REPLAY_START, cleaning.REPLAY_END))
+
+
 def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return forecasts.latest_forecasts(tables.forecast_log(spark, data_dir))
@@ -49,7 +55,7 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips picked up in the replay week."""
-    return cleaning.trips_in_period(_trips(spark, data_dir))
+    return cleaning.trips_in_period(_replay_trips(spark, data_dir))
 
 
 def trips_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,7 +437,7 @@ def prepare_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabcast.plans import replay
     from cabcast.session import new_work_path
 
-    table, count = replay.prepare_stream_events(spark, _trips(spark, data_dir), new_work_path(spark, "clean_events"))
+    table, count = replay.prepare_stream_events(spark, _replay_trips(spark, data_dir), new_work_path(spark, "clean_events"))
     replay_log.info("wrote %d clean replay events", count)
     return table
 
@@ -440,14 +446,14 @@ def first_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50,000 replay events in time order, numbered."""
     from cabcast.plans import replay
 
-    return replay.first_events(replay.replay_events(_trips(spark, data_dir)))
+    return replay.first_events(replay.replay_events(_replay_trips(spark, data_dir)))
 
 
 def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed JSON messages of the first replay events, as they would be published."""
     from cabcast.plans import replay
 
-    return replay.event_messages(replay.first_events(replay.replay_events(_trips(spark, data_dir))))
+    return replay.event_messages(replay.first_events(replay.replay_events(_replay_trips(spark, data_dir))))
 
 
 def explore_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -272,17 +272,16 @@ def refit_best(split_df: DataFrame, family: str, params: dict[str, float] | None
     return fit, predictions(fit.model, test)
 
 
-def save_model(model: PipelineModel, path: str, metadata: dict, overwrite: bool = False) -> None:
+def save_model(model: PipelineModel, path: str, metadata: dict) -> None:
     """Save the pipeline and a JSON metadata sidecar next to it.
 
     The metadata is written last, so its presence marks a complete save.  An
-    existing model at ``path`` is replaced only with ``overwrite=True``.
+    existing model at ``path`` is never replaced; the save fails.
     """
-    writer = model.write()
-    (writer.overwrite() if overwrite else writer).save(f"{path}/model")
+    model.write().save(f"{path}/model")
     spark = SparkSession.getActiveSession()
     spark.createDataFrame([(json.dumps(metadata, default=str),)], "metadata string").coalesce(1) \
-        .write.mode("overwrite" if overwrite else "errorifexists").text(f"{path}/metadata")
+        .write.mode("errorifexists").text(f"{path}/metadata")
 
 
 def load_model(path: str) -> tuple[PipelineModel, dict]:

@@ -28,11 +28,10 @@ def replay_events(trips: DataFrame, start=REPLAY_START, end=REPLAY_END) -> DataF
     return time_slice(clean_trips(trips), "pickup_datetime", start, end)
 
 
-def write_events(events: DataFrame, path: str, partitions: int | None = None, overwrite: bool = False) -> int:
+def write_events(events: DataFrame, path: str, partitions: int | None = None) -> int:
     """Write events to ``path`` in pickup-time order; return the row count.
 
-    An existing table at ``path`` is replaced only with ``overwrite=True``;
-    otherwise the write fails rather than delete it.
+    An existing table at ``path`` is never replaced; the write fails.
 
     Range partitioning keeps each file a contiguous slice of time and the
     sort inside each partition orders the slice, so readers that list the
@@ -47,17 +46,14 @@ def write_events(events: DataFrame, path: str, partitions: int | None = None, ov
         .sortWithinPartitions(*ORDER)
         .observe(observed, F.count(F.lit(1)).alias("rows"))
     )
-    ordered.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+    ordered.write.mode("errorifexists").parquet(path)
     return int(observed.get["rows"])
 
 
 def prepare_stream_events(spark: SparkSession, trips: DataFrame, out_path: str,
-                          start=REPLAY_START, end=REPLAY_END, overwrite: bool = False) -> tuple[DataFrame, int]:
-    """Write the replay week's clean events and return (table, written row count).
-
-    ``overwrite=True`` replaces an existing clean-events table at ``out_path``.
-    """
-    count = write_events(replay_events(trips, start, end), out_path, overwrite=overwrite)
+                          start=REPLAY_START, end=REPLAY_END) -> tuple[DataFrame, int]:
+    """Write the replay week's clean events to a new table and return (table, written row count)."""
+    count = write_events(replay_events(trips, start, end), out_path)
     return spark.read.parquet(out_path), count
 
 

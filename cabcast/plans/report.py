@@ -73,14 +73,14 @@ FRAME_SCHEMA = T.StructType([
 ])
 
 
-def export_forecast_frames(spark: SparkSession, log: DataFrame, out_path: str, overwrite: bool = False) -> DataFrame:
+def export_forecast_frames(spark: SparkSession, log: DataFrame, out_path: str) -> DataFrame:
     """Write per-window frames with their MAE as JSON lines, windows ascending.
 
     The global sort range-partitions windows, so part files are contiguous
     and ordered by name; no single task has to hold the whole export.
     """
     frames = forecasts.window_frames(forecasts.latest_forecasts(log), with_mae=True)
-    frames.orderBy("window").write.mode("overwrite" if overwrite else "errorifexists").json(out_path)
+    frames.orderBy("window").write.mode("errorifexists").json(out_path)
     return spark.read.schema(FRAME_SCHEMA).json(out_path)
 
 

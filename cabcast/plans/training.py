@@ -42,15 +42,15 @@ def training_frame(trips: DataFrame, validation_from=VALIDATION_FROM, test_from=
     return demand.time_split(frame, validation_from, test_from).select(*TRAINING_COLS)
 
 
-def build_training_table(spark: SparkSession, trips: DataFrame, out_path: str, overwrite: bool = False) -> DataFrame:
+def build_training_table(spark: SparkSession, trips: DataFrame, out_path: str) -> DataFrame:
     """Write the model table (Parquet) and return it read back.
 
-    An existing table at ``out_path`` is replaced only with ``overwrite=True``.
+    An existing table at ``out_path`` is never replaced; the write fails.
 
     Writing cuts the lineage, so every later fit starts from the stored
     table rather than recomputing cleaning and lags.
     """
-    training_frame(trips).write.mode("overwrite" if overwrite else "errorifexists").parquet(out_path)
+    training_frame(trips).write.mode("errorifexists").parquet(out_path)
     return spark.read.parquet(out_path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -93,6 +95,18 @@ def normalize_trips(raw: DataFrame) -> DataFrame:
     return parsed.select(*[name for _, name, _ in RAW_TRIP_COLUMNS])
 
 
+def raw_period(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Raw rows whose pickup text can be a time in ``[start, end)``.
+
+    Valid times sort as text in time order, so the scan skips row groups by
+    this filter before any time is parsed.  Text that is no time may pass.
+    """
+    if dict(raw.dtypes).get("Trip_Pickup_DateTime") != "string":
+        return raw
+    first, last = (t.isoformat(sep=" ", timespec="seconds") for t in (start, end))
+    return raw.filter(F.col("Trip_Pickup_DateTime").between(first, last))
+
+
 def load_trip_records(spark: SparkSession, path: str) -> DataFrame:
     """Read raw trips and normalise them: the entry point of every trip job."""
     return normalize_trips(read_raw_trips(spark, path))

@@ -11,9 +11,9 @@ from cabcast.functions.codec import message_key
 from cabcast.functions.geo import grid_cell, pixel_xy
 from cabcast.functions.stats import quantile_bucket
 from cabcast.operators import cleaning, demand, forecasts, permutation, profiling
-from cabcast.plans import replay
+from cabcast.plans import jobs, replay
 from cabcast.sources.messages import decode_messages
-from cabcast.sources.trips import RAW_TRIP_SCHEMA, MissingColumnError, normalize_trips
+from cabcast.sources.trips import RAW_TRIP_SCHEMA, MissingColumnError, load_trip_records, normalize_trips
 
 BASE = dict(
     vendor_name="V1", Trip_Pickup_DateTime="2009-01-27 10:00:00", Trip_Dropoff_DateTime="2009-01-27 10:20:00",
@@ -381,3 +381,34 @@ def test_pair_density_counts_by_direction(spark):
     trips = spark.createDataFrame(rows, "pickup_datetime timestamp, start_lon double, start_lat double, end_lon double, end_lat double")
     got = sorted(tuple(r) for r in pair_density(trips).collect())
     assert got == [(8, -73.99, 40.75, -73.99, 40.75, 1), (8, -73.99, 40.75, -73.98, 40.76, 2), (8, -73.98, 40.76, -73.99, 40.75, 1)]
+
+
+def test_sample_does_not_depend_on_file_splits(spark, smallest):
+    raw = spark.read.parquet(f"{smallest}/trip_records.parquet")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    seen = []
+    try:
+        for size in ("128m", "64k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            seen.append(cleaning.sample_rows(raw, 0.1).selectExpr("count(*)", "bit_xor(xxhash64(*))").first())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert seen[0] == seen[1] and abs(seen[0][0] / raw.count() - 0.1) < 0.03
+
+
+@pytest.mark.parametrize("points", ["pickup", "pair"])
+def test_capped_map_sample_covers_the_whole_table(spark, smallest, tmp_path, points):
+    trips = load_trip_records(spark, f"{smallest}/trip_records.parquet")
+    every = cleaning.map_points_sample(trips, points, fraction=1.0)
+    capped = cleaning.map_points_sample(trips.repartition(4), points, fraction=1.0, cap=200)
+    assert every.columns == ["lon", "lat", "end_lon", "end_lat"] and capped.count() == 200
+    assert capped.exceptAll(every).isEmpty()
+    # Rows of the first and the last tenth of the table are both shown.
+    numbered = spark.range(10_000).selectExpr("-74 + id / 1e6 AS start_lon", "40.7 AS start_lat").repartition(4, "start_lon")
+    lon = [r["lon"] for r in cleaning.map_points_sample(numbered, fraction=1.0, cap=200).collect()]
+    assert len(lon) == 200 and min(lon) < -73.999 and max(lon) > -73.991
+
+
+def test_period_reaches_the_scan(spark, smallest):
+    plan = jobs.trips_in_period(spark, smallest)._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(Trip_Pickup_DateTime,2009-01-27 00:00:00)" in plan
