@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
+from functools import reduce
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -24,12 +24,14 @@ from cabcast.operators.forecasts import error_by_quantile, regression_metrics, r
 from cabcast.operators.permutation import permuted_copies
 from cabcast.plans import models, tables
 from cabcast.session import ensure_utc, new_work_path, shared_dir, stable_work_path
+from cabcast.sources.params import read_tuned_params
 
 # Scoring starts one window after two lags are available in the replay week.
 PREDICT_FROM = dt.datetime(2009, 1, 27, 0, 45)
 PREDICT_UNTIL = dt.datetime(2009, 2, 1)
 
 TRAINING_COLS = FEATURE_COLS + ["trip_count", "window_start", LABEL_COL, "split"]
+TUNED_COLS = ["family", "params", "saved_at"]
 
 
 # ---- feature table ------------------------------------------------------------
@@ -66,10 +68,18 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_frame(tables.trips(spark, data_dir))
 
 
-def resolved_params(spark: SparkSession, data_dir: str) -> dict[str, dict[str, float]]:
-    tuned_path = tables.table_path(data_dir, tables.TUNED_PARAMS)
-    tuned = tables.tuned_params(spark, data_dir) if os.path.exists(tuned_path) or "://" in tuned_path else None
-    return models.params_by_family(spark, tuned)
+def resolved_params(spark: SparkSession, data_dir: str, tuned_path: str | None = None) -> dict[str, dict[str, float]]:
+    """Parameters by family from the latest tuning entries of the data folder and of ``tuned_path``.
+
+    The folder may have no entries; a ``tuned_path`` without any is an error.
+    """
+    found = [read_tuned_params(spark, tuned_path).select(*TUNED_COLS)] if tuned_path else []
+    try:
+        found.append(tables.tuned_params(spark, data_dir).select(*TUNED_COLS))
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return models.params_by_family(spark, reduce(DataFrame.unionByName, found) if found else None)
 
 
 # ---- single-family fits ---------------------------------------------------------
@@ -126,19 +136,21 @@ def _dataset_fingerprint(spark: SparkSession, data_dir: str) -> list[str]:
     return parts
 
 
-def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                        tuned_path: str | None = None) -> DataFrame:
     """Fit, compare, refit the best family, test once, save model and metadata.
 
     Returns one row of metadata.  ``model_path`` defaults to a fresh folder
     under a place in the shared work folder keyed by the input tables, where
     ``saved_model`` finds it again; a given ``model_path`` must not exist yet.
+    ``tuned_path`` names entries that ``tune_demand_model`` has written.
     """
     ensure_utc(spark)
     if model_path is None:
         model_path = models.new_attempt(stable_work_path(spark, "models", *_dataset_fingerprint(spark, data_dir)))
     table = build_training_table(spark, tables.trips(spark, data_dir), f"{model_path}/training_table")
     table = models.persisted(table)
-    params = resolved_params(spark, data_dir)
+    params = resolved_params(spark, data_dir, tuned_path)
     comparison, _ = models.compare_models(spark, table, params)
     best = models.selected_family(comparison)
     fit, test_pred = models.refit_best(table, best, params[best])
@@ -333,5 +345,5 @@ def tune_demand_model(spark: SparkSession, data_dir: str, families=None,
         train.unpersist()
     out = spark.createDataFrame(rows, "family string, params string, saved_at timestamp, cv_rmse double")
     out_path = out_path or new_work_path(spark, "tuned_params")
-    out.select("family", "params", "saved_at").write.mode("append").parquet(out_path)
+    out.select(*TUNED_COLS).write.mode("append").parquet(out_path)
     return out

@@ -1,6 +1,8 @@
 """Model families on planted signal, parameter resolution, comparison and persistence."""
 
 import datetime as dt
+import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +134,11 @@ def test_forest_does_not_depend_on_row_layout(spark):
         model = fit_family(rows.repartition(parts), "random_forest", {"numTrees": 5, "maxDepth": 4}).model
         results.append([r["prediction"] for r in model.transform(rows).orderBy("id").collect()])
     assert results[0] == results[1]
+
+
+def test_training_reads_what_tuning_has_stored(spark, tmp_path):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    found = training.tune_demand_model(spark, folder, ["linear"], str(tmp_path / "tuned")).first()
+    params = training.resolved_params(spark, folder, str(tmp_path / "tuned"))
+    assert params["linear"] == json.loads(found["params"])
+    assert params["gbt"] == training.resolved_params(spark, folder)["gbt"]
