@@ -173,9 +173,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
                     "k": part.column(0), "size": pa.array(size, pa.int64()),
                     "a": pa.array(marks[0].view(np.int64)), "b": pa.array(marks[1].view(np.int64)),
                     "buckets": list_column(names[order].view(np.int64), np.bincount(rows, minlength=len(part)), pa.int64()),
+                    "shingles": list_column((name >> np.uint64(32)).astype(np.uint32).view(np.int32), size, pa.int32()),
                 })
 
-    scanned = stored(docs.mapInArrow(scan, f"k {kind}, size bigint, a bigint, b bigint, buckets array<bigint>"), "scan")
+    scanned = stored(docs.mapInArrow(scan, f"k {kind}, size bigint, a bigint, b bigint, buckets array<bigint>, shingles array<int>"), "scan")
     same = ["size", "a", "b"]
     classes = stored(scanned.where("k IS NOT NULL").groupBy(*same).agg(F.min(F.struct("k", "buckets")).alias("x")).select(*same, "x.k", "x.buckets"), "classes")
 
@@ -186,16 +187,23 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
 
     level = stored(counted(classes.select("k", "a", F.explode("buckets").alias("bucket"))), "level0")
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in slices(batch):
-                row, name = shingle_sets(data, offsets, shingle)
-                column = lambda x: part.column(part.schema.get_field_index(x))
-                yield pa.record_batch({"k": column("k"), "a": column("a"), "size": column("size"), "shingles": list_column((name >> np.uint64(32)).astype(np.uint32).view(np.int32), np.bincount(row, minlength=len(part)), pa.int32())})
+    def unlike(level: DataFrame, name: str) -> DataFrame:
+        """Large buckets whose members are too different to be compared.
 
-    needed = level.select("k", "a").distinct().join(classes.select("k", "a", "size"), ["k", "a"])
-    held = docs.join(needed, "k").mapInArrow(sets, f"k {kind}, a bigint, size bigint, shingles array<int>")
-    held = stored(held.where(F.size("shingles") == F.col("size")).dropDuplicates(["k", "a"]), "sets")
+        The buckets of a set are a random sample of its shingles: how often members share one tells how alike they are.
+        So many members of a bucket tell enough; the decision changes how pairs are found, not which.
+        """
+        some = level.where(F.col("n") > BLOCK).where(F.pmod(F.xxhash64("k"), F.col("n")) < SAMPLE).withColumn("n", F.least("n", F.lit(SAMPLE)))
+        sample = some.select("k", "a", "bucket", "n").join(classes.select("k", "a", "buckets"), ["k", "a"])
+        shares = sample.select("bucket", "n", F.explode("buckets").alias("other")).groupBy("bucket", "n", "other").agg(F.count("*").cast("double").alias("c"))
+        alike = shares.groupBy("bucket", "n").agg((F.sum(F.col("c") * F.col("c")) / F.sum("c") / F.first("n")).alias("alike"))
+        return stored(alike.where(F.col("alike") < ALIKE).select("bucket"), name)
+
+    # Sets that have company are moved once; each brings along the buckets that it is split in first.
+    mixed = unlike(level, "mixed0")
+    company = level.join(mixed.withColumn("apart", F.lit(True)), "bucket", "left").groupBy("k", "a").agg(F.collect_list(F.when(F.col("apart"), F.col("bucket"))).alias("apart"))
+    held = stored(scanned.select("k", "a", "size", "shingles").join(company, ["k", "a"]).dropDuplicates(["k", "a"]), "sets")
+    apart = held.where(F.size("apart") > 0)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,21 +214,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
             row = pa.array(row[take])
             yield pa.record_batch({"k": batch.column(batch.schema.get_field_index("k")).take(row), "a": batch.column(batch.schema.get_field_index("a")).take(row), "bucket": pa.array(names[take].view(np.int64))})
 
-    leaves = []
-    for depth in range(1, LEVELS + 1):
-        large = level.where(F.col("n") > BLOCK)
-        # The buckets of a set are a random sample of its shingles: how often members share one tells how alike they are.
-        # So many members of a bucket tell enough; the decision changes how pairs are found, not which.
-        some = large.where(F.pmod(F.xxhash64("k"), F.col("n")) < SAMPLE).withColumn("n", F.least("n", F.lit(SAMPLE)))
-        sample = some.select("k", "a", "bucket", "n").join(classes.select("k", "a", "buckets"), ["k", "a"])
-        shares = sample.select("bucket", "n", F.size("buckets").alias("s"), F.explode("buckets").alias("other")).groupBy("bucket", "n", "other").agg(F.count("*").cast("double").alias("c"))
-        mixed = shares.groupBy("bucket", "n").agg((F.sum(F.col("c") * F.col("c")) / F.sum("c") / F.first("n")).alias("alike")).where(F.col("alike") < ALIKE)
-        mixed = stored(mixed.select("bucket"), f"mixed{depth}")
-        if depth == LEVELS or mixed.isEmpty():
-            break
+    leaves, depth = [], 1
+    parts = apart.select("k", "a", "shingles", F.explode("apart").alias("bucket"))
+    while depth < LEVELS and not mixed.isEmpty():
         leaves.append(level.join(mixed, "bucket", "left_anti"))
-        parts = level.join(mixed, "bucket").select("k", "a", "bucket").join(held, ["k", "a"]).mapInArrow(split, f"k {kind}, a bigint, bucket bigint")
-        level = stored(counted(parts.distinct()), f"level{depth}")
+        level = stored(counted(parts.mapInArrow(split, f"k {kind}, a bigint, bucket bigint").distinct()), f"level{depth}")
+        depth += 1
+        if depth < LEVELS:
+            mixed = unlike(level, f"mixed{depth}")
+            parts = level.join(mixed, "bucket").select("k", "a", "bucket").join(apart.select("k", "a", "shingles"), ["k", "a"])
     for leaf in leaves:
         level = level.unionByName(leaf)
 
