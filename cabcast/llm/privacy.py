@@ -82,7 +82,8 @@ def revealing_words(texts: DataFrame, remove: float, generalise: float) -> DataF
     A word's disclosure is the share of an entity's information that is known
     once the word is: ``1 - log P(entity | word) / log P(entity)``, where an
     entity's own probability is its rate per document.  Counts cover all
-    texts; surroundings that repeat word for word count once.
+    texts, copies included; only ``SUPPORT`` takes surroundings that repeat
+    word for word as one.
     """
     near = texts.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s")).select(
         ascii_lower(F.col("s.value")).alias("entity"),
@@ -93,8 +94,8 @@ def revealing_words(texts: DataFrame, remove: float, generalise: float) -> DataF
         ).alias("around"),
     )
     near = near.groupBy("entity", "around").agg(F.count("*").alias("n"))
-    pairs = near.select("entity", F.explode(F.array_distinct(words_of(ascii_lower(F.col("around"))))).alias("word"))
-    pairs = pairs.groupBy("entity", "word").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
+    pairs = near.select("entity", "n", F.explode(F.array_distinct(words_of(ascii_lower(F.col("around"))))).alias("word"))
+    pairs = pairs.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count("*").alias("support")).where(F.col("support") >= SUPPORT).drop("support")
     seen = texts.select(F.explode(words_of(ascii_lower(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     known = pairs.join(seen, "word")
     often = near.groupBy("entity").agg(F.sum("n").alias("entities"))
