@@ -49,13 +49,16 @@ def runs_needed(threshold: float, recall: float) -> int:
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: text number and name, sorted.  A shorter text is one shingle."""
+    """Distinct shingles of each text: text number and name, sorted.  A shorter text is one shingle, also one of signs alone."""
     words = split_words(LOWER[data], offsets, ALPHANUMERIC)
     row, n = words.row, np.diff(words.first)
     first = np.arange(len(row))
     first = first[(first + shingle <= words.first[1:][row]) | ((first == words.first[:-1][row]) & (n[row] < shingle))]
     row = row[first]
     name = span_hashes(words.name, first, np.minimum(first + shingle, words.first[1:][row]))
+    signs = np.flatnonzero((n == 0) & (np.diff(offsets) > 0))
+    if len(signs):
+        row, name = np.concatenate([row, signs]), np.concatenate([name, span_hashes(data, offsets[signs], offsets[signs + 1])])
     order = np.lexsort((name, row))
     name, row = name[order], row[order]
     new = np.ones(len(row), bool)
@@ -139,8 +142,9 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", th
     the smallest key with the same shingles; and ``n_links``, how many
     different shingle sets are similar to its own.
 
-    A text of fewer than ``shingle`` words is a single shingle.  Null and
-    empty texts equal each other and nothing else.  Repeated rows are copies.
+    A text of fewer than ``shingle`` words is a single shingle; one without
+    any word equals only texts with the same characters.  Null and empty texts
+    equal each other and nothing else.  Repeated rows are copies.
     Rows with a null key are returned with no class and no links.  Other
     columns are ignored.
     """
