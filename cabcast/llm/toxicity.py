@@ -136,7 +136,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     One row a document: ``key``; ``held_out``, whether its label may not be
     learned from; ``score`` from 0 to 1; and ``predicted``, 1 from 0.5 on.
     Models learn from at most ``training_rows`` labelled texts; a fifth of
-    them calibrates the scores.
+    them is kept from the trees and calibrates the scores.  Where either part
+    lacks a class, trees and calibration both learn from all of them.
 
     Null texts count as empty; equal texts get equal scores.  Without labelled
     texts of both classes every score is the share of toxic ones, 0 if none
@@ -155,9 +156,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
         _featured(sample, lexicon).write.parquet(f"{path}-features")
         rows = spark.read.parquet(f"{path}-features").withColumn("label", F.col("label").cast("double"))
         aside = F.pmod(F.xxhash64("k", F.lit("calibrate")), F.lit(5)) == 0
-        trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where(~aside).coalesce(4).cache())
+        apart = rows.select(aside, "label").distinct().count() == 4
+        learned, calibrating = (rows.where(~aside), rows.where(aside)) if apart else (rows, rows)
+        trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(learned.coalesce(4).cache())
         raw = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
-        steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(rows).select("raw", "label"))
+        steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(calibrating).select("raw", "label"))
         scored = steps.transform(raw(_featured(docs, lexicon)).select("k", "raw"))
     return scored.select(
         F.col("k").alias(key),
