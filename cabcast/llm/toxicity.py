@@ -130,7 +130,7 @@ def _featured(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> DataFr
     return rows.withColumn("features", array_to_vector("x")).drop("x")
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", training_rows: int = TRAINING_ROWS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", training_rows: int = TRAINING_ROWS, row: str | None = None) -> DataFrame:
     """Score every whole text for toxicity.
 
     One row a document: ``key``; ``held_out``, whether its label may not be
@@ -141,13 +141,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
 
     Null texts count as empty; equal texts get equal scores.  Without labelled
     texts of both classes every score is the share of toxic ones, 0 if none
-    is labelled.  Other columns are ignored.
+    is labelled.  ``row`` names a column that tells rows with equal keys apart
+    and is returned too.  Other columns are ignored.
     """
     spark = docs.sparkSession
     sample = labelled_sample(docs, labels, label, training_rows, text, key)
     sample.write.parquet(path := new_work_path(spark, "toxicity"))
     sample = spark.read.parquet(path)
-    docs = docs.select(F.col(key).alias("k"), F.col(text).alias("text"))
+    names = {"key": key} | ({"row": row} if row else {})
+    docs = docs.select(F.struct(*[F.col(c).alias(name) for name, c in names.items()]).alias("k"), F.col(text).alias("text"))
     lexicon = learn_lexicon(sample)
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < share < 1:
@@ -163,8 +165,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
         steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(calibrating).select("raw", "label"))
         scored = steps.transform(raw(_featured(docs, lexicon)).select("k", "raw"))
     return scored.select(
-        F.col("k").alias(key),
-        held_out(F.col("k")).alias("held_out"),
+        *[F.col(f"k.{name}").alias(c) for name, c in names.items()],
+        held_out(F.col("k.key")).alias("held_out"),
         F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)).alias("score"),
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )

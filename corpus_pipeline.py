@@ -19,33 +19,44 @@ from cabcast.llm.toxicity import toxicity_scores
 from cabcast.session import new_work_path
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which names each row once: the key where it does, or else a number in the order of keys.
+
+    Numbers are written before they are used, so that all who read them see the same.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    number = F.monotonically_increasing_id()
+    path = new_work_path(docs.sparkSession, "rows")
+    docs.withColumn("_row", number).orderBy("doc_id", "_row").withColumn("_row", number).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are predicted to be toxic.  Rows with a null key stay."""
-    toxic = toxicity_scores(docs, table(spark, folder, "labels")).where("predicted = 1")
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that are predicted to be toxic."""
+    rows = told_apart(docs)
+    toxic = toxicity_scores(rows, table(spark, folder, "labels"), row="_row").where("predicted = 1")
+    return rows.join(toxic.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of equal documents.  Of rows that repeat a key one stays; rows with a null key all stay."""
-    copies = exact_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return left
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """Keep one of equal documents, that with the largest key.  Different texts under one key all stay."""
+    rows = told_apart(docs)
+    copies = exact_duplicates(rows, key="_row").where("NOT kept").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest key of each class of near duplicates.  Rows with a null key stay."""
-    others = near_duplicates(docs).where("class_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest key of each class of near duplicates."""
+    rows = told_apart(docs)
+    others = near_duplicates(rows, key="_row").where("class_id != _row").select("_row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data, and words that give it away, in every text; ``n_chars`` follows.  Null texts stay null."""
     text = masked(F.col("text"), F.col("spans"))
-    changed = private_spans(docs).withColumn("text", F.when(F.col("text").isNotNull(), text))
+    changed = private_spans(told_apart(docs), key="_row").withColumn("text", F.when(F.col("text").isNotNull(), text))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return changed.select(docs.columns)
