@@ -32,3 +32,10 @@ def test_toxic_texts_are_dropped_by_row(spark, tmp_path, key):
     spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     got = left(pipeline.drop_toxic, spark, [*rows, (key, "some vile words"), (key, "some kind words")], str(tmp_path))
     assert [x for x in got if x[0] == str(key)] == [(str(key), "some kind words")]
+
+
+def test_revealing_words_are_masked_without_a_key(spark):
+    """The nickname and the address are made up."""
+    rows = [(None, f"{LONG[i]} zorro a@b.com {LONG[i + 50]}") for i in range(4)] + [(i, " ".join(LONG[i : i + 9])) for i in range(10, 60)]
+    got = left(pipeline.mask_personal_data, spark, rows)
+    assert ("None", "w0  [EMAIL] w50") in got and ("10", " ".join(LONG[10:19])) in got
