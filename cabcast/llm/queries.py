@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabcast.llm.byte_pairs import encoded, read_ranks
 from cabcast.llm.exact_duplicates import exact_duplicates
 from cabcast.llm.fingerprints import edit_report
+from cabcast.llm.languages import language_scores
 from cabcast.llm.licenses import license_report
 from cabcast.llm.near_duplicates import near_duplicates
 from cabcast.llm.packing import packed
@@ -81,3 +82,8 @@ def stripped_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Classes and links of near-duplicate documents."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that name it."""
+    return language_scores(table(spark, folder, "documents"))
