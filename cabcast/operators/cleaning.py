@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.geo import CLEANING_BOX, EXPLORATION_BOX, in_box
-from cabcast.functions.time import duration_seconds
+from cabcast.functions.time import duration_seconds, parse_ts
 from cabcast.functions.util import is_number
-from cabcast.sources.trips import WITH_TRIPS, sql_not_nan
+from cabcast.sources.trips import WITH_TRIPS, raw_column, sql_not_nan
 
 # The replay week streamed to the forecaster: [start, end).
 REPLAY_START = dt.datetime(2009, 1, 27)
@@ -47,6 +47,30 @@ def clean_trips(trips: DataFrame, min_miles: float = 0.1, max_minutes: float = 1
     return trips.filter(keep).select(*EVENT_COLUMNS)
 
 
+def rejected_trips(raw: DataFrame, min_miles: float = 0.1, max_minutes: float = 180, box=CLEANING_BOX) -> DataFrame:
+    """Raw trips that ``clean_trips`` does not keep, unchanged, with all the ``reasons``.
+
+    In this order: ``pickup_time`` and ``dropoff_time`` (unreadable), ``distance``
+    (missing or too short), ``duration`` (not positive or too long; needs both
+    times) and ``location`` (pickup missing or outside ``box``).  Together with the
+    kept trips these are all rows, repeated ones included.
+    """
+    times = [parse_ts(raw_column(raw, f"Trip_{end}_DateTime").cast("string")).alias(f"__{end}") for end in ("Pickup", "Dropoff")]
+    # Times are parsed once a row, inside a generator; plain columns would be parsed again for every reason.
+    timed = raw.select("*", F.inline(F.array(F.struct(*times))))
+    miles = raw_column(raw, "Trip_Distance")
+    seconds = duration_seconds("__Pickup", "__Dropoff")
+    faults = {
+        "pickup_time": F.col("__Pickup").isNull(),
+        "dropoff_time": F.col("__Dropoff").isNull(),
+        "distance": miles.isNull() | (miles <= F.lit(float(min_miles))),
+        "duration": (seconds <= 0) | (seconds > F.lit(float(max_minutes) * 60.0)),
+        "location": ~in_box(raw_column(raw, "Start_Lon"), raw_column(raw, "Start_Lat"), box),
+    }
+    reasons = F.array_compact(F.array(*[F.when(fault, F.lit(name)) for name, fault in faults.items()]))
+    return timed.withColumn("reasons", reasons).where(F.size("reasons") > 0).drop("__Pickup", "__Dropoff")
+
+
 def time_slice(df: DataFrame, column: str = "pickup_datetime", start=REPLAY_START, end=REPLAY_END) -> DataFrame:
     """Rows with ``start <= column < end``; null times are dropped."""
     c = F.col(column)
@@ -141,6 +165,24 @@ WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
   AND start_lat BETWEEN 40.5::DOUBLE AND 40.9::DOUBLE
 """
 
+# Raw rows with every reason against them; DuckDB, too, sorts NaN above all numbers.
+REJECTED_TRIPS_SQL = r"""
+SELECT * FROM (
+  SELECT * EXCLUDE (p, d), list_filter([
+      CASE WHEN p IS NULL THEN 'pickup_time' END, CASE WHEN d IS NULL THEN 'dropoff_time' END,
+      CASE WHEN Trip_Distance IS NULL OR Trip_Distance <= 0.1::DOUBLE THEN 'distance' END,
+      CASE WHEN epoch(d) - epoch(p) NOT BETWEEN 1 AND 10800 THEN 'duration' END,
+      CASE WHEN coalesce(Start_Lon BETWEEN -74.3::DOUBLE AND -73.7::DOUBLE AND Start_Lat BETWEEN 40.5::DOUBLE AND 40.9::DOUBLE, false)
+           THEN NULL ELSE 'location' END], lambda x: x IS NOT NULL) AS reasons
+  FROM (SELECT *,
+      CASE WHEN regexp_full_match(Trip_Pickup_DateTime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+           THEN try_strptime(Trip_Pickup_DateTime, '%Y-%m-%d %H:%M:%S') END AS p,
+      CASE WHEN regexp_full_match(Trip_Dropoff_DateTime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+           THEN try_strptime(Trip_Dropoff_DateTime, '%Y-%m-%d %H:%M:%S') END AS d
+    FROM trip_records))
+WHERE len(reasons) > 0
+"""
+
 CLEAN_TRIPS_SQL = f"{WITH_TRIPS}\n{CLEAN_EVENTS_SQL}"
 
 TRIPS_IN_PERIOD_SQL = f"""{WITH_TRIPS}

@@ -141,6 +141,39 @@ def demand_lags(events: DataFrame, steps=(1, 2), grid: float = GRID_SIZE,
     return decorate_demand(lagged, grid, window_minutes, extra=[f"lag_{k}" for k in steps])
 
 
+def next_windows(lagged: DataFrame, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Feature rows of the window after each counted one, whether or not that window has trips.
+
+    A row's own count and first lag are the two lags of the next window, so no
+    row needs another and nothing is shuffled.
+    """
+    following = F.col("window_start") + F.make_interval(mins=F.lit(window_minutes))
+    known = lagged.where(F.col("lag_1").isNotNull()).select(
+        following.alias("window_start"), "zone_lon", "zone_lat", F.col("trip_count").cast("double").alias("lag_1"), F.col("lag_1").alias("lag_2")
+    )
+    ends = (F.col("window_start") + F.make_interval(mins=F.lit(window_minutes))).alias("window_end")
+    return known.select("window_start", ends, "zone_lon", "zone_lat", *calendar_columns("window_start"), "lag_1", "lag_2")
+
+
+def reconcile_counts(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Compare two demand tables, either of which may lack a zone and window.
+
+    Both are stacked and lined up by one aggregation.  ``status`` is
+    ``batch_only``, ``stream_only``, ``equal`` or ``different``; a missing row
+    counts 0 trips.
+    """
+    keys = ["window_start", "zone_lon", "zone_lat"]
+    none = F.lit(None).cast("bigint")
+    both = batch.select(*keys, F.col("trip_count").alias("b"), none.alias("s")).unionByName(stream.select(*keys, none.alias("b"), F.col("trip_count").alias("s")))
+    lined = both.groupBy(*keys).agg(F.sum("b").alias("b"), F.sum("s").alias("s"))
+    status = (
+        F.when(F.col("s").isNull(), "batch_only").when(F.col("b").isNull(), "stream_only")
+        .when(F.col("s") == F.col("b"), "equal").otherwise("different")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(name) for c, name in (("b", "batch_count"), ("s", "stream_count"))]
+    return lined.select(*keys, *counts, status.alias("status")).select(*keys, "batch_count", "stream_count", (F.col("stream_count") - F.col("batch_count")).alias("difference"), "status")
+
+
 def demand_features(lagged: DataFrame) -> DataFrame:
     """Feature rows: demand rows that have both exact lags."""
     return lagged.filter(F.col("lag_1").isNotNull() & F.col("lag_2").isNotNull())
@@ -191,11 +224,6 @@ def split_counts(split_df: DataFrame) -> DataFrame:
     )
 
 
-def train_plus_validation(train: DataFrame, validation: DataFrame) -> DataFrame:
-    """Bag union by column name; nothing is removed."""
-    return train.unionByName(validation)
-
-
 def demand_dispersion(demand: DataFrame) -> DataFrame:
     """Mean, sample spread and variance-to-mean ratio of zone-window demand."""
     n = F.col("trip_count").cast("double")

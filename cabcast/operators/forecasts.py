@@ -166,6 +166,14 @@ def heat_weights(latest: DataFrame, grid: float = GRID_SIZE) -> DataFrame:
     )
 
 
+def zone_error_profile(latest: DataFrame) -> DataFrame:
+    """Per zone: windows, mean demand, mean absolute error and bias (positive where too much is predicted)."""
+    error = F.col("prediction") - F.col("trip_count")
+    return latest.groupBy("zone_lon", "zone_lat").agg(
+        F.count("*").alias("window_count"), F.avg("trip_count").alias("mean_demand"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias")
+    )
+
+
 def window_coverage(log: DataFrame) -> DataFrame:
     """Rows, distinct windows, first and last window of a prediction log."""
     return log.agg(
@@ -245,6 +253,12 @@ SELECT rank, window_start, zone_lon, zone_lat, trip_count, prediction FROM (
 WHERE rank <= 20 ORDER BY rank
 """
 
+ZONE_ERROR_PROFILE_SQL = f"""
+SELECT zone_lon, zone_lat, count(*)::BIGINT AS window_count, avg(trip_count) AS mean_demand,
+       avg(abs(prediction - trip_count)) AS mae, avg(prediction - trip_count) AS bias
+FROM ({LATEST_FORECASTS_SQL}) GROUP BY zone_lon, zone_lat
+"""
+
 FORECAST_METRICS_SQL = f"""
 SELECT count(*)::BIGINT AS row_count, sqrt(avg((prediction - trip_count) ^ 2)) AS rmse,
        avg(abs(prediction - trip_count)) AS mae,

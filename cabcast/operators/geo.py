@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.geo import EXPLORATION_BOX, grid_cell, in_box, pixel_intensity, pixel_rgba, pixel_xy, resolve_box, zone_corner
-from cabcast.functions.util import is_number
+from cabcast.functions.util import col, is_number
 from cabcast.operators.cleaning import POINT_COLUMNS
 
 
@@ -90,6 +92,32 @@ def pair_density(trips: DataFrame, box=EXPLORATION_BOX) -> DataFrame:
     return cells.select("hour", *[zone_corner(c).alias(name) for c, name in names], "trip_count")
 
 
+def map_squares(lon, lat, zoom: int) -> tuple[Column, Column]:
+    """Column and row of a point's square on a web map (Mercator) with ``2 ** (zoom + 2)`` squares a side."""
+    side, angle = F.lit(float(1 << (zoom + 2))), F.radians(lat)
+    x = F.floor((col(lon) + 180) / 360 * side)
+    y = F.floor((1 - F.log(F.tan(angle) + 1 / F.cos(angle)) / math.pi) / 2 * side)
+    return x.cast("int"), y.cast("int")
+
+
+def map_clusters(trips: DataFrame, zooms=range(11, 17), box=EXPLORATION_BOX) -> DataFrame:
+    """Clusters of all pickups and dropoffs inside ``box`` for every zoom level, with mean points and counts.
+
+    Trips are read and counted once, at the deepest zoom.  The squares of the
+    others are sums of four: halving a square's place gives that of its parent.
+    """
+    deepest = max(zooms)
+    ends = F.array(*[F.struct(F.lit(layer).alias("layer"), F.col(lon).alias("lon"), F.col(lat).alias("lat")) for layer, (lon, lat) in POINT_COLUMNS.items()])
+    points = trips.select(F.inline(ends)).where(is_number("lon") & is_number("lat") & in_box("lon", "lat", box))
+    x, y = map_squares("lon", "lat", deepest)
+    counted = points.groupBy("layer", x.alias("x"), y.alias("y")).agg(F.sum("lon").alias("lon"), F.sum("lat").alias("lat"), F.count("*").alias("trip_count"))
+    up = counted.withColumn("zoom", F.explode(F.array(*[F.lit(z) for z in zooms])))
+    halved = [F.expr(f"shiftright({c}, {deepest} - zoom)").alias(c) for c in ("x", "y")]
+    total = up.groupBy("layer", "zoom", *halved).agg(F.sum("lon").alias("lon"), F.sum("lat").alias("lat"), F.sum("trip_count").alias("trip_count"))
+    mean = [(F.col(c) / F.col("trip_count")).alias(c) for c in ("lon", "lat")]
+    return total.select("layer", "zoom", "x", "y", *mean, "trip_count")
+
+
 # DuckDB SQL over ``trip_records``.
 def _pickups_sql() -> str:
     from cabcast.sources.trips import WITH_TRIPS, sql_not_nan
@@ -124,3 +152,22 @@ SELECT coalesce(sum(trip_count), 0)::BIGINT AS total_points, coalesce(max(trip_c
        count(*)::BIGINT AS occupied_pixels
 FROM ({RASTER_COUNTS_SQL})
 """
+
+# Each zoom counted on its own, from the points.
+def _clusters_sql() -> str:
+    from cabcast.sources.trips import WITH_TRIPS, sql_not_nan
+
+    return f"""{WITH_TRIPS},
+p AS (SELECT 'pickup' AS layer, start_lon AS lon, start_lat AS lat FROM trips
+      UNION ALL SELECT 'dropoff', end_lon, end_lat FROM trips)
+SELECT layer, zoom::INTEGER AS zoom, floor((lon + 180) / 360 * 2 ** (zoom + 2))::INTEGER AS x,
+       floor((1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * 2 ** (zoom + 2))::INTEGER AS y,
+       avg(lon) AS lon, avg(lat) AS lat, count(*)::BIGINT AS trip_count
+FROM p, range(11, 17) z(zoom)
+WHERE lon BETWEEN -74.30::DOUBLE AND -73.65::DOUBLE AND lat BETWEEN 40.45::DOUBLE AND 40.95::DOUBLE
+  AND {sql_not_nan('lon')} AND {sql_not_nan('lat')}
+GROUP BY 1, 2, 3, 4
+"""
+
+
+MAP_CLUSTERS_SQL = _clusters_sql()

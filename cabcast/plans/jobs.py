@@ -11,12 +11,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabcast.operators import cleaning, demand, forecasts, geo, profiling, reports
-from cabcast.plans import models, tables, training
-from cabcast.session import ensure_utc
-from cabcast.sources.messages import decode_messages
+from cabcast.plans import models, replay, report, tables, training
+from cabcast.session import ensure_utc, new_work_path, stable_work_path
+from cabcast.sources.messages import decode_messages, message_stream
 from cabcast.sources.trips import normalize_trips, raw_period
+from cabcast.streaming import archive, lateness
+from cabcast.streaming.forecaster import ZoneForecastStream
 
 replay_log = logging.getLogger("cabcast.replay")
 
@@ -53,6 +56,13 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_trips(_trips(spark, data_dir))
 
 
+def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips that cleaning rejects, with all reasons, written as a table."""
+    path = new_work_path(spark, "rejected_trips")
+    cleaning.rejected_trips(_raw(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def trips_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips picked up in the replay week."""
     return cleaning.trips_in_period(_replay_trips(spark, data_dir))
@@ -216,6 +226,11 @@ def point_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.point_density(_trips(spark, data_dir))
 
 
+def map_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of all pickups and dropoffs for six zoom levels of a web map."""
+    return geo.map_clusters(_trips(spark, data_dir))
+
+
 def raster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per pixel of a 2200 x 1600 raster over the exploration box."""
     return geo.raster_counts(_trips(spark, data_dir))
@@ -264,6 +279,11 @@ def window_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.window_mae(_latest(spark, data_dir))
 
 
+def zone_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone, error and bias of the final predictions, to find zones that are served badly."""
+    return forecasts.zone_error_profile(_latest(spark, data_dir))
+
+
 def heat_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell-centre points weighted by one global maximum, for heat maps."""
     return forecasts.heat_weights(_latest(spark, data_dir))
@@ -349,6 +369,16 @@ def validation_error_by_quantile(spark: SparkSession, data_dir: str) -> DataFram
     return training.validation_error_by_quantile(spark, data_dir)
 
 
+def surge_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the models beat repeating the last count, on demand surges and elsewhere."""
+    return training.surge_errors_job(spark, data_dir)
+
+
+def top_test_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest predictions of the refitted model in the test weeks."""
+    return training.top_test_forecasts(spark, data_dir)
+
+
 def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model row scored with the saved forecasting model."""
     return training.score_demand(spark, data_dir)
@@ -373,17 +403,15 @@ def permute_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streaming ----------------------------------------------------------------
 
-def _replay_stream(spark: SparkSession, data_dir: str, with_model: bool):
+def _replay_stream(spark: SparkSession, data_dir: str, with_model: bool, ahead: bool = False):
     """Replay the landed messages through the streaming forecaster to completion."""
-    from cabcast.session import new_work_path
-    from cabcast.sources.messages import message_stream
-    from cabcast.streaming.forecaster import ZoneForecastStream
-
     ensure_utc(spark)
+    if with_model:
+        training.ensure_trained(spark, data_dir)
     model = training.saved_model(spark, data_dir) if with_model else None
     landed = tables.table_path(data_dir, tables.TRIP_MESSAGES)
     partitions = spark.read.parquet(landed).select("topic", "partition").distinct().count()
-    forecaster = ZoneForecastStream(new_work_path(spark, "zone_forecast_stream"), model, partitions=partitions)
+    forecaster = ZoneForecastStream(new_work_path(spark, "zone_forecast_stream"), model, partitions=partitions, ahead=ahead)
     forecaster.run_available(message_stream(spark, landed))
     forecaster.finish(spark)
     return forecaster
@@ -419,6 +447,39 @@ def micro_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_stream(spark, data_dir, True).metrics(spark)
 
 
+def next_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of each active zone in the coming 15 minutes, also where no trip follows."""
+    return _replay_stream(spark, data_dir, True, ahead=True).next_forecasts(spark)
+
+
+def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    landed = message_stream(spark, tables.table_path(data_dir, tables.TRIP_MESSAGES))
+    return archive.archive_events(landed, new_work_path(spark, "event_archive"))
+
+
+def archive_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every streamed pickup event once, late ones included, with its first publication."""
+    return archive.distinct_events(_archive(spark, data_dir))
+
+
+def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed events that come too late to be counted, and the latest pickup each was measured against."""
+    late = lateness.late_events(_archive(spark, data_dir))
+    return late.select("topic", "partition", "offset", F.col("timestamp").alias("published_at"), *cleaning.EVENT_COLUMNS, "window_end", "max_pickup")
+
+
+def reconcile_stream_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed demand against demand counted in batch, for every zone and window of either."""
+    batch = cleaning.time_slice(demand.zone_demand(cleaning.clean_trips(_replay_trips(spark, data_dir))), "window_start")
+    return demand.reconcile_counts(batch, stream_zone_counts(spark, data_dir))
+
+
+def replayed_demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replay week published to a topic and counted, with lags, in Spark's state store."""
+    return replay.replayed_lags(replay.replay_events(_replay_trips(spark, data_dir)))
+
+
 # ---- replay, report and export ------------------------------------------------
 
 def live_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,42 +494,29 @@ def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the replay week's clean events in time order and return the table."""
-    from cabcast.plans import replay
-    from cabcast.session import new_work_path
-
-    table, count = replay.prepare_stream_events(spark, _replay_trips(spark, data_dir), new_work_path(spark, "clean_events"))
+    """Replace the table of the replay week's clean events, in time order, and return it."""
+    table, count = replay.prepare_stream_events(spark, _replay_trips(spark, data_dir), stable_work_path(spark, "clean_events", data_dir))
     replay_log.info("wrote %d clean replay events", count)
     return table
 
 
 def first_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50,000 replay events in time order, numbered."""
-    from cabcast.plans import replay
-
     return replay.first_events(replay.replay_events(_replay_trips(spark, data_dir)))
 
 
 def publish_trip_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed JSON messages of the first replay events, as they would be published."""
-    from cabcast.plans import replay
-
-    return replay.event_messages(replay.first_events(replay.replay_events(_replay_trips(spark, data_dir))))
+    """Publish the first replay events to a new topic in time order; return the keyed JSON messages."""
+    return replay.publish_to_files(replay.replay_events(_replay_trips(spark, data_dir)), new_work_path(spark, "topic"))
 
 
 def explore_trips_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exploration table of the raw trips, written under one folder; returns the index."""
-    from cabcast.plans import report
-    from cabcast.session import new_work_path
-
     return report.explore_trips_report(spark, _raw(spark, data_dir), new_work_path(spark, "trip_report"))
 
 
 def export_forecast_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-window playback frames with MAE, written as JSON lines and read back."""
-    from cabcast.plans import report
-    from cabcast.session import new_work_path
-
     ensure_utc(spark)
     return report.export_forecast_frames(spark, tables.forecast_log(spark, data_dir), new_work_path(spark, "frames"))
 
@@ -481,8 +529,6 @@ def rejected_tuned_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch of the replayed stream: decoded events, late events, running maximum pickup."""
-    from pyspark.sql import functions as F
-
     fc = _replay_stream(spark, data_dir, False)
     progress = fc.read(spark, "progress")
     if progress is None:

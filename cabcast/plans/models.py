@@ -181,22 +181,28 @@ def arranged(train: DataFrame) -> DataFrame:
     return train.repartition(math.ceil(rows / ROWS_PER_PARTITION), *train.columns).sortWithinPartitions(*train.columns)
 
 
-def fit_family(train: DataFrame, family: str, params: dict[str, float] | None = None,
-               feature_cols=FEATURE_COLS, label_col: str = LABEL_COL) -> FitResult:
-    """Fit one family and time the fit (wall clock)."""
-    params = DEFAULT_PARAMS[family] if params is None else params
-    estimator = build_estimator(family, params, feature_cols, label_col)
+def fit_families(train: DataFrame, params: dict[str, dict[str, float]], feature_cols=FEATURE_COLS, label_col: str = LABEL_COL) -> dict[str, FitResult]:
+    """Fit several families, each with its parameters, on rows that are arranged and kept once; time each fit (wall clock)."""
+    estimators = {family: build_estimator(family, values, feature_cols, label_col) for family, values in params.items()}
     source = persisted(train)
     data = persisted(arranged(source))
+    fits = {}
     try:
         data.count()
-        started = time.perf_counter()
-        model = estimator.fit(data)
-        seconds = time.perf_counter() - started
+        for family, estimator in estimators.items():
+            started = time.perf_counter()
+            model = estimator.fit(data)
+            fits[family] = FitResult(family, dict(params[family]), model, time.perf_counter() - started)
     finally:
         data.unpersist()
         source.unpersist()
-    return FitResult(family, dict(params), model, seconds)
+    return fits
+
+
+def fit_family(train: DataFrame, family: str, params: dict[str, float] | None = None,
+               feature_cols=FEATURE_COLS, label_col: str = LABEL_COL) -> FitResult:
+    """Fit one family and time the fit (wall clock)."""
+    return fit_families(train, {family: DEFAULT_PARAMS[family] if params is None else params}, feature_cols, label_col)[family]
 
 
 def predictions(model: PipelineModel, rows: DataFrame, keep=("window_start", "zone_lon", "zone_lat", LABEL_COL)) -> DataFrame:
@@ -221,25 +227,21 @@ COMPARISON_SCHEMA = T.StructType([
 
 
 def compare_models(spark: SparkSession, split_df: DataFrame, params: dict[str, dict[str, float]],
-                   families=FAMILIES, fitter=None) -> tuple[DataFrame, dict[str, FitResult]]:
+                   families=FAMILIES) -> tuple[DataFrame, dict[str, FitResult]]:
     """Fit each family on train; metrics on train and validation; pick the lowest validation MAE.
 
     Returns the ten-row comparison and the fitted models.  Metrics of both
     splits come from one grouped aggregation per family.
     """
-    train = persisted(split_df.filter(F.col("split") == "train"))
     scored_rows = persisted(split_df.filter(F.col("split").isin("train", "validation")))
-    fits: dict[str, FitResult] = {}
     metrics: dict[tuple[str, str], dict] = {}
     try:
-        for family in families:
-            fit = (fitter or fit_family)(train, family, params.get(family))
-            fits[family] = fit
+        fits = fit_families(scored_rows.filter(F.col("split") == "train"), {f: params.get(f) or DEFAULT_PARAMS[f] for f in families})
+        for family, fit in fits.items():
             rows = regression_metrics(fit.model.transform(scored_rows), LABEL_COL, "prediction", by=["split"]).collect()
             for r in rows:
                 metrics[(family, r["split"])] = r.asDict()
     finally:
-        train.unpersist()
         scored_rows.unpersist()
     order = {f: i for i, f in enumerate(FAMILIES)}
 
@@ -262,12 +264,9 @@ def selected_family(comparison: DataFrame) -> str:
     return comparison.filter("selected").select("family").first()["family"]
 
 
-def refit_best(split_df: DataFrame, family: str, params: dict[str, float] | None = None,
-               fitter=None) -> tuple[FitResult, DataFrame]:
-    """Refit on train plus validation (bag union) and predict the test rows once."""
-    train = split_df.filter(F.col("split") == "train")
-    validation = split_df.filter(F.col("split") == "validation")
-    fit = (fitter or fit_family)(train.unionByName(validation), family, params)
+def refit_best(split_df: DataFrame, family: str, params: dict[str, float] | None = None) -> tuple[FitResult, DataFrame]:
+    """Refit on train and validation rows together and predict the test rows once."""
+    fit = fit_family(split_df.filter(F.col("split").isin("train", "validation")), family, params)
     test = split_df.filter(F.col("split") == "test")
     return fit, predictions(fit.model, test)
 

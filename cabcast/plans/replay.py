@@ -8,12 +8,19 @@ turned into keyed JSON messages for the topic the forecaster consumes.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.codec import encode_event, message_key
 from cabcast.operators.cleaning import EVENT_COLUMNS, REPLAY_END, REPLAY_START, clean_trips, time_slice
-from cabcast.session import shared_dir
+from cabcast.session import new_work_path, shared_dir
+from cabcast.sources import topic
+from cabcast.sources.events import current_events, publish_version
+from cabcast.sources.messages import EVENT_COLUMNS as DECODED_COLUMNS
+from cabcast.sources.messages import decode_messages, message_stream
+from cabcast.streaming.watermarked import closing_message, run_to_table, watermarked_lags
 
 REPLAY_LIMIT = 50000
 ORDER = list(EVENT_COLUMNS)  # pickup_datetime, start_lon, start_lat
@@ -50,11 +57,17 @@ def write_events(events: DataFrame, path: str, partitions: int | None = None) ->
     return int(observed.get["rows"])
 
 
-def prepare_stream_events(spark: SparkSession, trips: DataFrame, out_path: str,
+def prepare_stream_events(spark: SparkSession, trips: DataFrame, table: str,
                           start=REPLAY_START, end=REPLAY_END) -> tuple[DataFrame, int]:
-    """Write the replay week's clean events to a new table and return (table, written row count)."""
-    count = write_events(replay_events(trips, start, end), out_path)
-    return spark.read.parquet(out_path), count
+    """Replace the clean-events table by the replay week's events and return (table, written row count).
+
+    Every run writes a version of its own and then makes it the current one, so
+    readers never see half a table and no earlier file is removed.
+    """
+    version = f"data-{uuid.uuid4().hex[:12]}"
+    count = write_events(replay_events(trips, start, end), f"{table}/{version}")
+    publish_version(spark, table, version)
+    return current_events(spark, table), count
 
 
 def with_sequence(df: DataFrame, order_cols) -> DataFrame:
@@ -139,6 +152,29 @@ def publish_events(messages: DataFrame, servers: str, topic: str, **kafka_option
     writer.save()
 
 
+def publish_to_files(events: DataFrame, path: str, limit: int = REPLAY_LIMIT, partitions: int = 4) -> DataFrame:
+    """Publish the first ``limit`` events (0: all) to a topic kept as files; return the messages sent."""
+    messages = event_messages(first_events(events, limit))
+    topic.publish(messages, path, partitions=partitions)
+    return messages
+
+
+def replayed_lags(events: DataFrame, per_trigger: int | None = None) -> DataFrame:
+    """Zone demand and lags of a whole replay, counted from a topic in Spark's state store.
+
+    All events are published in order, then a message that closes their
+    windows.  One row per zone and window that has trips and both lags.
+    """
+    spark, path = events.sparkSession, new_work_path(events.sparkSession, "replay")
+    numbered = event_messages(first_events(events, 0))
+    sent = topic.publish(numbered, f"{path}/topic")
+    last = events.agg(F.max("pickup_datetime")).first()[0]
+    topic.publish(closing_message(spark, sent + 1, last), f"{path}/topic")
+    stream = decode_messages(message_stream(spark, f"{path}/topic", per_trigger)).select(*DECODED_COLUMNS)
+    rows = run_to_table(watermarked_lags(stream), f"{path}/demand", f"{path}/progress")
+    return rows.dropna(subset=["trip_count", "lag_1", "lag_2"])
+
+
 # DuckDB SQL over ``trip_records``: the replay week's clean events, and the
 # first 50,000 of them in order.
 def _replay_sql() -> str:
@@ -154,6 +190,16 @@ WHERE pickup_datetime >= TIMESTAMP '2009-01-27 00:00:00' AND pickup_datetime < T
 
 PREPARE_STREAM_EVENTS_SQL = _replay_sql()
 
+
+def _replayed_lags_sql() -> str:
+    from cabcast.operators.demand import DEMAND_COLS_SQL, demand_ctes
+
+    ctes = demand_ctes(PREPARE_STREAM_EVENTS_SQL, prefix="WITH unused AS (SELECT 1)")
+    return f"{ctes}\nSELECT {DEMAND_COLS_SQL}, lag_1, lag_2 FROM lagged WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL"
+
+
+REPLAYED_LAGS_SQL = _replayed_lags_sql()
+
 FIRST_EVENTS_SQL = f"""
 SELECT seq, pickup_datetime, start_lon, start_lat FROM (
   SELECT row_number() OVER (ORDER BY pickup_datetime, start_lon, start_lat)::BIGINT AS seq, *

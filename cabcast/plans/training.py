@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cabcast.operators import cleaning, demand
 from cabcast.operators.demand import FEATURE_COLS, LABEL_COL, TEST_FROM, VALIDATION_FROM
-from cabcast.operators.forecasts import error_by_quantile, regression_metrics, residuals
+from cabcast.operators.forecasts import error_by_quantile, regression_metrics, residuals, top_forecasts
 from cabcast.operators.permutation import permuted_copies
 from cabcast.plans import models, tables
 from cabcast.session import ensure_utc, new_work_path, shared_dir, stable_work_path
@@ -52,8 +52,13 @@ def build_training_table(spark: SparkSession, trips: DataFrame, out_path: str) -
     Writing cuts the lineage, so every later fit starts from the stored
     table rather than recomputing cleaning and lags.
     """
-    training_frame(trips).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    return build_table(training_frame(trips), out_path)
+
+
+def build_table(frame: DataFrame, out_path: str) -> DataFrame:
+    """Write model rows and return them read back."""
+    frame.write.mode("errorifexists").parquet(out_path)
+    return frame.sparkSession.read.parquet(out_path)
 
 
 def training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,17 +113,41 @@ def compare_demand_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison
 
 
-def refit_best_model(spark: SparkSession, data_dir: str, family: str | None = None) -> DataFrame:
-    """Refit the chosen family (default: the comparison's pick) and predict the test weeks."""
-    split_df = split_rows(spark, data_dir)
+def refit_best_model(spark: SparkSession, data_dir: str, family: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Refit the chosen family (default: the comparison's pick), save the model and predict the test weeks.
+
+    A given ``model_path`` must not exist yet.
+    """
+    table = build_table(split_rows(spark, data_dir), new_work_path(spark, "training_table"))
     params = resolved_params(spark, data_dir)
     if family is None:
-        comparison, _ = models.compare_models(spark, split_df, params)
+        comparison, _ = models.compare_models(spark, table, params)
         family = models.selected_family(comparison)
-    fit, test_pred = models.refit_best(split_df, family, params[family])
+    fit, test_pred = models.refit_best(table, family, params[family])
+    save_refit(fit, test_pred, model_path or models.new_attempt(stable_work_path(spark, "refits", *_dataset_fingerprint(spark, data_dir))))
     return test_pred
 
 
+def save_refit(fit: models.FitResult, test_pred: DataFrame, path: str) -> dict:
+    """Measure a refit model on its test predictions, save it with its metadata, and return those."""
+    test = regression_metrics(test_pred, LABEL_COL, "prediction").first()
+    metadata = {
+        "best_model_name": fit.family,
+        "best_params": json.dumps(fit.params, sort_keys=True),
+        "feature_cols": list(FEATURE_COLS),
+        "label_col": LABEL_COL,
+        "train_until": VALIDATION_FROM.date().isoformat(),
+        "validation_from": VALIDATION_FROM.date().isoformat(),
+        "validation_until": TEST_FROM.date().isoformat(),
+        "test_from": TEST_FROM.date().isoformat(),
+        "test_rmse": test["rmse"],
+        "test_mae": test["mae"],
+        "test_r2": test["r2"],
+    }
+    models.save_model(fit.model, path, metadata)
+    return metadata
+
+
 def _dataset_fingerprint(spark: SparkSession, data_dir: str) -> list[str]:
     """The folder, and the name, size and time of each file of the tables that models are trained on."""
     parts = [data_dir]
@@ -154,21 +183,7 @@ def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | No
     comparison, _ = models.compare_models(spark, table, params)
     best = models.selected_family(comparison)
     fit, test_pred = models.refit_best(table, best, params[best])
-    test = regression_metrics(test_pred, LABEL_COL, "prediction").first()
-    metadata = {
-        "best_model_name": best,
-        "best_params": json.dumps(fit.params, sort_keys=True),
-        "feature_cols": list(FEATURE_COLS),
-        "label_col": LABEL_COL,
-        "train_until": VALIDATION_FROM.date().isoformat(),
-        "validation_from": VALIDATION_FROM.date().isoformat(),
-        "validation_until": TEST_FROM.date().isoformat(),
-        "test_from": TEST_FROM.date().isoformat(),
-        "test_rmse": test["rmse"],
-        "test_mae": test["mae"],
-        "test_r2": test["r2"],
-    }
-    models.save_model(fit.model, model_path, metadata)
+    metadata = save_refit(fit, test_pred, model_path)
     table.unpersist()
     return spark.createDataFrame(
         [metadata],
@@ -178,17 +193,19 @@ def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | No
     )
 
 
-def saved_model(spark: SparkSession, data_dir: str, train_if_missing: bool = True):
-    """The model trained on a data folder's tables: loaded, or trained once and saved."""
+def saved_model(spark: SparkSession, data_dir: str):
+    """The latest model trained on a data folder's tables; a missing one is an error."""
     base = stable_work_path(spark, "models", *_dataset_fingerprint(spark, data_dir))
     found = models.find_saved(base)
     if found is None:
-        if not train_if_missing:
-            raise FileNotFoundError(f"no saved model under {base}")
+        raise FileNotFoundError(f"no saved model under {base}: run train_demand_models first")
+    return models.load_model(found)[0]
+
+
+def ensure_trained(spark: SparkSession, data_dir: str) -> None:
+    """Train and save a model where the data folder's tables have none yet."""
+    if models.find_saved(stable_work_path(spark, "models", *_dataset_fingerprint(spark, data_dir))) is None:
         train_demand_models(spark, data_dir)
-        found = models.find_saved(base)
-    model, _ = models.load_model(found)
-    return model
 
 
 # ---- diagnostics --------------------------------------------------------------------
@@ -241,6 +258,35 @@ def permutation_importance_job(spark: SparkSession, data_dir: str, family: str =
     return permutation_importance(fit.model, validation, FEATURE_COLS, n_repeats, seed)
 
 
+def surge_errors(rows: DataFrame, fitted: dict, surge: float = 3.0) -> DataFrame:
+    """Error of each fitted model and of repeating the last count, on demand surges and elsewhere.
+
+    A row is a surge when its label is at least ``surge`` times its first lag.
+    All models score a row in one pass, and one aggregation follows.
+    """
+    names, scored = list(rows.columns), rows
+    for name, model in fitted.items():
+        scored = model.transform(scored).select(*names, F.col("prediction").alias(f"by_{name}"))
+        names.append(f"by_{name}")
+    guesses = [F.struct(F.lit(name).alias("forecaster"), F.col(f"by_{name}").alias("guess")) for name in fitted]
+    guesses.append(F.struct(F.lit("last_count").alias("forecaster"), F.col("lag_1").alias("guess")))
+    each = scored.select(LABEL_COL, (F.col(LABEL_COL) >= surge * F.col("lag_1")).alias("surge"), F.inline(F.array(*guesses)))
+    error = F.col("guess") - F.col(LABEL_COL)
+    return each.groupBy("forecaster", "surge").agg(F.count("*").alias("row_count"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"))
+
+
+def surge_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All families fitted on the training weeks and judged on the validation rows."""
+    table = build_table(split_rows(spark, data_dir), new_work_path(spark, "training_table"))
+    fits = models.fit_families(table.filter(F.col("split") == "train"), resolved_params(spark, data_dir))
+    return surge_errors(table.filter(F.col("split") == "validation"), {family: fit.model for family, fit in fits.items()})
+
+
+def top_test_forecasts(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` zones and windows of the test period with the highest predicted demand, ranked."""
+    return top_forecasts(refit_best_model(spark, data_dir).withColumnRenamed(LABEL_COL, "trip_count"), k)
+
+
 def validation_error_by_quantile(spark: SparkSession, data_dir: str, family: str = "gbt") -> DataFrame:
     """Validation error of a fitted family per quartile bucket of actual demand."""
     scored = fit_and_predict_validation(spark, data_dir, family)
@@ -249,6 +295,7 @@ def validation_error_by_quantile(spark: SparkSession, data_dir: str, family: str
 
 def score_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every model row, all splits, with the saved forecasting model."""
+    ensure_trained(spark, data_dir)
     model = saved_model(spark, data_dir)
     rows = split_rows(spark, data_dir)
     return models.predictions(model, rows, keep=("window_start", "zone_lon", "zone_lat", LABEL_COL, "split")) \
@@ -276,6 +323,7 @@ def backfill_forecast(trips: DataFrame, model, predict_from=PREDICT_FROM, predic
 
 def backfill_zone_forecast(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Run the backfill, write the scored rows as a table and return it."""
+    ensure_trained(spark, data_dir)
     model = saved_model(spark, data_dir)
     out_path = out_path or new_work_path(spark, "backfill_predictions")
     backfill_forecast(tables.trips(spark, data_dir), model).write.mode("errorifexists").parquet(out_path)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -66,6 +66,14 @@ def _resolve(raw: DataFrame, name: str) -> str | None:
     return None
 
 
+def raw_column(raw: DataFrame, name: str) -> Column:
+    """A raw column by its name, in either spelling of the distance; a missing one is an error."""
+    actual = _resolve(raw, name)
+    if actual is None:
+        raise MissingColumnError(f"trip table lacks required columns: {name}")
+    return F.col(f"`{actual}`")
+
+
 def normalize_trips(raw: DataFrame) -> DataFrame:
     """Rename the 18 raw columns to lower case and cast them once.
 

@@ -14,8 +14,9 @@ time slot (``slots``), the last position of each partition (``heads``) and
 ``progress``.  Snapshots cover open windows only, so their size does not grow
 with the stream.  The batch also writes, under ``epoch=E``: ``updates``
 (running totals it changed), ``live`` (forecasts from running counts), and for
-windows that closed ``final_counts``, ``status``, ``predictions`` and
-``metrics``.
+windows that closed ``final_counts``, ``predictions`` and ``metrics``.  With
+``ahead``, ``issued`` has forecasts of coming windows from the counts so far, and
+``next`` those from final counts.
 
 All of an epoch's tables are replaced together, so a retried batch, or one
 that follows ``finish``, leaves one row per zone and window.  ``finish``
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.geo import GRID_SIZE, grid_cell
 from cabcast.functions.time import WINDOW_MINUTES, window_seconds
-from cabcast.operators.demand import DEMAND_COLS, decorate_demand, lean_lags
+from cabcast.operators.demand import DEMAND_COLS, decorate_demand, lean_lags, next_windows
 from cabcast.operators.forecasts import residuals
 from cabcast.sources.messages import decode_messages
 from cabcast.streaming.lateness import LATENESS_SECONDS, ORDER_COLS, first_positions, slot_seconds
@@ -45,6 +46,7 @@ PREDICT_FROM = dt.datetime(2009, 1, 27, 0, 45)
 
 PREDICTION_COLS = ["window_start", "window_end", "zone_lon", "zone_lat", "trip_count",
                    "lag_1", "lag_2", "prediction", "error", "abs_error"]
+NEXT_COLS = ["window_start", "window_end", "zone_lon", "zone_lat", "lag_1", "lag_2", "prediction"]
 STATUS_COLS = ["window_start", "zone_lon", "zone_lat", "trip_count", "lag_1", "lag_2", "status"]
 
 
@@ -75,7 +77,7 @@ class ZoneForecastStream:
 
     def __init__(self, root: str, model=None, lateness_seconds: int = LATENESS_SECONDS,
                  window_minutes: int = WINDOW_MINUTES, grid: float = GRID_SIZE,
-                 predict_from=PREDICT_FROM, steps=(1, 2), partitions: int = 1):
+                 predict_from=PREDICT_FROM, steps=(1, 2), partitions: int = 1, ahead: bool = False):
         self.root = root.rstrip("/")
         self.model = model
         self.lateness = int(lateness_seconds)
@@ -85,6 +87,7 @@ class ZoneForecastStream:
         self.predict_from = predict_from
         self.steps = tuple(steps)
         self.partitions = partitions
+        self.ahead = ahead and model is not None
 
     # ---- storage ------------------------------------------------------------
     def path(self, table: str, epoch: int | None = None) -> str:
@@ -179,13 +182,21 @@ class ZoneForecastStream:
         live = self._write(score_ready(warmup_status(rows, self.predict_from), self.model).withColumn("epoch_id", F.lit(epoch)), "live", epoch)
         for row in live.orderBy(F.desc("prediction"), "window_start", "zone_lon", "zone_lat").limit(10).collect():
             log.info("batch %s: zone %s, %s at %s: %s trips expected", epoch, row["zone_lon"], row["zone_lat"], row["window_start"], row["prediction"])
+        if self.ahead:
+            self._write(self._coming(rows).withColumn("epoch_id", F.lit(epoch)), "issued", epoch)
+
+    def _coming(self, counted: DataFrame) -> DataFrame:
+        """Forecasts of the windows after counted ones, made before their trips arrive."""
+        coming = next_windows(counted, self.window_minutes).where(F.col("window_start") >= F.lit(self.predict_from))
+        return self.model.transform(coming).select(*NEXT_COLS)
 
     def _finalize(self, closing: DataFrame, epoch: int, report: bool) -> None:
         """Replace the epoch's final tables by the windows that close now, perhaps none."""
         spark = closing.sparkSession
         final = self._write(decorate_demand(closing, self.grid, self.window_minutes, extra=self._lag_cols()), "final_counts", epoch)
-        status = self._write(warmup_status(final, self.predict_from).select(*STATUS_COLS), "status", epoch)
-        skipped = {r["status"]: r["count"] for r in status.groupBy("status").count().collect()}
+        if self.ahead:
+            self._write(self._coming(final), "next", epoch)
+        skipped = {r["status"]: r["count"] for r in warmup_status(final, self.predict_from).groupBy("status").count().collect()}
         scored, mae = 0, None
         if self.model is not None:
             predictions = self._write(score_ready(warmup_status(final, self.predict_from), self.model), "predictions", epoch)
@@ -239,8 +250,8 @@ class ZoneForecastStream:
 
     def status(self, spark: SparkSession) -> DataFrame:
         """Every final zone-window with its lags and warm-up status."""
-        df = self.read(spark, "status")
-        return df.select(*STATUS_COLS) if df is not None else spark.createDataFrame([], STATUS_SCHEMA)
+        df = self.read(spark, "final_counts")
+        return warmup_status(df, self.predict_from).select(*STATUS_COLS) if df is not None else spark.createDataFrame([], STATUS_SCHEMA)
 
     def predictions(self, spark: SparkSession) -> DataFrame:
         """Scored final rows, one per zone and window."""
@@ -255,6 +266,11 @@ class ZoneForecastStream:
         last = df.groupBy("window_start", "zone_lon", "zone_lat").agg(F.max_by(F.struct(*PREDICTION_COLS), "epoch_id").alias("last"))
         return last.select("last.*")
 
+    def next_forecasts(self, spark: SparkSession) -> DataFrame:
+        """With ``ahead``: one forecast of every window that follows two counted ones, trips or not."""
+        df = self.read(spark, "next")
+        return df.select(*NEXT_COLS) if df is not None else spark.createDataFrame([], NEXT_SCHEMA)
+
     def updates(self, spark: SparkSession) -> DataFrame:
         """Provisional rows: a zone-window's running total after each batch that changed it."""
         df = self.read(spark, "updates")
@@ -277,6 +293,7 @@ STATUS_SCHEMA = ("window_start timestamp, zone_lon double, zone_lat double, trip
                  "lag_1 double, lag_2 double, status string")
 PREDICTION_SCHEMA = ("window_start timestamp, window_end timestamp, zone_lon double, zone_lat double, "
                      "trip_count double, lag_1 double, lag_2 double, prediction double, error double, abs_error double")
+NEXT_SCHEMA = "window_start timestamp, window_end timestamp, zone_lon double, zone_lat double, lag_1 double, lag_2 double, prediction double"
 METRICS_SCHEMA = ("epoch_id long, rows_scored long, mae double, skipped_before_start long, "
                   "skipped_missing_lag long")
 
@@ -296,23 +313,3 @@ def _empty_demand(spark: SparkSession, lags: bool = False) -> DataFrame:
     if lags:
         schema += ", lag_1 double, lag_2 double"
     return spark.createDataFrame([], schema)
-
-
-def watermarked_zone_counts(events: DataFrame, delay: str = "2 hours",
-                            window: str = f"{WINDOW_MINUTES} minutes", grid: float = GRID_SIZE) -> DataFrame:
-    """Spark-native alternative: tumbling counts with a watermark, for append mode.
-
-    Lateness is judged once per micro-batch (Spark's watermark), so results
-    can depend on batch sizes; ``ZoneForecastStream`` applies the rule per
-    record instead.
-    """
-    ts = F.col("pickup_datetime").cast("timestamp")
-    counted = (
-        events.withColumn("pickup_datetime", ts)
-        .withWatermark("pickup_datetime", delay)
-        .groupBy(F.window("pickup_datetime", window).alias("w"),
-                 grid_cell("start_lon", grid).alias("cell_x"), grid_cell("start_lat", grid).alias("cell_y"))
-        .agg(F.count(F.lit(1)).alias("trip_count"))
-    )
-    lean = counted.select("cell_x", "cell_y", F.unix_timestamp(F.col("w.start")).alias("wsec"), "trip_count")
-    return decorate_demand(lean, grid, int(window.split()[0]))

@@ -22,13 +22,15 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcast.functions.time import WINDOW_MINUTES
+from cabcast.functions.time import WINDOW_MINUTES, window_seconds
+from cabcast.session import new_work_path
 
 # Publish order of landed records: time, then partition, then offset.
 ORDER_COLS = ("timestamp", "partition", "offset", "topic")
 
 LATENESS_SECONDS = 2 * 3600
 
+
 def slot_seconds(secs, lateness_seconds: int, width: int):
     """Start of the time slot of a pickup; window ends plus the lateness bound fall on slot starts."""
     grain = math.gcd(width, int(lateness_seconds))
@@ -64,6 +66,35 @@ def mark_late(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS,
     return staged.join(firsts, "__thr", "left").withColumn("late", late).drop("__pos", "__thr", "first_pos")
 
 
+def with_running_max(df: DataFrame, column: str, order_cols, name: str) -> DataFrame:
+    """Add the largest ``column`` of all rows before each row in the order of ``order_cols``; null for the first.
+
+    Rows are dealt into ranges of that order and stored.  A window finds the
+    maximum within each range; the maxima of earlier ranges, one row a range,
+    are then carried over.  No task sees more than its range.
+    """
+    spark, path = df.sparkSession, new_work_path(df.sparkSession, "ranges")
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartitionByRange(ranges, *order_cols).withColumn("__range", F.spark_partition_id()).write.parquet(path)
+    dealt = spark.read.parquet(path)
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = dealt.groupBy("__range").agg(F.max(column).alias("__top")).select("__range", F.max("__top").over(before).alias("__carried"))
+    within = Window.partitionBy("__range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    found = dealt.withColumn("__within", F.max(column).over(within)).join(F.broadcast(carried), "__range")
+    return found.withColumn(name, F.greatest("__within", "__carried")).drop("__range", "__within", "__carried")
+
+
+def late_events(events: DataFrame, lateness_seconds: int = LATENESS_SECONDS, window_minutes: int = WINDOW_MINUTES, order_cols=ORDER_COLS) -> DataFrame:
+    """Decoded events that the lateness rule drops, with ``max_pickup``, the running maximum each was judged against.
+
+    Events without a pickup time are judged by none and never late.
+    """
+    judged = with_running_max(events, "pickup_datetime", order_cols, "max_pickup")
+    end = F.timestamp_seconds(window_seconds("pickup_datetime", window_minutes) + window_minutes * 60)
+    judged = judged.withColumn("window_end", end)
+    return judged.where(F.unix_timestamp("window_end") <= F.unix_timestamp("max_pickup") - lateness_seconds)
+
+
 # DuckDB SQL over ``trip_messages``: decoded events in publish order, an
 # event dropped when its window ended at least two hours before the
 # largest earlier pickup, then zone-window counts and exact lags.
@@ -84,6 +115,13 @@ WHERE wprev IS NULL OR floor(epoch(pickup_datetime) / 900) * 900 + 900 > wprev -
 _DEMAND_COLS = ("window_start, window_end, zone_lon, zone_lat, trip_count, hour, dayofweek, "
                 "is_weekend, is_rush_hour, is_late_night")
 
+
+def _decoded_sql() -> str:
+    from cabcast.sources.messages import DECODED_MESSAGES_SQL
+
+    return DECODED_MESSAGES_SQL
+
+
 STREAM_ZONE_COUNTS_SQL = f"{_stream_ctes()}\nSELECT {_DEMAND_COLS} FROM demand"
 STREAM_LAG_FEATURES_SQL = (f"{_stream_ctes()}\nSELECT {_DEMAND_COLS}, lag_1, lag_2 FROM lagged "
                            "WHERE lag_1 IS NOT NULL AND lag_2 IS NOT NULL")
@@ -93,3 +131,36 @@ SELECT window_start, zone_lon, zone_lat, trip_count, lag_1, lag_2,
             WHEN lag_1 IS NULL OR lag_2 IS NULL THEN 'missing_lag' ELSE 'ready' END AS status
 FROM lagged
 """
+
+STREAM_LATE_EVENTS_SQL = f"""
+SELECT * FROM (
+  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS published_at, pickup_datetime, start_lon, start_lat,
+         make_timestamp((floor(epoch(pickup_datetime) / 900)::BIGINT * 900 + 900) * 1000000) AS window_end,
+         max(pickup_datetime) OVER (ORDER BY "timestamp", "partition", "offset", topic
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_pickup
+  FROM ({_decoded_sql()}))
+WHERE window_end <= max_pickup - INTERVAL 2 HOUR
+"""
+
+ARCHIVE_STREAM_EVENTS_SQL = f"""
+SELECT pickup_datetime, start_lon, start_lat, timezone('UTC', min("timestamp")) AS published_at
+FROM ({_decoded_sql()}) GROUP BY ALL
+"""
+
+
+def _reconcile_sql() -> str:
+    from cabcast.operators.demand import ZONE_DEMAND_SQL
+
+    return f"""
+WITH b AS (SELECT * FROM ({ZONE_DEMAND_SQL})
+           WHERE window_start >= TIMESTAMP '2009-01-27 00:00:00' AND window_start < TIMESTAMP '2009-02-01 00:00:00'),
+s AS ({STREAM_ZONE_COUNTS_SQL})
+SELECT window_start, zone_lon, zone_lat, coalesce(b.trip_count, 0)::BIGINT AS batch_count, coalesce(s.trip_count, 0)::BIGINT AS stream_count,
+       (coalesce(s.trip_count, 0) - coalesce(b.trip_count, 0))::BIGINT AS difference,
+       CASE WHEN s.trip_count IS NULL THEN 'batch_only' WHEN b.trip_count IS NULL THEN 'stream_only'
+            WHEN b.trip_count = s.trip_count THEN 'equal' ELSE 'different' END AS status
+FROM b FULL JOIN s USING (window_start, zone_lon, zone_lat)
+"""
+
+
+RECONCILE_COUNTS_SQL = _reconcile_sql()

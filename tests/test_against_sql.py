@@ -52,6 +52,13 @@ CASES = {
     "stream_zone_counts": (jobs.stream_zone_counts, lateness.STREAM_ZONE_COUNTS_SQL),
     "stream_lag_features": (jobs.stream_lag_features, lateness.STREAM_LAG_FEATURES_SQL),
     "warmup_status": (jobs.warmup_status, lateness.WARMUP_STATUS_SQL),
+    "replayed_demand_lags": (jobs.replayed_demand_lags, replay.REPLAYED_LAGS_SQL),
+    "stream_late_events": (jobs.stream_late_events, lateness.STREAM_LATE_EVENTS_SQL),
+    "archive_stream_events": (jobs.archive_stream_events, lateness.ARCHIVE_STREAM_EVENTS_SQL),
+    "map_clusters": (jobs.map_clusters, geo.MAP_CLUSTERS_SQL),
+    "quarantine_trips": (jobs.quarantine_trips, cleaning.REJECTED_TRIPS_SQL),
+    "reconcile_stream_counts": (jobs.reconcile_stream_counts, lateness.RECONCILE_COUNTS_SQL),
+    "zone_error_profile": (jobs.zone_error_profile, forecasts.ZONE_ERROR_PROFILE_SQL),
 }
 
 
