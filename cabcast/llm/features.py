@@ -30,6 +30,8 @@ def style(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, Words]:
     letter, mark = LETTER[data], MARK[data]
     inner = np.zeros(len(data), bool)
     inner[1:-1] = letter[:-2] & (mark | DIGIT[data])[1:-1] & letter[2:]
+    ends = offsets[np.append(np.diff(offsets) > 0, False)], offsets[1:][np.diff(offsets) > 0] - 1
+    inner[np.concatenate(ends)] = False  # what stands beside these belongs to another text
     words = split_words(data, offsets, SPACED)
     row, count = words.row, np.maximum(np.diff(words.first), 1).astype(float)
     again = np.zeros(len(row), bool)

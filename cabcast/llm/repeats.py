@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.words import SPACED, Words, list_column, mix, slices, span_hashes, split_words
+from cabcast.llm.words import SPACED, Words, list_column, mix, slices, span_hashes, split_words, window_names
 from cabcast.session import new_work_path
 
 #: Runs of up to so many equal words get one name; longer ones keep a name a word.
@@ -106,11 +106,13 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
     ``n_removed``, ``kept_sha256`` (of the words left, joined by one space).
 
     A null text has no words.  Rows with a null key stay whole and remove
-    nothing elsewhere.  Repeated rows do not remove each other.  Other columns
-    are ignored.  Shared storage holds three intermediate tables.
+    nothing elsewhere.  Rows with equal keys do not remove each other, whatever
+    their texts are.  Other columns are ignored.  Shared storage holds the
+    intermediate tables; those that rows are looked up in are written first, so
+    that adaptive joins can split a passage that stands in every document.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col(key).alias("k"), F.col(text).alias("text"))
+    docs = docs.select(F.col(key).alias("k"), F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("id"), F.col(text).alias("text"))
     kind = docs.schema["k"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,25 +125,27 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                 new[1:] = (row[1:] != row[:-1]) | (phrase[1:] != phrase[:-1])
                 yield pa.record_batch({
                     "k": part.column(0),
+                    "id": part.column(1),
                     "n": pa.array(np.diff(words.first), pa.int64()),
                     "sha": pa.array([hashlib.sha256(x).hexdigest() for x in _joined(data, words)]),
                     "phrases": list_column(phrase[new].view(np.int64), np.bincount(row[new], minlength=len(part)), pa.int64()),
                 })
 
     path = new_work_path(spark, "passages")
-    docs.mapInArrow(scan, f"k {kind}, n bigint, sha string, phrases array<bigint>").write.parquet(f"{path}/scan")
-    scanned = spark.read.parquet(f"{path}/scan")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    scanned = written(docs.mapInArrow(scan, f"k {kind}, id string, n bigint, sha string, phrases array<bigint>"), "scan")
 
     # Of documents with the same words, the first stands for all: its copies repeat it from end to end.
-    first = scanned.where("k IS NOT NULL").groupBy("sha").agg(F.min("k").alias("first_key"))
-    phrases = scanned.where("k IS NOT NULL").select("k", "sha", F.explode("phrases").alias("phrase"))
-    shared = phrases.groupBy("phrase").agg(F.min("sha").alias("a"), F.max("sha").alias("b")).where("a < b").select("phrase")
-    wanted = phrases.join(shared, "phrase").groupBy("k", "sha").agg(F.collect_set("phrase").alias("phrases"))
-    wanted = wanted.join(first, "sha").where("k = first_key").select("k", "sha", "phrases")
-    wanted.write.parquet(f"{path}/wanted")
-    wanted = spark.read.parquet(f"{path}/wanted")
-    docs.join(wanted, "k").write.parquet(f"{path}/texts")
-    texts = spark.read.parquet(f"{path}/texts")
+    first = written(scanned.where("k IS NOT NULL").groupBy("sha").agg(F.min("k").alias("first_key"), F.count("*").alias("copies")).where("copies > 1").drop("copies"), "first")
+    single = scanned.where("k IS NOT NULL").join(first, "sha", "left").where("first_key IS NULL OR k = first_key")
+    phrases = single.select("k", "id", "sha", F.explode("phrases").alias("phrase"))
+    shared = written(phrases.groupBy("phrase").agg(F.min("sha").alias("a"), F.max("sha").alias("b")).where("a < b").select("phrase"), "shared")
+    wanted = written(phrases.join(shared, "phrase").groupBy("k", "id").agg(F.collect_set("phrase").alias("phrases")), "wanted")
+    texts = written(docs.join(wanted, ["k", "id"]), "texts")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,15 +159,16 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                 starts, row = starts[take], row[take]
                 yield pa.record_batch({
                     "k": part.column(part.schema.get_field_index("k")).take(pa.array(row)),
-                    "sha": part.column(part.schema.get_field_index("sha")).take(pa.array(row)),
-                    "name": pa.array(span_hashes(words.name, starts, starts + window).view(np.int64)),
+                    "id": part.column(part.schema.get_field_index("id")).take(pa.array(row)),
+                    "name": pa.array(window_names(words.name, window)[starts].view(np.int64)),
                     "check": pa.array(span_hashes(mix(words.name), starts, starts + window).view(np.int64)),
                     "start": pa.array((starts - words.first[row]).astype(np.int32)),
                 })
 
-    found = texts.mapInArrow(windows, f"k {kind}, sha string, name bigint, check bigint, start int")
+    found = texts.mapInArrow(windows, f"k {kind}, id string, name bigint, check bigint, start int")
     earliest = found.groupBy("name", "check").agg(F.min("k").alias("a"), F.max("k").alias("b")).where("a < b").select("name", "check", "a")
-    covered = found.join(earliest, ["name", "check"]).where("k > a").groupBy("k", "sha").agg(F.collect_set("start").alias("starts"))
+    earliest = written(earliest, "earliest")
+    covered = found.join(earliest, ["name", "check"]).where("k > a").groupBy("k", "id").agg(F.collect_set("start").alias("starts"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,18 +183,17 @@ def repeated_passages(docs: DataFrame, text: str = "text", key: str = "doc_id",
                 gone = np.cumsum(depth)[:-1] > 0
                 yield pa.record_batch({
                     "k": part.column(part.schema.get_field_index("k")),
-                    "sha": part.column(part.schema.get_field_index("sha")),
+                    "id": part.column(part.schema.get_field_index("id")),
                     "removed": pa.array(np.bincount(words.row[gone], minlength=len(part)), pa.int64()),
                     "kept": pa.array([hashlib.sha256(x).hexdigest() for x in _joined(data, words, ~gone)]),
                 })
 
-
-    stripped = texts.select("k", "sha", "text").join(covered, ["k", "sha"]).mapInArrow(strip, f"k {kind}, sha string, removed bigint, kept string").dropDuplicates(["k", "sha"])
+    stripped = texts.select("k", "id", "text").join(covered, ["k", "id"]).mapInArrow(strip, f"k {kind}, id string, removed bigint, kept string").dropDuplicates(["k", "id"])
     copy = (F.col("k") > F.col("first_key")) & (F.col("n") >= window)
     return (
-        scanned.select("k", "n", "sha")
+        scanned.select("k", "id", "n", "sha")
         .join(first, "sha", "left")
-        .join(stripped, ["k", "sha"], "left")
+        .join(stripped, ["k", "id"], "left")
         .select(
             F.col("k").alias(key),
             F.col("n").alias("n_words"),

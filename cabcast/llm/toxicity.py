@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from cabcast.llm.features import STYLE, held_out, labelled_sample, style
 from cabcast.llm.near_duplicates import shingle_sets
-from cabcast.llm.words import ALPHANUMERIC, LOWER, Words, list_column, slices, span_hashes, split_words
+from cabcast.llm.words import ALPHANUMERIC, LOWER, Words, list_column, slices, span_hashes, split_words, word_names
 from cabcast.session import new_work_path
 
 #: At most so many labelled documents are learned from.
 TRAINING_ROWS = 20_000
-#: Lexicon entries are so unlikely to be chance, in nats, and at most so many.
-SURPRISE, ENTRIES = 16.0, 5000
+#: Lexicon entries are so unlikely to be chance, in nats.
+SURPRISE = 16.0
 #: Word beginnings of so many bytes are entries too; 0 is the whole word.
 BEGINNINGS = (0, 4, 5, 6)
 #: Second-person words of the languages covered.
@@ -76,7 +76,7 @@ def learn_lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     rate = (F.col("t") + 0.5) / (F.col("n") + 1)
     seen = seen.where((F.col("t") > 1) & (rate > 0.5)).select("term", F.log(rate / (1 - rate)).alias("weight"), (F.col("t") * F.log(rate * (toxic + clean) / toxic)).alias("surprise"))
     least = min(SURPRISE, math.log(1 + toxic) * 4)
-    best = seen.where(F.col("surprise") >= least).orderBy(F.desc("surprise"), "term").limit(ENTRIES).toPandas()
+    best = seen.where(F.col("surprise") >= least).toPandas()
     best = best.sort_values("term", key=lambda x: x.to_numpy().astype(np.int64).view(np.uint64))
     return best["term"].to_numpy(np.int64).view(np.uint64), best["weight"].to_numpy(float)
 
@@ -94,7 +94,7 @@ def _features(data: np.ndarray, offsets: np.ndarray, names: np.ndarray, weights:
     row, hit = words.row, weight > 0
     count = np.bincount(row[hit], minlength=n).astype(float)
     raw = [w.encode() for w in YOU]
-    you = np.sort(span_hashes(np.frombuffer(b"".join(raw), np.uint8), *(np.cumsum([0, *map(len, raw)])[x] for x in (slice(None, -1), slice(1, None)))))
+    you = np.sort(word_names(np.frombuffer(b"".join(raw), np.uint8), *(np.cumsum([0, *map(len, raw)])[x] for x in (slice(None, -1), slice(1, None)))))
     second = np.flatnonzero(np.isin(words.name, you))
     close = np.zeros(n)
     if len(second) and hit.any():
@@ -136,7 +136,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     One row a document: ``key``; ``held_out``, whether its label may not be
     learned from; ``score`` from 0 to 1; and ``predicted``, 1 from 0.5 on.
     Models learn from at most ``training_rows`` labelled texts; a fifth of
-    them is kept from the trees and calibrates the scores.  Where either part
+    them is kept from the lexicon and the trees and calibrates the scores.  Where either part
     lacks a class, trees and calibration both learn from all of them.
 
     Null texts count as empty; equal texts get equal scores.  Without labelled
@@ -150,17 +150,19 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     sample = spark.read.parquet(path)
     names = {"key": key} | ({"row": row} if row else {})
     docs = docs.select(F.struct(*[F.col(c).alias(name) for name, c in names.items()]).alias("k"), F.col(text).alias("text"))
-    lexicon = learn_lexicon(sample)
+    aside = F.pmod(F.xxhash64("k", F.lit("calibrate")), F.lit(5)) == 0
+    apart = sample.select(aside, "label").distinct().count() == 4
+    lexicon = learn_lexicon(sample.where(~aside) if apart else sample)
     share = sample.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < share < 1:
         scored = docs.select("k", F.lit(float(share)).alias("score"))
     else:
         _featured(sample, lexicon).write.parquet(f"{path}-features")
         rows = spark.read.parquet(f"{path}-features").withColumn("label", F.col("label").cast("double"))
-        aside = F.pmod(F.xxhash64("k", F.lit("calibrate")), F.lit(5)) == 0
-        apart = rows.select(aside, "label").distinct().count() == 4
         learned, calibrating = (rows.where(~aside), rows.where(aside)) if apart else (rows, rows)
-        trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(learned.coalesce(4).cache())
+        learned = learned.coalesce(4).cache()
+        trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(learned)
+        learned.unpersist()
         raw = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
         steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(calibrating).select("raw", "label"))
         scored = steps.transform(raw(_featured(docs, lexicon)).select("k", "raw"))

@@ -98,6 +98,49 @@ def slices(batch: pa.RecordBatch, text: str = "text", size: int = SLICE_BYTES) -
         row = stop
 
 
+def _letters() -> np.ndarray:
+    """A random-looking number for each byte at each of the first 64 places of a word."""
+    return mix(mix(np.arange(64 * 256, dtype=np.uint64)) + np.uint64(_BASE))
+
+
+_LETTERS = _letters()
+
+
+def word_names(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word: the sum of numbers that its bytes and their places stand for.
+
+    Polynomials modulo a power of two confuse some long words of two letters
+    whatever their base is.
+    """
+    size = end - start
+    at = np.repeat(start, size) + (place := np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size))
+    value = _LETTERS[(place & 63) * 256 + data[at]]
+    far = np.flatnonzero(place > 63)
+    value[far] = mix(value[far] + place[far].astype(np.uint64))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)])
+    edge = np.concatenate([[0], np.cumsum(size)])
+    return mix(total[edge[1:]] - total[edge[:-1]] + size.astype(np.uint64))
+
+
+def window_names(names: np.ndarray, window: int) -> np.ndarray:
+    """A hash of every ``window`` consecutive values, by the first one's place.
+
+    Blocks of 1, 2, 4, ... values are named from two halves each; the blocks
+    that make up a window are then combined in order.
+    """
+    n = len(names) - window + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    total, at, block, size = np.full(n, np.uint64(window)), 0, names, 1
+    while True:
+        if window & size:
+            total = mix(total * np.uint64(3) + block[at : at + n])
+            at += size
+        if at == window:
+            return total
+        block, size = mix(block[:-size] * np.uint64(5) + mix(block[size:])), 2 * size
+
+
 def split_words(data: np.ndarray, offsets: np.ndarray, accept: np.ndarray) -> Words:
     """Find and name the words of each text."""
     inside = np.zeros(len(data) + 2, bool)
@@ -106,7 +149,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, accept: np.ndarray) -> Wo
     edge[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
-    return Words(start, end, span_hashes(data, start, end), np.searchsorted(start, offsets))
+    return Words(start, end, word_names(data, start, end), np.searchsorted(start, offsets))
 
 
 def list_column(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListArray:
