@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.geo import CLEANING_BOX, EXPLORATION_BOX, in_box
 from cabcast.functions.time import duration_seconds, parse_ts
-from cabcast.functions.util import is_number
-from cabcast.sources.trips import WITH_TRIPS, raw_column, sql_not_nan
+from cabcast.functions.util import col, is_number
+from cabcast.operators.profiling import distinct_rows
+from cabcast.sources.trips import LOADED_COLUMNS_SQL, LOADED_TRIPS_SQL, WITH_TRIPS, normalize_trips, raw_column, sql_not_nan
 
 # The replay week streamed to the forecaster: [start, end).
 REPLAY_START = dt.datetime(2009, 1, 27)
@@ -26,17 +27,14 @@ POINT_COLUMNS = {
 }
 
 
-def clean_trips(trips: DataFrame, min_miles: float = 0.1, max_minutes: float = 180,
-                box=CLEANING_BOX) -> DataFrame:
-    """Keep plausible trips and project them to pickup events.
-
-    Kept: both times present, distance above ``min_miles`` (NaN passes,
-    since NaN sorts above every number; null fails), dropoff after pickup,
-    whole-second duration at most ``max_minutes`` and pickup inside the
-    closed ``box``.  Repeated rows stay repeated.
+def is_plausible(min_miles: float = 0.1, max_minutes: float = 180, box=CLEANING_BOX) -> Column:
+    """Whether a trip can be true: both times present, distance above ``min_miles``
+    (NaN passes, since NaN sorts above every number; null fails), dropoff after
+    pickup, whole-second duration at most ``max_minutes`` and pickup inside the
+    closed ``box``.
     """
     seconds = duration_seconds("pickup_datetime", "dropoff_datetime")
-    keep = (
+    return (
         F.col("pickup_datetime").isNotNull()
         & F.col("dropoff_datetime").isNotNull()
         & (F.col("trip_distance") > F.lit(float(min_miles)))
@@ -44,7 +42,12 @@ def clean_trips(trips: DataFrame, min_miles: float = 0.1, max_minutes: float = 1
         & (seconds <= F.lit(float(max_minutes) * 60.0))
         & in_box("start_lon", "start_lat", box)
     )
-    return trips.filter(keep).select(*EVENT_COLUMNS)
+
+
+def clean_trips(trips: DataFrame, min_miles: float = 0.1, max_minutes: float = 180,
+                box=CLEANING_BOX) -> DataFrame:
+    """Keep plausible trips (``is_plausible``) and project them to pickup events.  Repeated rows stay repeated."""
+    return trips.filter(is_plausible(min_miles, max_minutes, box)).select(*EVENT_COLUMNS)
 
 
 def rejected_trips(raw: DataFrame, min_miles: float = 0.1, max_minutes: float = 180, box=CLEANING_BOX) -> DataFrame:
@@ -71,6 +74,35 @@ def rejected_trips(raw: DataFrame, min_miles: float = 0.1, max_minutes: float =
     return timed.withColumn("reasons", reasons).where(F.size("reasons") > 0).drop("__Pickup", "__Dropoff")
 
 
+# One label for each way to pay; every other text is "Other".
+PAYMENT_LABELS = {"cash": "Cash", "credit": "Credit", "nocharge": "No Charge", "dispute": "Dispute"}
+
+
+def payment_label(label) -> Column:
+    """Unified payment label, whatever case, accents and white space it was typed with; null stays null."""
+    text = F.collate(F.regexp_replace(col(label), r"(?U)\s+", ""), "UNICODE_CI_AI")
+    known = F.coalesce(*[F.when(text == F.lit(typed), F.lit(name)) for typed, name in PAYMENT_LABELS.items()], F.lit("Other"))
+    return F.when(col(label).isNotNull(), known)
+
+
+def curated_trips(raw: DataFrame) -> DataFrame:
+    """One typed row per distinct raw trip, with unified payment labels.
+
+    Copies are judged on the raw values; nothing else is dropped.
+    """
+    return normalize_trips(distinct_rows(raw)).withColumn("payment_type", payment_label("payment_type"))
+
+
+def write_by_month(trips: DataFrame, path: str) -> None:
+    """Write trips divided by pickup year and month; those without a pickup time share a part of their own.
+
+    Months are rebalanced before writing, so a busy one is spread over several
+    files and a quiet one is not split.
+    """
+    dated = trips.withColumns({"pickup_year": F.year("pickup_datetime"), "pickup_month": F.month("pickup_datetime")})
+    dated.hint("rebalance", "pickup_year", "pickup_month").write.partitionBy("pickup_year", "pickup_month").parquet(path)
+
+
 def time_slice(df: DataFrame, column: str = "pickup_datetime", start=REPLAY_START, end=REPLAY_END) -> DataFrame:
     """Rows with ``start <= column < end``; null times are dropped."""
     c = F.col(column)
@@ -183,6 +215,17 @@ SELECT * FROM (
 WHERE len(reasons) > 0
 """
 
+# DuckDB's \s covers ASCII only, so the other white space is listed.
+CURATED_TRIPS_SQL = rf"""
+WITH trip_records AS (SELECT DISTINCT * FROM trip_records), trips AS ({LOADED_TRIPS_SQL})
+SELECT * REPLACE (CASE WHEN payment_type IS NOT NULL THEN
+  CASE lower(strip_accents(regexp_replace(payment_type,
+         '[\s\x0b\x{{85}}\x{{a0}}\x{{1680}}\x{{2000}}-\x{{200a}}\x{{2028}}\x{{2029}}\x{{202f}}\x{{205f}}\x{{3000}}]+', '', 'g')))
+    WHEN 'cash' THEN 'Cash' WHEN 'credit' THEN 'Credit' WHEN 'nocharge' THEN 'No Charge' WHEN 'dispute' THEN 'Dispute' ELSE 'Other' END
+  END AS payment_type)
+FROM ({LOADED_COLUMNS_SQL})
+"""
+
 CLEAN_TRIPS_SQL = f"{WITH_TRIPS}\n{CLEAN_EVENTS_SQL}"
 
 TRIPS_IN_PERIOD_SQL = f"""{WITH_TRIPS}

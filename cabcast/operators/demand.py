@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.functions.geo import GRID_SIZE, grid_cell, zone_corner
@@ -155,6 +155,26 @@ def next_windows(lagged: DataFrame, window_minutes: int = WINDOW_MINUTES) -> Dat
     return known.select("window_start", ends, "zone_lon", "zone_lat", *calendar_columns("window_start"), "lag_1", "lag_2")
 
 
+def fleet_balance(trips: DataFrame, grid: float = GRID_SIZE, window_minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """Where cabs pile up or run short: dropoffs less pickups per zone and window, and their sum since midnight.
+
+    Each trip counts at both of its ends in one pass.  The running sum looks at
+    one zone's windows of one day at a time, a hundred rows at most.
+    """
+    def end(lon: str, lat: str, at: str, pickups: int) -> Column:
+        cell = grid_cell(lon, grid).alias("cell_x"), grid_cell(lat, grid).alias("cell_y")
+        return F.struct(*cell, window_seconds(at, window_minutes).alias("wsec"), F.lit(pickups).alias("pickups"), F.lit(1 - pickups).alias("dropoffs"))
+
+    ends = F.array(end("start_lon", "start_lat", "pickup_datetime", 1), end("end_lon", "end_lat", "dropoff_datetime", 0))
+    counted = trips.select(F.inline(ends)).groupBy("cell_x", "cell_y", "wsec").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
+    day = Window.partitionBy("cell_x", "cell_y", F.floor(F.col("wsec") / 86400)).orderBy("wsec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = F.col("dropoffs") - F.col("pickups")
+    return counted.withColumn("day_balance", F.sum(balance).over(day)).select(
+        F.timestamp_seconds("wsec").alias("window_start"), zone_corner("cell_x", grid).alias("zone_lon"), zone_corner("cell_y", grid).alias("zone_lat"),
+        "pickups", "dropoffs", balance.alias("balance"), "day_balance",
+    )
+
+
 def reconcile_counts(batch: DataFrame, stream: DataFrame) -> DataFrame:
     """Compare two demand tables, either of which may lack a zone and window.
 
@@ -321,3 +341,24 @@ SELECT count(*)::BIGINT AS row_count, avg(trip_count::DOUBLE) AS mean_demand,
        var_samp(trip_count::DOUBLE) / avg(trip_count::DOUBLE) AS variance_to_mean
 FROM demand
 """
+
+def _fleet_balance_sql() -> str:
+    from cabcast.operators.cleaning import CLEAN_EVENTS_SQL
+    from cabcast.sources.trips import WITH_TRIPS, sql_not_nan
+
+    both = CLEAN_EVENTS_SQL.replace("SELECT pickup_datetime, start_lon, start_lat", "SELECT *")
+    return f"""{WITH_TRIPS},
+t AS ({both} AND end_lon BETWEEN -74.3::DOUBLE AND -73.7::DOUBLE AND end_lat BETWEEN 40.5::DOUBLE AND 40.9::DOUBLE
+      AND {sql_not_nan('end_lon')} AND {sql_not_nan('end_lat')}),
+e AS (SELECT start_lon AS lon, start_lat AS lat, pickup_datetime AS moment, 1 AS p, 0 AS d FROM t
+      UNION ALL SELECT end_lon, end_lat, dropoff_datetime, 0, 1 FROM t),
+c AS (SELECT time_bucket(INTERVAL 15 MINUTE, moment) AS window_start, round(floor(lon / 0.01::DOUBLE) * 0.01::DOUBLE, 4) AS zone_lon,
+             round(floor(lat / 0.01::DOUBLE) * 0.01::DOUBLE, 4) AS zone_lat, sum(p)::BIGINT AS pickups, sum(d)::BIGINT AS dropoffs
+      FROM e GROUP BY ALL)
+SELECT *, dropoffs - pickups AS balance,
+       (sum(dropoffs - pickups) OVER (PARTITION BY zone_lon, zone_lat, window_start::DATE ORDER BY window_start))::BIGINT AS day_balance
+FROM c
+"""
+
+
+FLEET_BALANCE_SQL = _fleet_balance_sql()

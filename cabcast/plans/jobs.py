@@ -63,6 +63,14 @@ def quarantine_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def curate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One trusted row per distinct trip, written by pickup month."""
+    path = new_work_path(spark, "curated_trips")
+    trips = cleaning.curated_trips(_raw(spark, data_dir))
+    cleaning.write_by_month(trips, path)
+    return spark.read.parquet(path).select(trips.columns)
+
+
 def trips_in_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips picked up in the replay week."""
     return cleaning.trips_in_period(_replay_trips(spark, data_dir))
@@ -102,11 +110,11 @@ def zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone demand with exact one- and two-window lags."""
-    return demand.exact_lags(demand.zone_demand(_clean_events(spark, data_dir)))
+    return demand.demand_lags(_clean_events(spark, data_dir))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand.demand_features(demand.demand_lags(_clean_events(spark, data_dir)))
+    return demand.demand_features(exact_lags(spark, data_dir))
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +137,12 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.split_counts(time_split(spark, data_dir))
 
 
+def fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cabs pile up or run short, by zone and window, over each day."""
+    plausible = _trips(spark, data_dir).filter(cleaning.is_plausible())
+    return demand.fleet_balance(cleaning.trips_in_box(plausible, "dropoff"))
+
+
 def demand_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, spread and variance-to-mean of zone-window demand."""
     return demand.demand_dispersion(demand.zone_demand(_clean_events(spark, data_dir)))
@@ -403,7 +417,7 @@ def permute_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- streaming ----------------------------------------------------------------
 
-def _replay_stream(spark: SparkSession, data_dir: str, with_model: bool, ahead: bool = False):
+def _replay_stream(spark: SparkSession, data_dir: str, with_model: bool, **settings):
     """Replay the landed messages through the streaming forecaster to completion."""
     ensure_utc(spark)
     if with_model:
@@ -411,7 +425,7 @@ def _replay_stream(spark: SparkSession, data_dir: str, with_model: bool, ahead:
     model = training.saved_model(spark, data_dir) if with_model else None
     landed = tables.table_path(data_dir, tables.TRIP_MESSAGES)
     partitions = spark.read.parquet(landed).select("topic", "partition").distinct().count()
-    forecaster = ZoneForecastStream(new_work_path(spark, "zone_forecast_stream"), model, partitions=partitions, ahead=ahead)
+    forecaster = ZoneForecastStream(new_work_path(spark, "zone_forecast_stream"), model, partitions=partitions, **{"provisional": False, **settings})
     forecaster.run_available(message_stream(spark, landed))
     forecaster.finish(spark)
     return forecaster
@@ -424,7 +438,7 @@ def stream_zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional running totals, one version per micro-batch that changed them."""
-    return _replay_stream(spark, data_dir, False).updates(spark)
+    return _replay_stream(spark, data_dir, False, provisional=True).updates(spark)
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -449,7 +463,7 @@ def micro_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_window_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand of each active zone in the coming 15 minutes, also where no trip follows."""
-    return _replay_stream(spark, data_dir, True, ahead=True).next_forecasts(spark)
+    return _replay_stream(spark, data_dir, True, ahead=True, provisional=True).next_forecasts(spark)
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -484,7 +498,7 @@ def replayed_demand_lags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_zone_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last forecast of each zone and window made while it was still filling."""
-    return _replay_stream(spark, data_dir, True).live(spark)
+    return _replay_stream(spark, data_dir, True, provisional=True).live(spark)
 
 
 def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,12 +227,13 @@ COMPARISON_SCHEMA = T.StructType([
 
 
 def compare_models(spark: SparkSession, split_df: DataFrame, params: dict[str, dict[str, float]],
-                   families=FAMILIES) -> tuple[DataFrame, dict[str, FitResult]]:
-    """Fit each family on train; metrics on train and validation; pick the lowest validation MAE.
+                   families=None) -> tuple[DataFrame, dict[str, FitResult]]:
+    """Fit each family (by default those with parameters) on train; metrics on train and validation; pick the lowest validation MAE.
 
     Returns the ten-row comparison and the fitted models.  Metrics of both
     splits come from one grouped aggregation per family.
     """
+    families = families or tuple(f for f in FAMILIES if not params or f in params)
     scored_rows = persisted(split_df.filter(F.col("split").isin("train", "validation")))
     metrics: dict[tuple[str, str], dict] = {}
     try:

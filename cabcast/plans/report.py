@@ -48,18 +48,14 @@ def report_tables(raw: DataFrame) -> dict[str, DataFrame]:
 def explore_trips_report(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """Write every report table under ``out_dir`` and return an index of them.
 
-    The raw table is cached for the duration, since every section scans it.
+    Each section reads the few columns it needs; keeping the whole raw table
+    for all of them would fill the executors' disks.
     """
-    raw = raw.persist()
     index = []
-    try:
-        for name, table in report_tables(raw).items():
-            path = f"{out_dir}/{name}"
-            table.write.mode("errorifexists").parquet(path)
-            rows = spark.read.parquet(path).count()
-            index.append((name, rows, path))
-    finally:
-        raw.unpersist()
+    for name, table in report_tables(raw).items():
+        path = f"{out_dir}/{name}"
+        table.write.mode("errorifexists").parquet(path)
+        index.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(index, "section string, row_count long, path string")
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 from functools import reduce
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -178,13 +179,7 @@ def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | No
     if model_path is None:
         model_path = models.new_attempt(stable_work_path(spark, "models", *_dataset_fingerprint(spark, data_dir)))
     table = build_training_table(spark, tables.trips(spark, data_dir), f"{model_path}/training_table")
-    table = models.persisted(table)
-    params = resolved_params(spark, data_dir, tuned_path)
-    comparison, _ = models.compare_models(spark, table, params)
-    best = models.selected_family(comparison)
-    fit, test_pred = models.refit_best(table, best, params[best])
-    metadata = save_refit(fit, test_pred, model_path)
-    table.unpersist()
+    _, metadata = train_and_save(spark, table, resolved_params(spark, data_dir, tuned_path), model_path)
     return spark.createDataFrame(
         [metadata],
         "best_model_name string, best_params string, feature_cols array<string>, label_col string, "
@@ -193,6 +188,18 @@ def train_demand_models(spark: SparkSession, data_dir: str, model_path: str | No
     )
 
 
+def train_and_save(spark: SparkSession, table: DataFrame, params: dict[str, dict[str, float]], model_path: str) -> tuple[DataFrame, dict]:
+    """Compare all families, refit the best one, test it once and save it; return the comparison and the metadata."""
+    table = models.persisted(table)
+    try:
+        comparison, _ = models.compare_models(spark, table, params)
+        best = models.selected_family(comparison)
+        fit, test_pred = models.refit_best(table, best, params[best])
+        return comparison, save_refit(fit, test_pred, model_path)
+    finally:
+        table.unpersist()
+
+
 def saved_model(spark: SparkSession, data_dir: str):
     """The latest model trained on a data folder's tables; a missing one is an error."""
     base = stable_work_path(spark, "models", *_dataset_fingerprint(spark, data_dir))
@@ -343,12 +350,12 @@ TUNING_GRIDS: dict[str, dict[str, list[float]]] = {
 
 
 def tune_family(train: DataFrame, family: str, grid: dict[str, list[float]], folds: int = 3,
-                parallelism: int = 4) -> tuple[dict[str, float], float]:
+                parallelism: int = 4, metric: str = "rmse") -> tuple[dict[str, float], float]:
     """Cross-validate a grid inside the training period with time-block folds.
 
     Rows are assigned to ``folds`` consecutive blocks of window start (by
     hour of the training period), so a fold never mixes times with its
-    neighbours.  Returns the best parameters and their mean RMSE.
+    neighbours.  Returns the best parameters and their mean error by ``metric``.
     """
     pipeline = models.build_estimator(family, models.DEFAULT_PARAMS[family])
     reg = pipeline.getStages()[-1]
@@ -366,7 +373,7 @@ def tune_family(train: DataFrame, family: str, grid: dict[str, list[float]], fol
     cv = CrossValidator(
         estimator=pipeline,
         estimatorParamMaps=param_maps,
-        evaluator=RegressionEvaluator(labelCol=LABEL_COL, predictionCol="prediction", metricName="rmse"),
+        evaluator=RegressionEvaluator(labelCol=LABEL_COL, predictionCol="prediction", metricName=metric),
         foldCol="fold",
         parallelism=parallelism,
         seed=42,
@@ -395,3 +402,38 @@ def tune_demand_model(spark: SparkSession, data_dir: str, families=None,
     out_path = out_path or new_work_path(spark, "tuned_params")
     out.select(*TUNED_COLS).write.mode("append").parquet(out_path)
     return out
+
+
+TUNED_TRAINING_SCHEMA = "family string, params map<string,double>, candidates int, cv_mae double, validation_mae double, selected boolean"
+
+
+def tune_and_train(spark: SparkSession, table: DataFrame, tuned_path: str, model_path: str, grids: dict[str, dict[str, list[float]]] | None = None) -> DataFrame:
+    """Tune every family of ``grids`` on the training rows, then train, choose and save a model with the winners.
+
+    The winners are appended to ``tuned_path`` as entries that later training
+    reads.  One row a family; test rows are used once, for the metadata.
+    """
+    grids = TUNING_GRIDS if grids is None else grids
+    train = models.persisted(table.filter(F.col("split") == "train"))
+    try:
+        tuned = {family: tune_family(train, family, grid, metric="mae") for family, grid in grids.items()}
+    finally:
+        train.unpersist()
+    saved_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    entries = [(family, json.dumps(params, sort_keys=True), saved_at) for family, (params, _) in tuned.items()]
+    spark.createDataFrame(entries, "family string, params string, saved_at timestamp").write.mode("append").parquet(tuned_path)
+    params = {family: found for family, (found, _) in tuned.items()}
+    comparison, _ = train_and_save(spark, table, params, model_path)
+    judged = {r["family"]: r for r in comparison.filter("split = 'validation'").collect()}
+    rows = [
+        (family, params[family], math.prod(map(len, grids[family].values())), error, judged[family]["mae"], judged[family]["selected"])
+        for family, (_, error) in tuned.items()
+    ]
+    return spark.createDataFrame(rows, TUNED_TRAINING_SCHEMA)
+
+
+def tune_and_train_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune and train on a data folder; entries and model go to new folders of the shared one."""
+    path = new_work_path(spark, "tuned_model")
+    table = build_training_table(spark, tables.trips(spark, data_dir), f"{path}/training_table")
+    return tune_and_train(spark, table, f"{path}/tuned_params", f"{path}/model")

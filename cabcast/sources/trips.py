@@ -159,9 +159,10 @@ FROM trip_records
 WITH_TRIPS = f"WITH trips AS ({LOADED_TRIPS_SQL})"
 
 # Normalised raw trips, in the output column order.
-LOAD_TRIP_RECORDS_SQL = f"""{WITH_TRIPS}
+LOADED_COLUMNS_SQL = """
 SELECT vendor_name, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
        start_lon, start_lat, end_lon, end_lat, rate_code, store_and_forward, payment_type,
        fare_amt, surcharge, mta_tax, tip_amt, tolls_amt, total_amt
 FROM trips
 """
+LOAD_TRIP_RECORDS_SQL = f"{WITH_TRIPS}{LOADED_COLUMNS_SQL}"

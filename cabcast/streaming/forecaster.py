@@ -72,12 +72,14 @@ class ZoneForecastStream:
 
     ``partitions`` is how many topic partitions the stream has.  Nothing is
     final before each of them has delivered a record, since an unseen one may
-    still bring events that were published earlier.
+    still bring events that were published earlier.  Without ``provisional``
+    only closed windows are reported, which spares a busy stream the tables of
+    running totals.
     """
 
     def __init__(self, root: str, model=None, lateness_seconds: int = LATENESS_SECONDS,
                  window_minutes: int = WINDOW_MINUTES, grid: float = GRID_SIZE,
-                 predict_from=PREDICT_FROM, steps=(1, 2), partitions: int = 1, ahead: bool = False):
+                 predict_from=PREDICT_FROM, steps=(1, 2), partitions: int = 1, ahead: bool = False, provisional: bool = True):
         self.root = root.rstrip("/")
         self.model = model
         self.lateness = int(lateness_seconds)
@@ -88,6 +90,7 @@ class ZoneForecastStream:
         self.steps = tuple(steps)
         self.partitions = partitions
         self.ahead = ahead and model is not None
+        self.provisional = provisional
 
     # ---- storage ------------------------------------------------------------
     def path(self, table: str, epoch: int | None = None) -> str:
@@ -158,7 +161,8 @@ class ZoneForecastStream:
             lagged = lean_lags(kept.groupBy(*keys).agg(F.sum("trip_count").alias("trip_count")), self.steps, self.window_minutes)
             end = F.col("wsec") + F.lit(self.width + self.lateness)
             still = F.lit(True) if closed is None else end > F.lit(closed)
-            self._write_running(lagged.filter(still), events.select(*keys).distinct(), epoch)
+            if self.provisional:
+                self._write_running(lagged.filter(still), events.select(*keys).distinct(), epoch)
             closing = lagged.filter(still & (end <= F.lit(until))) if until is not None else lagged.limit(0)
             self._finalize(closing, epoch, stats["n"] > 0)
             largest = max((t for t in (before and before["max_pickup_s"], stats["m"]) if t is not None), default=None)

@@ -58,6 +58,8 @@ CASES = {
     "map_clusters": (jobs.map_clusters, geo.MAP_CLUSTERS_SQL),
     "quarantine_trips": (jobs.quarantine_trips, cleaning.REJECTED_TRIPS_SQL),
     "reconcile_stream_counts": (jobs.reconcile_stream_counts, lateness.RECONCILE_COUNTS_SQL),
+    "curate_trips": (jobs.curate_trips, cleaning.CURATED_TRIPS_SQL),
+    "fleet_balance": (jobs.fleet_balance, demand.FLEET_BALANCE_SQL),
     "zone_error_profile": (jobs.zone_error_profile, forecasts.ZONE_ERROR_PROFILE_SQL),
 }
 
