@@ -198,7 +198,7 @@ def packed(docs: DataFrame, ranks: dict[bytes, int], capacity: int = 2048, end:
     ranges = np.array(sorted(ranges), np.int64).reshape(-1, 5)
 
     groups = F.floor(F.lit(1) + F.element_at(F.array(*[F.lit(int(c)) for c in counts[1:]]), F.col("length").cast("int")) / GROUP_ROWS)
-    pieces = pieces.withColumn("group", F.pmod(F.xxhash64("k", "piece"), groups))
+    pieces = pieces.withColumn("group", F.pmod(F.xxhash64("k", "piece", "ids_crc32"), groups))
     sizes = pieces.groupBy("length", "group").agg(F.count("*").alias("n"))
     before = sizes.select("length", "group", (F.sum("n").over(Window.partitionBy("length").orderBy("group")) - F.col("n")).alias("before"))
     order = Window.partitionBy("length", "group").orderBy("k", "piece", "ids_crc32")

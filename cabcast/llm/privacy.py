@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.expressions import ascii_lower, bind, find_all, words_of
+from cabcast.llm.expressions import ascii_lower, bind, find_all, unused, words_of
 from cabcast.session import new_work_path
 
 # Each pattern starts a match only where a run of its first characters starts (or the last match ended), and keeps
@@ -105,8 +105,8 @@ def revealing_words(texts: DataFrame, remove: float, generalise: float) -> DataF
     return disclosed.groupBy("word").agg(F.max("share").alias("share")).where(F.col("share") >= generalise).select("word", (F.col("share") >= remove).alias("removed"))
 
 
-def private_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", remove: float = 0.9, generalise: float = 0.8) -> DataFrame:
-    """Add ``spans`` to documents: personal data, and words that give it away.
+def private_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", remove: float = 0.9, generalise: float = 0.8, output: str = "spans") -> DataFrame:
+    """Add ``spans`` (or the column ``output``) to documents: personal data, and words that give it away.
 
     Spans have a ``kind`` (``email``, ``ip``, ``card``, ``phone``, then
     ``general`` and ``removed`` for words), ``start``, ``end`` and ``value``,
@@ -115,22 +115,23 @@ def private_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", remo
 
     Null texts have no spans.  Repeated rows are judged alike.  Rows with a
     null key keep their entity spans but no words.  Other columns stay; one
-    named ``spans`` is replaced.
+    named like the output is replaced.
     """
     spark, path = docs.sparkSession, new_work_path(docs.sparkSession, "private")
-    docs = docs.drop("spans")
+    docs = docs.drop(output)
+    entities, same, general, removed = (unused(docs, name) for name in ("entities", "same_key", "general", "removed"))
     body = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(body.alias("text")).select("text", F.explode(F.array(entity_spans(F.col("text")))).alias("spans"))
     revealing_words(texts, remove, generalise).write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
-    texts = docs.withColumn("_entities", F.explode(F.array(entity_spans(body))))
+    texts = docs.withColumn(entities, F.explode(F.array(entity_spans(body))))
     if words.isEmpty():
-        return texts.withColumnRenamed("_entities", "spans")
+        return texts.withColumnRenamed(entities, output)
 
-    held = docs.select(F.col(key).alias("_k"), F.explode(F.array_distinct(words_of(ascii_lower(F.col(text))))).alias("word")).join(words, "word")
-    held = held.groupBy("_k").agg(*[F.array_join(F.collect_set(F.when(F.col("removed") == gone, F.col("word"))), "|").alias(name) for name, gone in (("_general", False), ("_removed", True))])
+    held = docs.select(F.col(key).alias(same), F.explode(F.array_distinct(words_of(ascii_lower(F.col(text))))).alias("word")).join(words, "word")
+    held = held.groupBy(same).agg(*[F.array_join(F.collect_set(F.when(F.col("removed") == gone, F.col("word"))), "|").alias(name) for name, gone in ((general, False), (removed, True))])
     held.write.parquet(f"{path}/held")
-    texts = texts.join(spark.read.parquet(f"{path}/held"), F.col(key) == F.col("_k"), "left")
+    texts = texts.join(spark.read.parquet(f"{path}/held"), F.col(key) == F.col(same), "left")
 
     def words_in(name: str, kind: str) -> Column:
         # The words hold no special characters; letters and digits beside them make another word.
@@ -140,10 +141,10 @@ def private_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", remo
 
     def apart(found: Column) -> Column:
         """Leave out words inside an entity, which is masked anyway."""
-        return F.filter(found, lambda w: ~F.exists("_entities", lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
+        return F.filter(found, lambda w: ~F.exists(entities, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"])))
 
-    spans = F.concat("_entities", apart(words_in("_general", "general")), apart(words_in("_removed", "removed")))
-    return texts.withColumn("spans", spans).drop("_k", "_general", "_removed", "_entities")
+    spans = F.concat(entities, apart(words_in(general, "general")), apart(words_in(removed, "removed")))
+    return texts.withColumn(output, spans).drop(same, general, removed, entities)
 
 
 def masked(text: Column, spans: Column) -> Column:

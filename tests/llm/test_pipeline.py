@@ -39,3 +39,18 @@ def test_revealing_words_are_masked_without_a_key(spark):
     rows = [(None, f"{LONG[i]} zorro a@b.com {LONG[i + 50]}") for i in range(4)] + [(i, " ".join(LONG[i : i + 9])) for i in range(10, 60)]
     got = left(pipeline.mask_personal_data, spark, rows)
     assert ("None", "w0  [EMAIL] w50") in got and ("10", " ".join(LONG[10:19])) in got
+
+
+CLASHING = ["row", "_row", "entities", "same_key", "removed", "general", "k", "scan", "n", "spans"]
+
+
+@pytest.mark.parametrize("stage", [pipeline.drop_copies, pipeline.drop_near_copies, pipeline.mask_personal_data])
+def test_stages_return_columns_of_any_name(spark, stage):
+    """Columns named like the stages' own come back as they were; so does an empty table, and null and empty texts."""
+    rows = [(1, "mail a@b.com"), (2, ""), (3, None), (4, "four"), (4, "other")]
+    docs = spark.createDataFrame([(*r, *range(10)) for r in rows], f"doc_id long, text string, {', '.join(f'{c} int' for c in CLASHING)}")
+    got = stage(spark, docs, "")
+    assert got.columns == docs.columns and {tuple(r)[2:] for r in got.collect()} == {tuple(range(10))}
+    kept = {r["doc_id"] for r in got.collect()}
+    assert {1, 4} < kept and kept & {2, 3}
+    assert stage(spark, docs.limit(0), "").count() == 0
