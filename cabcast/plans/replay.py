@@ -17,7 +17,7 @@ from cabcast.functions.codec import encode_event, message_key
 from cabcast.operators.cleaning import EVENT_COLUMNS, REPLAY_END, REPLAY_START, clean_trips, time_slice
 from cabcast.session import new_work_path, shared_dir
 from cabcast.sources import topic
-from cabcast.sources.events import current_events, publish_version
+from cabcast.sources.events import publish_version, read_events
 from cabcast.sources.messages import EVENT_COLUMNS as DECODED_COLUMNS
 from cabcast.sources.messages import decode_messages, message_stream
 from cabcast.streaming.watermarked import closing_message, run_to_table, watermarked_lags
@@ -67,7 +67,7 @@ def prepare_stream_events(spark: SparkSession, trips: DataFrame, table: str,
     version = f"data-{uuid.uuid4().hex[:12]}"
     count = write_events(replay_events(trips, start, end), f"{table}/{version}")
     publish_version(spark, table, version)
-    return current_events(spark, table), count
+    return read_events(spark, table), count
 
 
 def with_sequence(df: DataFrame, order_cols) -> DataFrame:

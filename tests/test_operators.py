@@ -295,9 +295,9 @@ def test_written_events_read_back_in_order(spark, smallest, tmp_path):
     import pyarrow.parquet as pq
 
     times = []
-    for f in sorted(glob.glob(f"{out}/part-*.parquet")):
+    for f in sorted(glob.glob(f"{out}/data-*/part-*.parquet")):
         times += pq.read_table(f).column("pickup_datetime").to_pylist()
-    assert times == sorted(times)
+    assert times == sorted(times) and len(times) == count
     from pyspark.errors import AnalysisException
 
     with pytest.raises(AnalysisException):

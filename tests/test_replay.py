@@ -209,4 +209,4 @@ def test_clean_events_table_is_replaced(spark, smallest, tmp_path):
     first, n = replay.prepare_stream_events(spark, trips, table)
     second, m = replay.prepare_stream_events(spark, trips, table, end=dt.datetime(2009, 1, 28))
     assert 0 < m < n and second.count() == m and first.count() == n
-    assert replay.current_events(spark, table).count() == m
+    assert replay.read_events(spark, table).count() == m
