@@ -14,6 +14,7 @@ import hashlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,8 +92,10 @@ def fingerprints(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Da
     return docs.mapInArrow(scan, f"k {kind}, fingerprint string").withColumnRenamed("k", key)
 
 
-#: Neighbouring documents are handled together in groups of about so many.
+#: Neighbouring documents are handled together in groups of at least so many; more only where Spark's usual number of shuffle partitions is reached.
 GROUP_ROWS = 5000
+#: Larger tables than that get more groups, of so many documents.  Texts stream through, so a group need not fit in memory.
+FULL_GROUP_ROWS = 100_000
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -104,15 +107,21 @@ def with_next(docs: DataFrame) -> DataFrame:
     """
     rank = F.coalesce(F.col("k").cast("bigint"), F.lit(-(2**63)))
     n = docs.count()
-    groups = min(max(1, n // GROUP_ROWS), 10_000)
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(1, min(n // GROUP_ROWS, usual), n // FULL_GROUP_ROWS)
     bounds = sorted(set(docs.where("k IS NOT NULL").approxQuantile("k", [i / groups for i in range(1, groups)], 0.2 / groups))) if groups > 1 else []
-    group = F.size(F.filter(F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>"), lambda b: b <= rank))
-    docs = docs.select("k", "text", rank.alias("rank"), group.alias("group"))
+    edges = np.array(bounds, np.int64)
+
+    @F.pandas_udf("int")
+    def group_of(ranks: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, ranks.to_numpy(), side="right").astype(np.int32))
+
+    docs = docs.select("k", "text", rank.alias("rank"), group_of(rank).alias("group"))
     tops = sorted((r["group"], r["top"]) for r in docs.groupBy("group").agg(F.max("rank").alias("top")).collect())
     follows = [(tops[i - 1][1], g) for i, (g, _) in enumerate(tops)]
     extra = docs.drop("group").join(F.broadcast(docs.sparkSession.createDataFrame(follows, "rank bigint, group int")), "rank")
     both = docs.withColumn("extra", F.lit(False)).unionByName(extra.withColumn("extra", F.lit(True)))
-    return both.repartition(len(bounds) + 1, "group").sortWithinPartitions("group", "extra", F.desc("rank"), "text").select("k", "text", "extra")
+    return both.repartitionById(len(bounds) + 1, "group").sortWithinPartitions("group", "extra", F.desc("rank"), "text").select("k", "text", "extra")
 
 
 def edit_report(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

@@ -1,10 +1,11 @@
 """Information-theoretic sanitisation of personal data.
 
 Patterns find the protected entities: mail and IP addresses, card and phone
-numbers.  Words that keep appearing beside one of them can give it away even
-when it is masked, so the corpus tells how much of an entity's information
-each neighbouring word carries.  Words above one threshold are generalised,
-those above a higher one removed.  All of it runs on built-in functions.
+numbers.  Words that keep appearing in the same documents as one of them can
+give it away even when it is masked, so the corpus tells how much of an
+entity's information each word carries.  Words above one threshold are
+generalised, those above a higher one removed.  All of it runs on built-in
+functions.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
-#: Words so many characters around an entity count as its neighbours.
-REACH = 60
-#: A word must stand beside an entity in so many different surroundings.
+#: A word must share so many documents with an entity, each with other surroundings of the entity.
 SUPPORT = 3
+#: Documents count as copies if so many characters on both sides of an entity are the same.
+SURROUNDINGS = 60
 
 
 def _digits(value: Column) -> Column:
@@ -76,33 +77,66 @@ def _of_kind(matches: Column, kind: str) -> Column:
     return F.transform(matches, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"))).cast(SPANS)
 
 
+def _secrets(text: Column, spans: Column) -> Column:
+    """What a text's spans protect, each with a sign that tells independent documents from copies.
+
+    An entity's sign is its surroundings.  A kind of entity is a secret of its
+    own, whose sign is the entity.
+    """
+
+    def both(s: Column) -> Column:
+        value = ascii_lower(s["value"])
+        before = F.substring(text, F.greatest(s["start"] - SURROUNDINGS, F.lit(0)) + 1, F.least(s["start"], F.lit(SURROUNDINGS)))
+        around = F.xxhash64(before, F.substring(text, s["end"] + 1, F.lit(SURROUNDINGS)))
+        return F.array(
+            F.struct(value.alias("secret"), F.lit(False).alias("is_kind"), around.alias("sign")),
+            F.struct(s["kind"].alias("secret"), F.lit(True).alias("is_kind"), F.xxhash64(value).alias("sign")),
+        )
+
+    return F.flatten(F.transform(spans, both))
+
+
 def revealing_words(texts: DataFrame, remove: float, generalise: float) -> DataFrame:
-    """``(word, removed)`` for each word that gives away an entity, from rows of ``text`` and ``spans``.
+    """``(word, removed)`` for each word that gives away personal data, from rows of ``text`` and ``spans``.
 
     A word's disclosure is the share of an entity's information that is known
-    once the word is: ``1 - log P(entity | word) / log P(entity)``, where an
-    entity's own probability is its rate per document.  Counts cover all
-    texts, copies included; only ``SUPPORT`` takes surroundings that repeat
-    word for word as one.
+    once the word is: ``1 - log P(entity | word) / log P(entity)``, both taken
+    over whole documents, copies included.  ``SUPPORT`` leaves copies out.
+
+    A word also gives away a kind of entity if no document has the word
+    without one, as with a customer's name that only ever comes with card
+    numbers.  Such words are generalised; documents without personal data
+    have none of them.
     """
-    near = texts.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s")).select(
-        ascii_lower(F.col("s.value")).alias("entity"),
-        F.concat_ws(
-            " ",
-            F.substring("text", F.greatest(F.col("s.start") - REACH, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(REACH))),
-            F.substring("text", F.col("s.end") + 1, F.lit(REACH)),
-        ).alias("around"),
+    spark, path = texts.sparkSession, new_work_path(texts.sparkSession, "revealing")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    outside = masked(F.col("text"), F.transform("spans", lambda s: s.withField("kind", F.lit("removed"))))
+    private = texts.where(F.size("spans") > 0).select(
+        F.xxhash64("text").alias("place"),
+        F.array_distinct(words_of(ascii_lower(outside))).alias("words"),
+        _secrets(F.col("text"), F.col("spans")).alias("secrets"),
     )
-    near = near.groupBy("entity", "around").agg(F.count("*").alias("n"))
-    pairs = near.select("entity", "n", F.explode(F.array_distinct(words_of(ascii_lower(F.col("around"))))).alias("word"))
-    pairs = pairs.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count("*").alias("support")).where(F.col("support") >= SUPPORT).drop("support")
-    seen = texts.select(F.explode(words_of(ascii_lower(F.col("text")))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    known = pairs.join(seen, "word")
-    often = near.groupBy("entity").agg(F.sum("n").alias("entities"))
-    alone = F.least(F.col("entities") / F.lit(float(max(texts.count(), 1))), F.lit(0.5))
-    given = F.least(F.col("together") / F.col("n"), F.lit(1.0))
-    disclosed = known.join(often, "entity").select("word", (1 - F.log(given) / F.log(alone)).alias("share"))
-    return disclosed.groupBy("word").agg(F.max("share").alias("share")).where(F.col("share") >= generalise).select("word", (F.col("share") >= remove).alias("removed"))
+    private = written(private.groupBy("place").agg(F.count("*").alias("copies"), F.first("words").alias("words"), F.first("secrets").alias("secrets")), "texts")
+
+    secrets = private.select("place", "copies", F.inline("secrets")).groupBy("place", "copies", "secret", "is_kind").agg(F.min("sign").alias("sign"))
+    often = secrets.groupBy("secret", "is_kind", "sign").agg(F.sum("copies").alias("n")).groupBy("secret", "is_kind").agg(F.sum("n").alias("n_secret"), F.count("*").alias("signs"))
+    often = written(often.where(F.col("signs") >= SUPPORT).drop("signs"), "secrets")
+    secrets = secrets.join(often, ["secret", "is_kind"])
+
+    pairs = private.select("place", F.explode("words").alias("word")).join(secrets, "place")
+    pairs = pairs.groupBy("secret", "is_kind", "n_secret", "word", "sign").agg(F.sum("copies").alias("n"))
+    pairs = pairs.groupBy("secret", "is_kind", "n_secret", "word").agg(F.sum("n").alias("together"), F.count("*").alias("signs")).where(F.col("signs") >= SUPPORT)
+
+    seen = texts.select(F.explode(F.array_distinct(words_of(ascii_lower(F.col("text"))))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
+    # An entity that every document has is no information.
+    alone, given = F.col("n_secret") / F.lit(float(max(texts.count(), 1))), F.col("together") / F.col("n_word")
+    share = F.when(alone < 1, 1 - F.log(given) / F.log(F.when(alone < 1, alone)))
+    found = pairs.join(seen, "word").select("word", "is_kind", share.alias("share")).where(F.col("share") >= F.when(F.col("is_kind"), 1.0).otherwise(generalise))
+    return found.groupBy("word").agg(F.max(~F.col("is_kind") & (F.col("share") >= remove)).alias("removed"))
 
 
 def private_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", remove: float = 0.9, generalise: float = 0.8, output: str = "spans") -> DataFrame:
