@@ -26,10 +26,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
-#: A word must share so many documents with an entity, each with other surroundings of the entity.
+#: A word must share so many independent documents with an entity; copies and near copies do not make up for them.
 SUPPORT = 3
-#: Documents count as copies if so many characters on both sides of an entity are the same.
-SURROUNDINGS = 60
 
 
 def _digits(value: Column) -> Column:
@@ -77,31 +75,19 @@ def _of_kind(matches: Column, kind: str) -> Column:
     return F.transform(matches, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), m["value"].alias("value"))).cast(SPANS)
 
 
-def _secrets(text: Column, spans: Column) -> Column:
-    """What a text's spans protect, each with a sign that tells independent documents from copies.
-
-    An entity's sign is its surroundings.  A kind of entity is a secret of its
-    own, whose sign is the entity.
-    """
-
-    def both(s: Column) -> Column:
-        value = ascii_lower(s["value"])
-        before = F.substring(text, F.greatest(s["start"] - SURROUNDINGS, F.lit(0)) + 1, F.least(s["start"], F.lit(SURROUNDINGS)))
-        around = F.xxhash64(before, F.substring(text, s["end"] + 1, F.lit(SURROUNDINGS)))
-        return F.array(
-            F.struct(value.alias("secret"), F.lit(False).alias("is_kind"), around.alias("sign")),
-            F.struct(s["kind"].alias("secret"), F.lit(True).alias("is_kind"), F.xxhash64(value).alias("sign")),
-        )
-
-    return F.flatten(F.transform(spans, both))
+def _sketch(words: Column) -> Column:
+    """The smallest hash of three consecutive words, which near copies mostly share and other texts do not."""
+    return bind(words, lambda w: F.array_min(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))))
 
 
 def revealing_words(texts: DataFrame, remove: float, generalise: float) -> DataFrame:
-    """``(word, removed)`` for each word that gives away personal data, from rows of ``text`` and ``spans``.
+    """``(word, removed)`` for each word that gives away personal data, from rows of ``text`` without nulls.
 
     A word's disclosure is the share of an entity's information that is known
     once the word is: ``1 - log P(entity | word) / log P(entity)``, both taken
-    over whole documents, copies included.  ``SUPPORT`` leaves copies out.
+    over whole documents, copies included.  Documents with both must be as
+    varied as ``SUPPORT`` equally frequent, independent ones: the square of
+    their number over the sum of squares for each sketch.
 
     A word also gives away a kind of entity if no document has the word
     without one, as with a customer's name that only ever comes with card
@@ -114,22 +100,26 @@ def revealing_words(texts: DataFrame, remove: float, generalise: float) -> DataF
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    outside = masked(F.col("text"), F.transform("spans", lambda s: s.withField("kind", F.lit("removed"))))
-    private = texts.where(F.size("spans") > 0).select(
+    outside = words_of(ascii_lower(masked(F.col("text"), F.transform("spans", lambda s: s.withField("kind", F.lit("removed"))))))
+    secret = lambda value, is_kind: F.struct(value.alias("secret"), F.lit(is_kind).alias("is_kind"))
+    private = texts.select("text", F.explode(F.array(entity_spans(F.col("text")))).alias("spans")).where(F.size("spans") > 0).select(
         F.xxhash64("text").alias("place"),
-        F.array_distinct(words_of(ascii_lower(outside))).alias("words"),
-        _secrets(F.col("text"), F.col("spans")).alias("secrets"),
+        F.struct(
+            _sketch(outside).alias("sketch"),
+            F.array_distinct(outside).alias("words"),
+            F.array_distinct(F.flatten(F.transform("spans", lambda s: F.array(secret(ascii_lower(s["value"]), False), secret(s["kind"], True))))).alias("secrets"),
+        ).alias("found"),
     )
-    private = written(private.groupBy("place").agg(F.count("*").alias("copies"), F.first("words").alias("words"), F.first("secrets").alias("secrets")), "texts")
+    private = written(private.groupBy("place").agg(F.count("*").alias("copies"), F.first("found").alias("found")).select("place", "copies", "found.*"), "texts")
 
-    secrets = private.select("place", "copies", F.inline("secrets")).groupBy("place", "copies", "secret", "is_kind").agg(F.min("sign").alias("sign"))
-    often = secrets.groupBy("secret", "is_kind", "sign").agg(F.sum("copies").alias("n")).groupBy("secret", "is_kind").agg(F.sum("n").alias("n_secret"), F.count("*").alias("signs"))
-    often = written(often.where(F.col("signs") >= SUPPORT).drop("signs"), "secrets")
-    secrets = secrets.join(often, ["secret", "is_kind"])
+    secrets = private.select("place", "sketch", "copies", F.inline("secrets"))
+    often = secrets.groupBy("secret", "is_kind", "sketch").agg(F.sum("copies").alias("n")).groupBy("secret", "is_kind").agg(F.sum("n").alias("n_secret"), F.count("*").alias("sketches"))
+    secrets = secrets.join(written(often.where(F.col("sketches") >= SUPPORT).drop("sketches"), "secrets"), ["secret", "is_kind"])
 
     pairs = private.select("place", F.explode("words").alias("word")).join(secrets, "place")
-    pairs = pairs.groupBy("secret", "is_kind", "n_secret", "word", "sign").agg(F.sum("copies").alias("n"))
-    pairs = pairs.groupBy("secret", "is_kind", "n_secret", "word").agg(F.sum("n").alias("together"), F.count("*").alias("signs")).where(F.col("signs") >= SUPPORT)
+    pairs = pairs.groupBy("secret", "is_kind", "n_secret", "word", "sketch").agg(F.sum("copies").alias("n"))
+    pairs = pairs.groupBy("secret", "is_kind", "n_secret", "word").agg(F.sum("n").alias("together"), F.sum(F.pow("n", F.lit(2))).alias("squares"))
+    pairs = pairs.where(F.pow("together", F.lit(2)) >= SUPPORT * F.col("squares"))
 
     seen = texts.select(F.explode(F.array_distinct(words_of(ascii_lower(F.col("text"))))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word"))
     # An entity that every document has is no information.
@@ -155,14 +145,13 @@ def private_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", remo
     docs = docs.drop(output)
     entities, same, general, removed = (unused(docs, name) for name in ("entities", "same_key", "general", "removed"))
     body = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(body.alias("text")).select("text", F.explode(F.array(entity_spans(F.col("text")))).alias("spans"))
-    revealing_words(texts, remove, generalise).write.parquet(f"{path}/words")
+    revealing_words(docs.select(body.alias("text")), remove, generalise).write.parquet(f"{path}/words")
     words = spark.read.parquet(f"{path}/words")
     texts = docs.withColumn(entities, F.explode(F.array(entity_spans(body))))
     if words.isEmpty():
         return texts.withColumnRenamed(entities, output)
 
-    held = docs.select(F.col(key).alias(same), F.explode(F.array_distinct(words_of(ascii_lower(F.col(text))))).alias("word")).join(words, "word")
+    held = docs.select(F.col(key).alias(same), F.explode(words_of(ascii_lower(F.col(text)))).alias("word")).join(words, "word")
     held = held.groupBy(same).agg(*[F.array_join(F.collect_set(F.when(F.col("removed") == gone, F.col("word"))), "|").alias(name) for name, gone in ((general, False), (removed, True))])
     held.write.parquet(f"{path}/held")
     texts = texts.join(spark.read.parquet(f"{path}/held"), F.col(key) == F.col(same), "left")
