@@ -76,14 +76,14 @@ def forecast_intervals(spark: SparkSession, data_dir: str, family: str = "gbt",
 
 # ---- daily retraining -----------------------------------------------------------------
 
-def daily_refits(rows: DataFrame, family: str, params: dict[str, float], first: dt.datetime = VALIDATION_FROM, days: int = 10, at_once: int = 4) -> DataFrame:
+def daily_refits(rows: DataFrame, family: str, params: dict[str, float], first: dt.datetime = VALIDATION_FROM, days: int = 10, at_once: int = 5) -> DataFrame:
     """For each day, the error of a model fitted on all rows before it and of one fitted before ``first``.
 
     One row a day that has rows.  Fits are independent, so ``at_once`` of them
     share the cluster.
     """
     spark = rows.sparkSession
-    kept = models.persisted(rows.select(*FEATURE_COLS, "window_start", LABEL_COL))
+    kept = models.persisted(models.stored(rows.select(*FEATURE_COLS, "window_start", LABEL_COL)))
     per_day = {r["day"]: r["n"] for r in kept.groupBy(F.to_date("window_start").alias("day")).agg(F.count("*").alias("n")).collect()}
     starts = [first + dt.timedelta(days=i) for i in range(days)]
     starts = [s for s in starts if s.date() in per_day]

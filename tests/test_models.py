@@ -142,3 +142,7 @@ def test_training_reads_what_tuning_has_stored(spark, tmp_path):
     params = training.resolved_params(spark, folder, str(tmp_path / "tuned"))
     assert params["linear"] == json.loads(found["params"])
     assert params["gbt"] == training.resolved_params(spark, folder)["gbt"]
+
+
+def test_training_rows_keep_several_cores_busy():
+    assert [models.partition_count(n) for n in (1, 25_000, 260_000, 2_600_000, 40_000_000)] == [1, 1, 11, 16, 160]
