@@ -78,6 +78,22 @@ def test_daily_refits(rows):
     assert sum(r["frozen_mae"] * r["row_count"] for r in before) / sum(r["row_count"] for r in before) == pytest.approx(expected)
 
 
+def test_boosted_trees_are_tuned_without_fitting_their_beginnings(rows, monkeypatch):
+    train, fitted = rows.where("split = 'train'"), []
+
+    def build(family, params, build=models.build_estimator):
+        fitted.append(params)
+        return build(family, params)
+
+    monkeypatch.setattr(models, "build_estimator", build)
+    alone = [training.tune_families(train, {"gbt": {"maxIter": [n], "maxDepth": [2]}}, folds=2, metric="mae")["gbt"] for n in (1, 4)]
+    fitted.clear()
+    found = training.tune_families(train, {"gbt": {"maxIter": [1, 4], "maxDepth": [2]}}, folds=2, metric="mae")["gbt"]
+    best = min(alone, key=lambda x: x[1])
+    assert found[0] == best[0] and found[1] == pytest.approx(best[1])
+    assert [p["maxIter"] for p in fitted] == [4, 4]
+
+
 def test_tuned_training_stores_what_it_trains_with(spark, rows, tmp_path):
     grids = {"linear": {"regParam": [0.01, 1.0], "elasticNetParam": [0.0]}, "decision_tree": {"maxDepth": [2, 5]}}
     got = {r["family"]: r for r in training.tune_and_train(spark, rows, str(tmp_path / "tuned"), str(tmp_path / "model"), grids).collect()}
