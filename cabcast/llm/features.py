@@ -1,4 +1,4 @@
-"""Dense features of whole texts, and bounded samples of labelled documents."""
+"""Dense features of whole texts, and the labels that may be learned from."""
 
 from __future__ import annotations
 
@@ -59,13 +59,11 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``(k, text, label)`` of at most ``rows`` labelled documents that may be learned from.
+def known_labels(labels: DataFrame, label: str, key: str = "doc_id") -> DataFrame:
+    """``(k, label)`` of all documents that may be learned from.
 
-    The draw depends on keys alone.  Rows with a null key or label, and those
-    held out, are left out; of a key that is labelled twice one row stays.
+    Rows with a null key or label, and those held out, are left out; of a key
+    that is labelled twice one row stays.
     """
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull() & ~held_out(F.col(key)))
-    known = known.select(F.col(key).alias("k"), F.col(label).cast("int").alias("label")).groupBy("k").agg(F.max("label").alias("label"))
-    known = known.orderBy(F.xxhash64("k"), "k").limit(rows)
-    return docs.select(F.col(key).alias("k"), F.col(text).alias("text")).join(F.broadcast(known), "k")
+    return known.select(F.col(key).alias("k"), F.col(label).cast("int").alias("label")).groupBy("k").agg(F.max("label").alias("label"))

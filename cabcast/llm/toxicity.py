@@ -19,13 +19,11 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.features import STYLE, held_out, labelled_sample, style
+from cabcast.llm.features import STYLE, held_out, known_labels, style
 from cabcast.llm.near_duplicates import shingle_sets
 from cabcast.llm.words import ALPHANUMERIC, LOWER, Words, list_column, slices, span_hashes, split_words, word_names
 from cabcast.session import new_work_path
 
-#: At most so many labelled documents are learned from.
-TRAINING_ROWS = 20_000
 #: Lexicon entries are so unlikely to be chance, in nats.
 SURPRISE = 16.0
 #: Word beginnings of so many bytes are entries too; 0 is the whole word.
@@ -43,7 +41,7 @@ def _terms(data: np.ndarray, words: Words) -> Iterator[np.ndarray]:
         yield span_hashes(data, words.start, end) + np.uint64(size)
 
 
-def learn_lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def learn_lexicon(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Names and weights (log odds) of terms that mark toxic documents in ``(text, label)`` rows.
 
     Copies and near copies would make all their words look telling, so of
@@ -67,16 +65,16 @@ def learn_lexicon(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                     both = np.unique(np.stack([words.row.astype(np.uint64), term]), axis=1)
                     yield pa.record_batch({"term": pa.array(both[1].view(np.int64)), "label": pa.array(label[both[0].astype(int)], pa.int32())})
 
-    sample = sample.select("text", "label").mapInArrow(families, "text string, label int, family bigint").dropDuplicates(["family", "label"])
-    counts = sample.groupBy("label").count().collect()
+    texts = seen.select("text", "label").mapInArrow(families, "text string, label int, family bigint").dropDuplicates(["family", "label"])
+    counts = texts.groupBy("label").count().collect()
     toxic, clean = (sum(r["count"] for r in counts if (r["label"] > 0) == y) for y in (True, False))
     if not toxic or not clean:
         return np.zeros(0, np.uint64), np.zeros(0)
-    seen = sample.select("text", "label").mapInArrow(scan, "term bigint, label int").groupBy("term").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
+    terms = texts.select("text", "label").mapInArrow(scan, "term bigint, label int").groupBy("term").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
     rate = (F.col("t") + 0.5) / (F.col("n") + 1)
-    seen = seen.where((F.col("t") > 1) & (rate > 0.5)).select("term", F.log(rate / (1 - rate)).alias("weight"), (F.col("t") * F.log(rate * (toxic + clean) / toxic)).alias("surprise"))
+    terms = terms.where((F.col("t") > 1) & (rate > 0.5)).select("term", F.log(rate / (1 - rate)).alias("weight"), (F.col("t") * F.log(rate * (toxic + clean) / toxic)).alias("surprise"))
     least = min(SURPRISE, math.log(1 + toxic) * 4)
-    best = seen.where(F.col("surprise") >= least).toPandas()
+    best = terms.where(F.col("surprise") >= least).toPandas()
     best = best.sort_values("term", key=lambda x: x.to_numpy().astype(np.int64).view(np.uint64))
     return best["term"].to_numpy(np.int64).view(np.uint64), best["weight"].to_numpy(float)
 
@@ -114,28 +112,26 @@ N_FEATURES = 5 + len(STYLE)
 
 
 def _featured(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``(k, features)`` and the label, if there is one."""
+    """``(k, features)`` of ``(k, text)`` rows."""
     names, weights = lexicon
-    extra = [c for c in docs.columns if c == "label"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in slices(batch):
                 rows = _features(data, offsets, names, weights)
-                column = lambda x: part.column(part.schema.get_field_index(x))
-                yield pa.record_batch({"k": column("k"), "x": list_column(rows.ravel(), np.full(len(rows), N_FEATURES), pa.float64()), **{c: column(c) for c in extra}})
+                yield pa.record_batch({"k": part.column(0), "x": list_column(rows.ravel(), np.full(len(rows), N_FEATURES), pa.float64())})
 
     kind = docs.schema["k"].dataType.simpleString()
-    rows = docs.select("k", "text", *extra).mapInArrow(scan, f"k {kind}, x array<double>" + ", label int" * bool(extra))
+    rows = docs.select("k", "text").mapInArrow(scan, f"k {kind}, x array<double>")
     return rows.withColumn("features", array_to_vector("x")).drop("x")
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", training_rows: int = TRAINING_ROWS, row: str | None = None) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", label: str = "toxic", row: str | None = None) -> DataFrame:
     """Score every whole text for toxicity.
 
     One row a document: ``key``; ``held_out``, whether its label may not be
     learned from; ``score`` from 0 to 1; and ``predicted``, 1 from 0.5 on.
-    Models learn from at most ``training_rows`` labelled texts; a fifth of
+    Models learn from all labelled texts that are not held out; a fifth of
     them is kept from the lexicon and the trees and calibrates the scores.  Where either part
     lacks a class, trees and calibration both learn from all of them.
 
@@ -144,28 +140,30 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     is labelled.  ``row`` names a column that tells rows with equal keys apart
     and is returned too.  Other columns are ignored.
     """
-    spark = docs.sparkSession
-    sample = labelled_sample(docs, labels, label, training_rows, text, key)
-    sample.write.parquet(path := new_work_path(spark, "toxicity"))
-    sample = spark.read.parquet(path)
+    spark, known = docs.sparkSession, known_labels(labels, label, key)
+    seen = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).join(known, "k")
+    seen.write.parquet(path := new_work_path(spark, "toxicity"))
+    seen = spark.read.parquet(path)
     names = {"key": key} | ({"row": row} if row else {})
     docs = docs.select(F.struct(*[F.col(c).alias(name) for name, c in names.items()]).alias("k"), F.col(text).alias("text"))
     aside = F.pmod(F.xxhash64("k", F.lit("calibrate")), F.lit(5)) == 0
-    apart = sample.select(aside, "label").distinct().count() == 4
-    lexicon = learn_lexicon(sample.where(~aside) if apart else sample)
-    share = sample.agg(F.avg("label")).first()[0] or 0.0
+    apart = seen.select(aside, "label").distinct().count() == 4
+    lexicon = learn_lexicon(seen.where(~aside) if apart else seen)
+    share = seen.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < share < 1:
         scored = docs.select("k", F.lit(float(share)).alias("score"))
     else:
-        _featured(sample, lexicon).write.parquet(f"{path}-features")
-        rows = spark.read.parquet(f"{path}-features").withColumn("label", F.col("label").cast("double"))
+        # Features are stored, so that learning and scoring find them once.
+        _featured(docs, lexicon).write.parquet(f"{path}-features")
+        featured = spark.read.parquet(f"{path}-features")
+        rows = featured.select(F.col("k.key").alias("k"), "features").join(known, "k").withColumn("label", F.col("label").cast("double"))
         learned, calibrating = (rows.where(~aside), rows.where(aside)) if apart else (rows, rows)
-        learned = learned.coalesce(4).cache()
+        learned = learned.cache()
         trees = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(learned)
         learned.unpersist()
         raw = lambda df: trees.transform(df).withColumn("raw", vector_to_array("probability")[1])
         steps = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score").fit(raw(calibrating).select("raw", "label"))
-        scored = steps.transform(raw(_featured(docs, lexicon)).select("k", "raw"))
+        scored = steps.transform(raw(featured).select("k", "raw"))
     return scored.select(
         *[F.col(f"k.{name}").alias(c) for name, c in names.items()],
         held_out(F.col("k.key")).alias("held_out"),

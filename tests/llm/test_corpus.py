@@ -16,7 +16,7 @@ from cabcast.llm.licenses import license_report
 from cabcast.llm.near_duplicates import near_duplicates
 from cabcast.llm.packing import packed, plan_sequences
 from cabcast.llm.privacy import masked, private_spans, privacy_report
-from cabcast.llm.quality import quality_scores
+from cabcast.llm.quality import PAIRS, preference_pairs, quality_scores
 from cabcast.llm.repeats import repeated_passages
 from cabcast.llm.toxicity import toxicity_scores
 
@@ -330,6 +330,19 @@ def test_classifiers_on_held_out_documents(spark, score, label):
     assert (seen["predicted"] == seen[label]).mean() > 0.97
 
 
+def test_every_labelled_text_is_ranked(spark, monkeypatch):
+    """Each made-up text has a feature of its own, which is set in every pair that it is in."""
+    import numpy as np
+
+    monkeypatch.setattr("cabcast.llm.quality.BUCKET_ROWS", 10)
+    for good in (12, 30):
+        seen = spark.createDataFrame([(i, [float(i == j) for j in range(42)], i < good) for i in range(42)], "k long, x array<double>, good boolean")
+        pairs = preference_pairs(seen).collect()
+        met = np.array([r["features"].toArray() * (1 if r["label"] else -1) for r in pairs])
+        assert (met[:, :good] >= 0).all() and (met[:, good:] <= 0).all() and {r["label"] for r in pairs} == {0, 1}
+        assert len(pairs) == PAIRS * 30 and np.abs(met).sum(axis=0).min() == PAIRS
+
+
 def test_toxicity_is_calibrated_on_texts_the_trees_have_not_seen(spark, monkeypatch):
     learned = {}
     for model in (toxicity.GBTClassifier, toxicity.IsotonicRegression):
