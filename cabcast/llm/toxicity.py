@@ -41,20 +41,28 @@ def _terms(data: np.ndarray, words: Words) -> Iterator[np.ndarray]:
         yield span_hashes(data, words.start, end) + np.uint64(size)
 
 
-def learn_lexicon(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Names and weights (log odds) of terms that mark toxic documents in ``(text, label)`` rows.
+def _families(texts: DataFrame) -> DataFrame:
+    """``(k, digest, family)`` of ``(k, text)`` rows: texts with the same smallest shingle are one family."""
 
-    Copies and near copies would make all their words look telling, so of
-    texts with the same smallest shingle one counts.
-    """
-
-    def families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in slices(batch):
                 row, name = shingle_sets(data, offsets, 5)
                 first = np.full(len(part), np.iinfo(np.uint64).max)
                 np.minimum.at(first, row, name)
-                yield pa.record_batch({"text": part.column(0), "label": part.column(1), "family": pa.array(first.view(np.int64))})
+                yield pa.record_batch({"k": part.column(0), "digest": part.column(1), "family": pa.array(first.view(np.int64))})
+
+    kind = texts.schema["k"].dataType.simpleString()
+    return texts.select("k", F.xxhash64("text").alias("digest"), "text").mapInArrow(scan, f"k {kind}, digest bigint, family bigint")
+
+
+def learn_lexicon(texts: DataFrame, seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Names and weights (log odds) of terms that mark toxic documents.
+
+    ``seen`` has ``(k, digest, family, label)`` of the ``(k, text)`` rows to
+    learn from.  Copies and near copies would make all their words look
+    telling, so one text counts of each family and label.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,11 +73,14 @@ def learn_lexicon(seen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                     both = np.unique(np.stack([words.row.astype(np.uint64), term]), axis=1)
                     yield pa.record_batch({"term": pa.array(both[1].view(np.int64)), "label": pa.array(label[both[0].astype(int)], pa.int32())})
 
-    texts = seen.select("text", "label").mapInArrow(families, "text string, label int, family bigint").dropDuplicates(["family", "label"])
-    counts = texts.groupBy("label").count().collect()
+    chosen = seen.groupBy("family", "label").agg(F.min(F.struct("k", "digest")).alias("one")).select("one.*", "label")
+    counts = chosen.groupBy("label").count().collect()
     toxic, clean = (sum(r["count"] for r in counts if (r["label"] > 0) == y) for y in (True, False))
     if not toxic or not clean:
         return np.zeros(0, np.uint64), np.zeros(0)
+    # This is the only step that moves texts, each once: the join deals them out by key, and rows that come twice then meet in place.
+    keys = ["k", "digest"]
+    texts = texts.withColumn("digest", F.xxhash64("text")).join(chosen.hint("shuffle_hash"), keys).dropDuplicates([*keys, "label"])
     terms = texts.select("text", "label").mapInArrow(scan, "term bigint, label int").groupBy("term").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
     rate = (F.col("t") + 0.5) / (F.col("n") + 1)
     terms = terms.where((F.col("t") > 1) & (rate > 0.5)).select("term", F.log(rate / (1 - rate)).alias("weight"), (F.col("t") * F.log(rate * (toxic + clean) / toxic)).alias("surprise"))
@@ -141,14 +152,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     and is returned too.  Other columns are ignored.
     """
     spark, known = docs.sparkSession, known_labels(labels, label, key)
-    seen = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).join(known, "k")
-    seen.write.parquet(path := new_work_path(spark, "toxicity"))
+    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).where(F.col("k").isNotNull() & ~held_out(F.col("k")))
+    # Labels meet the names of texts, not the texts.
+    _families(texts).join(known, "k").write.parquet(path := new_work_path(spark, "toxicity"))
     seen = spark.read.parquet(path)
     names = {"key": key} | ({"row": row} if row else {})
     docs = docs.select(F.struct(*[F.col(c).alias(name) for name, c in names.items()]).alias("k"), F.col(text).alias("text"))
     aside = F.pmod(F.xxhash64("k", F.lit("calibrate")), F.lit(5)) == 0
     apart = seen.select(aside, "label").distinct().count() == 4
-    lexicon = learn_lexicon(seen.where(~aside) if apart else seen)
+    lexicon = learn_lexicon(*(df.where(~aside) if apart else df for df in (texts, seen)))
     share = seen.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < share < 1:
         scored = docs.select("k", F.lit(float(share)).alias("score"))

@@ -1,6 +1,8 @@
 """Corpus operators against plain Python on small texts, all made up for the tests."""
 
+import contextlib
 import hashlib
+import io
 import os
 import re
 from collections import defaultdict
@@ -19,6 +21,7 @@ from cabcast.llm.privacy import masked, private_spans, privacy_report
 from cabcast.llm.quality import PAIRS, preference_pairs, quality_scores
 from cabcast.llm.repeats import repeated_passages
 from cabcast.llm.toxicity import toxicity_scores
+from cabcast.session import new_work_path
 
 WORDS = [f"w{i}" for i in range(400)]
 LONG = " ".join(WORDS)
@@ -357,6 +360,36 @@ def test_toxicity_is_calibrated_on_texts_the_trees_have_not_seen(spark, monkeypa
     assert sum(learned.values()) == total and 0 < learned["IsotonicRegression"] < total / 2
 
 
+def test_toxicity_moves_texts_once(spark, monkeypatch):
+    """Only one exchange holds texts, however many labels there are."""
+    moved = []
+
+    def watch(owner, name, frame):
+        call = getattr(owner, name)
+
+        def watched(self, *args, **kwargs):
+            with contextlib.redirect_stdout(io.StringIO()) as plan:
+                frame(self).explain("formatted")
+            moved.extend(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^]]*\b(?:text|first)#", plan.getvalue()))
+            return call(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, watched)
+
+    docs = spark.createDataFrame([(i, f"{WORDS[i]} {'vile' if i % 2 else 'kind'} words") for i in range(40)], "doc_id long, text string")
+    docs.write.parquet(path := new_work_path(spark, "texts"))
+    docs = spark.read.parquet(path)
+    watch(type(docs), "toPandas", lambda df: df)
+    watch(type(docs), "collect", lambda df: df)
+    watch(type(docs.write), "parquet", lambda writer: writer._df)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        toxicity_scores(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(moved) == 1
+
+
 OPERATORS = {
     "exact": exact_duplicates, "near": near_duplicates, "passages": repeated_passages, "licences": license_report,
     "privacy": privacy_report, "fingerprints": edit_report,
