@@ -48,8 +48,8 @@ def runs_needed(threshold: float, recall: float) -> int:
     return math.ceil(-math.log(1 - recall) / (1 - common * lost))
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: text number and name, sorted.  A shorter text is one shingle, also one of signs alone."""
+def shingles(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of each text: text number and name.  A shorter text is one shingle, also one of signs alone."""
     words = split_words(LOWER[data], offsets, ALPHANUMERIC)
     row, n = words.row, np.diff(words.first)
     first = np.arange(len(row))
@@ -59,6 +59,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[n
     signs = np.flatnonzero((n == 0) & (np.diff(offsets) > 0))
     if len(signs):
         row, name = np.concatenate([row, signs]), np.concatenate([name, span_hashes(data, offsets[signs], offsets[signs + 1])])
+    return row, name
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each text: text number and name, sorted."""
+    row, name = shingles(data, offsets, shingle)
     order = np.lexsort((name, row))
     name, row = name[order], row[order]
     new = np.ones(len(row), bool)

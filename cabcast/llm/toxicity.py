@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.llm.features import STYLE, held_out, known_labels, style
-from cabcast.llm.near_duplicates import shingle_sets
-from cabcast.llm.words import ALPHANUMERIC, LOWER, Words, list_column, slices, span_hashes, split_words, word_names
+from cabcast.llm.near_duplicates import shingles
+from cabcast.llm.words import ALPHANUMERIC, LOWER, Words, distinct, list_column, running_sums, slices, span_hashes, split_words
 from cabcast.session import new_work_path
 
 #: Lexicon entries are so unlikely to be chance, in nats.
@@ -30,15 +30,27 @@ SURPRISE = 16.0
 BEGINNINGS = (0, 4, 5, 6)
 #: Second-person words of the languages covered.
 YOU = ("you", "your", "yours", "yourself", "u", "du", "dich", "dir", "dein", "deine", "ihr", "euch", "tu", "toi", "te", "ton", "ta", "tes", "vous", "votre", "usted", "ustedes", "ti", "tus")
+#: Texts are handled in slices of about so many bytes, whose numbers fit into processor caches.
+SLICE_BYTES = 500_000
 #: Words at most this far from a second-person word count as aimed at it.
 NEAR = 6
 
 
 def _terms(data: np.ndarray, words: Words) -> Iterator[np.ndarray]:
     """A name for each word, then for each of its beginnings."""
+    total = running_sums(data)
     for size in BEGINNINGS:
         end = np.minimum(words.start + size, words.end) if size else words.end
-        yield span_hashes(data, words.start, end) + np.uint64(size)
+        yield span_hashes(data, words.start, end, total) + np.uint64(size)
+
+
+def _whole_names(words: tuple[str, ...]) -> np.ndarray:
+    """The names that ``_terms`` gives to whole words."""
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    return next(_terms(data, split_words(data, np.array([0, len(data)]), ALPHANUMERIC)))
+
+
+_YOU = _whole_names(YOU)
 
 
 def _families(texts: DataFrame) -> DataFrame:
@@ -46,8 +58,8 @@ def _families(texts: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in slices(batch):
-                row, name = shingle_sets(data, offsets, 5)
+            for part, data, offsets in slices(batch, size=SLICE_BYTES):
+                row, name = shingles(data, offsets, 5)
                 first = np.full(len(part), np.iinfo(np.uint64).max)
                 np.minimum.at(first, row, name)
                 yield pa.record_batch({"k": part.column(0), "digest": part.column(1), "family": pa.array(first.view(np.int64))})
@@ -66,12 +78,12 @@ def learn_lexicon(texts: DataFrame, seen: DataFrame) -> tuple[np.ndarray, np.nda
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in slices(batch):
+            for part, data, offsets in slices(batch, size=SLICE_BYTES):
                 words = split_words(data := LOWER[data], offsets, ALPHANUMERIC)
-                label = part.column(1).to_numpy()
+                label = part.column(1).to_numpy()[words.row]
                 for term in _terms(data, words):
-                    both = np.unique(np.stack([words.row.astype(np.uint64), term]), axis=1)
-                    yield pa.record_batch({"term": pa.array(both[1].view(np.int64)), "label": pa.array(label[both[0].astype(int)], pa.int32())})
+                    one = distinct(words.row, term, len(part))
+                    yield pa.record_batch({"term": pa.array(term[one].view(np.int64)), "label": pa.array(label[one], pa.int32())})
 
     chosen = seen.groupBy("family", "label").agg(F.min(F.struct("k", "digest")).alias("one")).select("one.*", "label")
     counts = chosen.groupBy("label").count().collect()
@@ -95,16 +107,19 @@ def _features(data: np.ndarray, offsets: np.ndarray, names: np.ndarray, weights:
     look, _ = style(data, offsets)
     data, n = LOWER[data], len(offsets) - 1
     words = split_words(data, offsets, ALPHANUMERIC)
-    weight = np.zeros(len(words.start))
+    weight, second = np.zeros(len(words.start)), np.zeros(0, int)
     if len(names):
-        for term in _terms(data, words):
-            at = np.minimum(np.searchsorted(names, term), len(names) - 1)
-            weight = np.maximum(weight, np.where(names[at] == term, weights[at], 0))
+        # Most words share their last bits with no entry and need no search.
+        likely = np.zeros(1 << 16, bool)
+        likely[names & np.uint64(0xFFFF)] = True
+        for size, term in zip(BEGINNINGS, _terms(data, words), strict=True):
+            if not size:
+                second = np.flatnonzero(np.isin(term, _YOU))
+            some = np.flatnonzero(likely[term & np.uint64(0xFFFF)])
+            at = np.minimum(np.searchsorted(names, term[some]), len(names) - 1)
+            weight[some] = np.maximum(weight[some], np.where(names[at] == term[some], weights[at], 0))
     row, hit = words.row, weight > 0
     count = np.bincount(row[hit], minlength=n).astype(float)
-    raw = [w.encode() for w in YOU]
-    you = np.sort(word_names(np.frombuffer(b"".join(raw), np.uint8), *(np.cumsum([0, *map(len, raw)])[x] for x in (slice(None, -1), slice(1, None)))))
-    second = np.flatnonzero(np.isin(words.name, you))
     close = np.zeros(n)
     if len(second) and hit.any():
         hits = np.flatnonzero(hit)
@@ -128,7 +143,7 @@ def _featured(docs: DataFrame, lexicon: tuple[np.ndarray, np.ndarray]) -> DataFr
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data, offsets in slices(batch):
+            for part, data, offsets in slices(batch, size=SLICE_BYTES):
                 rows = _features(data, offsets, names, weights)
                 yield pa.record_batch({"k": part.column(0), "x": list_column(rows.ravel(), np.full(len(rows), N_FEATURES), pa.float64())})
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +62,19 @@ class _Powers:
 _UP, _DOWN = _Powers(_BASE), _Powers(_INVERSE)
 
 
-def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A hash of each ``values[start:end]`` that depends on the span's values only."""
+def running_sums(values: np.ndarray) -> np.ndarray:
+    """What ``span_hashes`` needs to know of the values, whatever the spans."""
     total = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _UP.upto(len(values)), out=total[1:])
+    return total
+
+
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, total: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each ``values[start:end]`` that depends on the span's values only.
+
+    Callers with several sets of spans can pass the ``running_sums`` of the values.
+    """
+    total = running_sums(values) if total is None else total
     down = _DOWN.upto(len(values) + 1)
     return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
 
@@ -73,12 +83,16 @@ def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nd
 class Words:
     """Words of some texts in order: byte span and name of each; ``first[r]`` is text r's first word."""
 
+    data: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    name: np.ndarray
     first: np.ndarray
 
-    @property
+    @cached_property
+    def name(self) -> np.ndarray:
+        return word_names(self.data, self.start, self.end)
+
+    @cached_property
     def row(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
@@ -142,14 +156,29 @@ def window_names(names: np.ndarray, window: int) -> np.ndarray:
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, accept: np.ndarray) -> Words:
-    """Find and name the words of each text."""
+    """Find the words of each text."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = accept[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
     end = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
-    return Words(start, end, word_names(data, start, end), np.searchsorted(start, offsets))
+    return Words(data, start, end, np.searchsorted(start, offsets))
+
+
+def distinct(row: np.ndarray, name: np.ndarray, texts: int) -> np.ndarray:
+    """One place of each name in each text, text by text.
+
+    Text number and name are packed into one number, which sorts many times
+    faster than pairs; names give up as many bits as text numbers need.
+    """
+    bits = texts.bit_length()
+    key = (row.astype(np.uint64) << np.uint64(64 - bits)) | (name >> np.uint64(bits))
+    order = np.argsort(key)
+    key = key[order]
+    new = np.ones(len(key), bool)
+    new[1:] = key[1:] != key[:-1]
+    return order[new]
 
 
 def list_column(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.ListArray:

@@ -390,6 +390,33 @@ def test_toxicity_moves_texts_once(spark, monkeypatch):
     assert len(moved) == 1
 
 
+def test_toxicity_features_name_each_word_once(monkeypatch):
+    """Words between spaces and lines get names for the style features; the lexicon needs none beyond its terms."""
+    import numpy as np
+
+    from cabcast.llm import words
+
+    named, name = [], words.word_names
+    monkeypatch.setattr(words, "word_names", lambda *args: named.append(1) or name(*args))
+    data = np.frombuffer(b"you vile words\nkind words", np.uint8)
+    terms = next(toxicity._terms(data, words.split_words(data, np.array([0, 14, 25]), words.ALPHANUMERIC)))
+    found = toxicity._features(data, np.array([0, 14, 25]), terms[1:2], np.ones(1))
+    assert len(named) == 2 and found[:, 0].tolist() == [1, 0] and (found[:, 4] > 0).tolist() == [True, False]
+
+
+def test_distinct_names_of_each_text():
+    import numpy as np
+
+    from cabcast.llm.words import distinct, mix
+
+    draw = np.random.default_rng(5)
+    row, name = np.sort(draw.integers(0, 9, 2000)), mix(draw.integers(0, 150, 2000).astype(np.uint64))
+    one = distinct(row, name, 9)
+    pairs = list(zip(row.tolist(), name.tolist(), strict=True))
+    assert (np.diff(row[one]) >= 0).all() and len(one) == len(set(pairs)) and {pairs[i] for i in one} == set(pairs)
+    assert len(distinct(row[:0], name[:0], 1)) == 0
+
+
 OPERATORS = {
     "exact": exact_duplicates, "near": near_duplicates, "passages": repeated_passages, "licences": license_report,
     "privacy": privacy_report, "fingerprints": edit_report,
