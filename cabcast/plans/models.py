@@ -12,6 +12,7 @@ import logging
 import math
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -201,20 +202,26 @@ def arranged(train: DataFrame) -> DataFrame:
     return train.repartition(partition_count(rows), *train.columns).sortWithinPartitions(*train.columns)
 
 
-def fit_families(train: DataFrame, params: dict[str, dict[str, float]], feature_cols=FEATURE_COLS, label_col: str = LABEL_COL) -> dict[str, FitResult]:
-    """Fit several families, each with its parameters, on rows that are stored and arranged once; time each fit (wall clock)."""
+def fit_families(train: DataFrame, params: dict[str, dict[str, float]], feature_cols=FEATURE_COLS, label_col: str = LABEL_COL,
+                 at_once: int = 1) -> dict[str, FitResult]:
+    """Fit several families, each with its parameters, on rows that are stored and arranged once; time each fit (wall clock).
+
+    With ``at_once`` above 1, so many fits share the cluster, and their times include waiting for each other.
+    """
     estimators = {family: build_estimator(family, values, feature_cols, label_col) for family, values in params.items()}
     data = persisted(arranged(stored(train)))
-    fits = {}
+
+    def timed(family: str) -> FitResult:
+        started = time.perf_counter()
+        model = estimators[family].fit(data)
+        return FitResult(family, dict(params[family]), model, time.perf_counter() - started)
+
     try:
         data.count()
-        for family, estimator in estimators.items():
-            started = time.perf_counter()
-            model = estimator.fit(data)
-            fits[family] = FitResult(family, dict(params[family]), model, time.perf_counter() - started)
+        with ThreadPoolExecutor(at_once) as pool:
+            return dict(zip(estimators, pool.map(timed, estimators), strict=True))
     finally:
         data.unpersist()
-    return fits
 
 
 def fit_family(train: DataFrame, family: str, params: dict[str, float] | None = None,
@@ -245,17 +252,17 @@ COMPARISON_SCHEMA = T.StructType([
 
 
 def compare_models(spark: SparkSession, split_df: DataFrame, params: dict[str, dict[str, float]],
-                   families=None) -> tuple[DataFrame, dict[str, FitResult]]:
+                   families=None, at_once: int = 1) -> tuple[DataFrame, dict[str, FitResult]]:
     """Fit each family (by default those with parameters) on train; metrics on train and validation; pick the lowest validation MAE.
 
     Returns the ten-row comparison and the fitted models.  Metrics of both
-    splits come from one grouped aggregation per family.
+    splits come from one grouped aggregation per family.  ``at_once`` is as for ``fit_families``.
     """
     families = families or tuple(f for f in FAMILIES if not params or f in params)
     scored_rows = persisted(split_df.filter(F.col("split").isin("train", "validation")))
     metrics: dict[tuple[str, str], dict] = {}
     try:
-        fits = fit_families(scored_rows.filter(F.col("split") == "train"), {f: params.get(f) or DEFAULT_PARAMS[f] for f in families})
+        fits = fit_families(scored_rows.filter(F.col("split") == "train"), {f: params.get(f) or DEFAULT_PARAMS[f] for f in families}, at_once=at_once)
         for family, fit in fits.items():
             rows = regression_metrics(fit.model.transform(scored_rows), LABEL_COL, "prediction", by=["split"]).collect()
             for r in rows:
@@ -290,6 +297,21 @@ def refit_best(split_df: DataFrame, family: str, params: dict[str, float] | None
     return fit, predictions(fit.model, test)
 
 
+def compare_and_refit(spark: SparkSession, split_df: DataFrame, params: dict[str, dict[str, float]]) -> tuple[DataFrame, FitResult, DataFrame]:
+    """Compare all families and refit the best one; return the comparison, the refit and its test predictions.
+
+    Boosting runs hundreds of short jobs one after another, which leave most of a
+    cluster idle.  So the families learn side by side, and boosted trees are refitted
+    in the meantime; that refit is dropped where another family is chosen.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        boosted = pool.submit(refit_best, split_df, "gbt", params["gbt"]) if "gbt" in params else None
+        comparison, _ = compare_models(spark, split_df, params, at_once=len(FAMILIES))
+        best = selected_family(comparison)
+        fit, test_pred = boosted.result() if best == "gbt" else refit_best(split_df, best, params[best])
+    return comparison, fit, test_pred
+
+
 def save_model(model: PipelineModel, path: str, metadata: dict) -> None:
     """Save the pipeline and a JSON metadata sidecar next to it.
 

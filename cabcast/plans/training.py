@@ -122,9 +122,9 @@ def refit_best_model(spark: SparkSession, data_dir: str, family: str | None = No
     table = build_table(split_rows(spark, data_dir), new_work_path(spark, "training_table"))
     params = resolved_params(spark, data_dir)
     if family is None:
-        comparison, _ = models.compare_models(spark, table, params)
-        family = models.selected_family(comparison)
-    fit, test_pred = models.refit_best(table, family, params[family])
+        _, fit, test_pred = models.compare_and_refit(spark, table, params)
+    else:
+        fit, test_pred = models.refit_best(table, family, params[family])
     save_refit(fit, test_pred, model_path or models.new_attempt(stable_work_path(spark, "refits", *_dataset_fingerprint(spark, data_dir))))
     return test_pred
 
@@ -192,9 +192,7 @@ def train_and_save(spark: SparkSession, table: DataFrame, params: dict[str, dict
     """Compare all families, refit the best one, test it once and save it; return the comparison and the metadata."""
     table = models.persisted(table)
     try:
-        comparison, _ = models.compare_models(spark, table, params)
-        best = models.selected_family(comparison)
-        fit, test_pred = models.refit_best(table, best, params[best])
+        comparison, fit, test_pred = models.compare_and_refit(spark, table, params)
         return comparison, save_refit(fit, test_pred, model_path)
     finally:
         table.unpersist()

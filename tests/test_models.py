@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,6 +93,29 @@ def test_compare_selects_lowest_validation_mae(spark, planted):
         assert r["training_time_seconds"] == fits[r["family"]].seconds
 
 
+@pytest.mark.parametrize("label, best", [("3 + 2 * lag_1", "linear"), ("if(lag_1 > 50, 9, 1) * if(lag_2 > 50, 9, 1)", "gbt")])
+def test_boosted_trees_are_refitted_while_families_are_compared(spark, planted, tmp_path, monkeypatch, label, best):
+    rows = planted.withColumn(LABEL_COL, F.expr(label).cast("double"))
+    params = {"linear": {"regParam": 0.1}, "gbt": {"maxIter": 3, "maxDepth": 3}}
+    _, alone = models.refit_best(rows, best, params[best])
+    expected = regression_metrics(alone, LABEL_COL, "prediction").first()["mae"]
+    refit, compare, started = models.refit_best, models.compare_models, threading.Event()
+
+    def noted_refit(split_df, family, values=None):
+        started.set()
+        return refit(split_df, family, values)
+
+    def compare_after_start(*args, **kwargs):
+        assert started.wait(30), "no refit began before the comparison had ended"
+        return compare(*args, **kwargs)
+
+    monkeypatch.setattr(models, "refit_best", noted_refit)
+    monkeypatch.setattr(models, "compare_models", compare_after_start)
+    _, metadata = training.train_and_save(spark, rows, params, str(tmp_path / "model"))
+    assert metadata["best_model_name"] == best
+    assert metadata["test_mae"] == pytest.approx(expected)
+
+
 def test_unknown_family_is_rejected():
     with pytest.raises(models.UnknownFamilyError):
         models.build_estimator("xgboost", {})
